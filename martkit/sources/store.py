@@ -27,7 +27,8 @@ from pyspark.sql.utils import AnalysisException
 
 from martkit.session import warehouse_root
 
-_COMMIT_SCHEMA = "table_name string, version string, committed_at timestamp_ntz, row_count bigint"
+_COMMIT_SCHEMA = "table_name string, version string, committed_at timestamp_ntz, row_count bigint, mode string"
+REPLACE, APPEND = "replace", "append"
 
 
 class TableNotFound(LookupError):
@@ -65,36 +66,39 @@ class TableStore:
         except AnalysisException:
             return self.spark.createDataFrame([], _COMMIT_SCHEMA)
 
-    def current_version(self, name: str) -> str | None:
-        row = (
+    def current_versions(self, name: str) -> list[str]:
+        """Version folders making up the table: its last replacement and
+        every append committed after it (the log has one row per commit)."""
+        rows = (
             self.commits()
             .where(F.col("table_name") == name)
-            .agg(F.max("version").alias("v"))
-            .first()
+            .select("version", F.coalesce("mode", F.lit(REPLACE)).alias("mode"))
+            .collect()
         )
-        return None if row is None else row["v"]
+        rows.sort(key=lambda r: r["version"])
+        base = max((i for i, r in enumerate(rows) if r["mode"] == REPLACE), default=0)
+        return [r["version"] for r in rows[base:]]
+
+    def current_version(self, name: str) -> str | None:
+        versions = self.current_versions(name)
+        return versions[-1] if versions else None
 
     def has(self, name: str) -> bool:
         return self.current_version(name) is not None
 
     def read(self, name: str) -> DataFrame:
-        version = self.current_version(name)
-        if version is None:
+        versions = self.current_versions(name)
+        if not versions:
             raise TableNotFound(name)
-        return self.spark.read.parquet(self.version_path(name, version))
+        return self.spark.read.parquet(*[self.version_path(name, v) for v in versions])
 
     def row_count(self, name: str) -> int:
-        """Row count recorded when the current version was committed."""
-        row = (
-            self.commits()
-            .where(F.col("table_name") == name)
-            .orderBy(F.desc("version"))
-            .select("row_count")
-            .first()
-        )
-        if row is None:
+        """Row count of the current table, from the counts recorded at commit."""
+        versions = set(self.current_versions(name))
+        if not versions:
             raise TableNotFound(name)
-        return int(row["row_count"])
+        rows = self.commits().where(F.col("table_name") == name).select("version", "row_count").collect()
+        return int(sum(r["row_count"] for r in rows if r["version"] in versions))
 
     # -- writing -----------------------------------------------------------
     def write_version(self, name: str, df: DataFrame) -> tuple[str, int]:
@@ -105,16 +109,23 @@ class TableStore:
         observed.write.mode("errorifexists").parquet(self.version_path(name, version))
         return version, int(obs.get["rows"])
 
-    def commit_versions(self, versions: Mapping[str, tuple[str, int]]) -> None:
-        """Make written versions visible together with one log append."""
+    def commit_versions(self, versions: Mapping[str, tuple[str, int]], mode: str = REPLACE) -> None:
+        """Make written versions visible together with one log append.
+
+        ``mode`` is ``replace`` (the version is the whole table) or
+        ``append`` (the version adds rows to the current table).
+        """
         now = time.strftime("%Y-%m-%d %H:%M:%S")
-        rows = [(name, v, now, n) for name, (v, n) in versions.items()]
-        log = self.spark.createDataFrame(rows, "table_name string, version string, at string, row_count bigint")
+        rows = [(name, v, now, n, mode) for name, (v, n) in versions.items()]
+        log = self.spark.createDataFrame(
+            rows, "table_name string, version string, at string, row_count bigint, mode string"
+        )
         log = log.select(
             "table_name",
             "version",
             F.to_timestamp_ntz(F.col("at")).alias("committed_at"),
             "row_count",
+            "mode",
         )
         log.coalesce(1).write.mode("append").parquet(self.commit_log_path)
 
@@ -128,9 +139,11 @@ class TableStore:
         All tables are written first; only when every write succeeded is the
         set committed. A failure leaves every earlier version current.
         """
-        written = {name: self.write_version(name, df) for name, df in tables.items()}
-        self.commit_versions(written)
-        return {name: n for name, (_, n) in written.items()}
+        return self.stage(tables).commit()
+
+    def append_rows(self, tables: Mapping[str, DataFrame]) -> dict[str, int]:
+        """Append rows to several versioned tables together, without rewriting them."""
+        return self.stage(tables).commit(mode=APPEND)
 
     def append(self, name: str, df: DataFrame) -> None:
         """Append rows to an append-only table (no versions)."""
@@ -162,6 +175,6 @@ class Staged:
     def row_counts(self) -> dict[str, int]:
         return {name: n for name, (_, n) in self.versions.items()}
 
-    def commit(self) -> dict[str, int]:
-        self.store.commit_versions(self.versions)
+    def commit(self, mode: str = REPLACE) -> dict[str, int]:
+        self.store.commit_versions(self.versions, mode)
         return self.row_counts()
