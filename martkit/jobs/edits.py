@@ -13,7 +13,6 @@ from martkit import schemas as S
 from martkit.jobs.common import raw, star
 from martkit.operators.edits import append_next_key as number_after_max
 from martkit.operators.edits import delete_keys, update_where
-from martkit.plans.warehouse import load_star_schema
 from martkit.sources.store import TableStore
 
 
@@ -33,7 +32,7 @@ def append_next_key(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     numbered = number_after_max(r.postings, batch, "job_id", ["changed_at", "change_id"])
     store = TableStore(spark)
-    load_star_schema(store, star(spark, data_dir))
+    store.replace({S.FACT_POSTINGS: star(spark, data_dir).fact})
     new_postings = numbered.withColumnRenamed("job_title", "job_title_long").select(*S.FACT_COLUMNS)
     store.append_rows({S.FACT_POSTINGS: new_postings})
     # The numbering reads a checkpoint, so recomputing it gives the same ids.
@@ -60,7 +59,8 @@ def delete_postings_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     r = raw(spark, data_dir)
     store = TableStore(spark)
-    load_star_schema(store, star(spark, data_dir))
+    w = star(spark, data_dir)
+    store.replace({S.FACT_POSTINGS: w.fact, S.BRIDGE: w.bridge})
     keys = r.changes.where(F.col("op") == "delete").select("job_id").where(F.col("job_id").isNotNull()).distinct()
     store.replace({S.BRIDGE: delete_keys(store.read(S.BRIDGE), keys, "job_id")})
     store.replace({S.FACT_POSTINGS: delete_keys(store.read(S.FACT_POSTINGS), keys, "job_id")})

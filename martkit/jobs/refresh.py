@@ -14,7 +14,6 @@ from martkit.operators.quality import duplicate_keys
 from martkit.plans import opportunity as opp
 from martkit.plans.audit import Step, run_steps
 from martkit.plans.refresh import CHANGES, action_counts, apply_feed, refresh_opportunity_mart
-from martkit.plans.warehouse import load_star_schema
 from martkit.sources.store import TableStore
 
 
@@ -91,12 +90,13 @@ def refresh_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply a change batch end to end and log it; return counts per merge action.
 
-    Starts from the loaded warehouse and initial snapshot, then runs two
-    logged steps: apply the feed (quarantine, postings, bridge) and refresh
-    the opportunity snapshot.
+    Starts from the given postings and bridge as the current warehouse
+    state and their initial snapshot, then runs two logged steps: apply the
+    feed (quarantine, postings, bridge) and refresh the opportunity snapshot.
     """
     store = TableStore(spark)
-    load_star_schema(store, star(spark, data_dir))
+    w = star(spark, data_dir)
+    store.replace({S.FACT_POSTINGS: w.fact, S.BRIDGE: w.bridge})
     opp.write_snapshot(store, opp.opportunity_snapshot(opp.opportunity_staging(store.read(S.FACT_POSTINGS)), INITIAL_AS_OF))
     changes = raw(spark, data_dir).changes
     steps = [

@@ -37,6 +37,16 @@ REPOST_CONTENT = (
 )
 
 
+def posting_skill_pairs(bridge: DataFrame) -> DataFrame:
+    """Distinct (job_id, skill_id) pairs of the bridge.
+
+    Partitioned by job_id first: that partitioning satisfies the
+    de-duplication and is reused by the following join on job_id, so
+    removing repeated rows costs no extra shuffle.
+    """
+    return bridge.select("job_id", "skill_id").repartition("job_id").dropDuplicates(["job_id", "skill_id"])
+
+
 def company_leaderboard(fact: DataFrame, company: DataFrame, n: int = 20) -> DataFrame:
     """Top companies by postings, with distinct titles and remote postings."""
     per_company = (
@@ -115,7 +125,7 @@ def opportunity_tier_by_skill(staging: DataFrame, bridge: DataFrame) -> DataFram
     """Postings per skill and tier."""
     tiers = staging.select("job_id", "opportunity_tier")
     return (
-        bridge.select("job_id", "skill_id")
+        posting_skill_pairs(bridge)
         .join(tiers, "job_id", "inner")
         .groupBy("skill_id", "opportunity_tier")
         .agg(F.count(F.lit(1)).alias("postings"))
@@ -238,7 +248,7 @@ def skill_share_by_title(fact: DataFrame, bridge: DataFrame) -> DataFrame:
     """Share of each title's postings that list each skill."""
     titles = fact.select("job_id", "job_title_short")
     per_pair = (
-        bridge.select("job_id", "skill_id")
+        posting_skill_pairs(bridge)
         .join(titles, "job_id", "inner")
         .groupBy("job_title_short", "skill_id")
         .agg(F.count(F.lit(1)).alias("postings"))
@@ -253,7 +263,7 @@ def skill_share_by_title(fact: DataFrame, bridge: DataFrame) -> DataFrame:
 
 def _salaried_skill_rows(fact: DataFrame, bridge: DataFrame) -> DataFrame:
     salaried = fact.where(F.col("salary_year_avg").isNotNull()).select("job_id", "job_title_short", "salary_year_avg")
-    return bridge.select("job_id", "skill_id").join(salaried, "job_id", "inner")
+    return posting_skill_pairs(bridge).join(salaried, "job_id", "inner")
 
 
 def salary_median_by_skill(fact: DataFrame, bridge: DataFrame, skills: DataFrame) -> DataFrame:
