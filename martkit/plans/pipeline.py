@@ -1,0 +1,104 @@
+"""The warehouse build as six ordered, logged steps.
+
+Steps: create_tables_dw (checks the raw inputs carry every needed column),
+load_schema_dw, flat_mart, skills_mart, opportunity_mart and
+update_opportunity_mart. Each step commits its tables through the table
+store, so a failed or interrupted step leaves the previous tables current,
+and a rerun from any step reproduces an uninterrupted run.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from martkit import schemas as S
+from martkit.operators.quality import ValidationError
+from martkit.plans import skills as sk
+from martkit.plans.audit import RunResult, Step, run_steps
+from martkit.plans.flat import build_flat_mart
+from martkit.plans.opportunity import opportunity_snapshot, opportunity_staging, write_snapshot
+from martkit.plans.refresh import refresh_opportunity_mart
+from martkit.plans.warehouse import StarSchema, load_star_schema, to_star_schema
+from martkit.sources.store import TableStore
+
+STEP_NAMES = (
+    "create_tables_dw",
+    "load_schema_dw",
+    "flat_mart",
+    "skills_mart",
+    "opportunity_mart",
+    "update_opportunity_mart",
+)
+
+# Source columns each raw table must carry, by name.
+REQUIRED_COLUMNS = {
+    "company": tuple(S.COMPANY_RENAMES),
+    "skills": tuple(S.SKILL_RENAMES),
+    "postings": tuple(S.FACT_RENAMES),
+    "bridge": tuple(S.BRIDGE_RENAMES),
+}
+
+
+def check_inputs(company: DataFrame, skills: DataFrame, postings: DataFrame, bridge: DataFrame) -> dict[str, int]:
+    """Fail when a raw table lacks a column the load selects by name."""
+    frames = {"company": company, "skills": skills, "postings": postings, "bridge": bridge}
+    missing = {k: [c for c in cols if c not in frames[k].columns] for k, cols in REQUIRED_COLUMNS.items()}
+    missing = {k: v for k, v in missing.items() if v}
+    if missing:
+        raise ValidationError(f"raw inputs lack columns: {missing}")
+    return {}
+
+
+def build_steps(
+    store: TableStore,
+    company: DataFrame,
+    skills: DataFrame,
+    postings: DataFrame,
+    bridge: DataFrame,
+    as_of: dt.date,
+) -> list[Step]:
+    """The six build steps over raw DataFrames, writing to ``store``."""
+
+    def load() -> dict[str, int]:
+        return load_star_schema(store, to_star_schema(company, skills, postings, bridge))
+
+    def flat() -> dict[str, int]:
+        w = StarSchema.from_store(store)
+        return store.replace({S.FLAT_MART: build_flat_mart(w.fact, w.company, w.bridge, w.skills)})
+
+    def skills_mart() -> dict[str, int]:
+        w = StarSchema.from_store(store)
+        rows = sk.write_skills_mart(store, sk.build_skills_mart(w.fact, w.bridge, w.skills))
+        return {r["table_name"]: r["row_count"] for r in rows}
+
+    def opportunity() -> dict[str, int]:
+        snap = opportunity_snapshot(opportunity_staging(store.read(S.FACT_POSTINGS)), as_of)
+        return {S.SNAPSHOT: write_snapshot(store, snap)}
+
+    def update() -> dict[str, int]:
+        return refresh_opportunity_mart(store, store.read(S.FACT_POSTINGS), as_of)
+
+    return [
+        Step("create_tables_dw", (), lambda: check_inputs(company, skills, postings, bridge)),
+        Step("load_schema_dw", (S.FACT_POSTINGS,), load),
+        Step("flat_mart", (S.FLAT_MART,), flat),
+        Step("skills_mart", (S.MART_DIM_SKILLS, S.MART_DIM_MONTH, S.MART_DEMAND), skills_mart),
+        Step("opportunity_mart", (S.SNAPSHOT,), opportunity),
+        Step("update_opportunity_mart", (S.STAGING, S.SNAPSHOT), update),
+    ]
+
+
+def run_build(store: TableStore, steps: Sequence[Step], from_step: str | None = None, run_id: str | None = None) -> RunResult:
+    """Run the steps in order, optionally starting at ``from_step``.
+
+    Resuming reads the tables committed by the earlier steps; anything an
+    interrupted run staged but never committed is ignored.
+    """
+    names = [s.name for s in steps]
+    if from_step is not None and from_step not in names:
+        raise ValueError(f"unknown step {from_step!r}; known steps: {', '.join(names)}")
+    start = names.index(from_step) if from_step else 0
+    return run_steps(store, steps[start:], run_id)

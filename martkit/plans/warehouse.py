@@ -56,6 +56,32 @@ def to_star_schema(company: DataFrame, skills: DataFrame, postings: DataFrame, b
     )
 
 
+def star_schema_from_csv(
+    spark,
+    company_dir: str,
+    skills_dir: str,
+    postings_dir: str,
+    bridge_dir: str,
+    multiline: bool = True,
+) -> StarSchema:
+    """The four warehouse tables read from CSV folders by header name.
+
+    Values are cast to the warehouse types; a value that does not cast
+    fails the load when the tables are written.
+    """
+    from martkit.sources.csv import read_csv_folder, select_typed
+
+    def load(path, renames, types):
+        return select_typed(read_csv_folder(spark, path, multiline), renames, types)
+
+    return StarSchema(
+        load(company_dir, S.COMPANY_RENAMES, S.COMPANY_TYPES),
+        load(skills_dir, S.SKILL_RENAMES, S.SKILL_TYPES),
+        load(postings_dir, S.FACT_RENAMES, S.FACT_TYPES),
+        load(bridge_dir, S.BRIDGE_RENAMES, S.BRIDGE_TYPES),
+    )
+
+
 def primary_key_report(tables: Mapping[str, tuple[DataFrame, tuple[str, ...]]]) -> DataFrame:
     """Every primary-key violation: (table_name, key_text, row_count)."""
     parts = [
