@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkit.session import cut_lineage
@@ -74,38 +74,44 @@ def cooccurrence_pairs(bridge: DataFrame, min_postings: int = 1) -> DataFrame:
     return counts.where(F.col("postings") >= min_postings)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, checkpoint_every: int = 5) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component): the smallest node id reachable from each node.
 
     Min-label propagation over an undirected edge list (``src``, ``dst``):
     each round every node takes the smallest label among itself and its
     neighbours, until no label changes. Each round is a join and a grouping
-    on the edge list; lineage is cut every few rounds.
+    on the edge list; its result is checkpointed, so plans stay one round
+    deep and a lost executor recomputes at most one round.
     """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    labels = nodes.select(F.col("node"), F.col("node").alias("label"))
-    i = 0
+    both = cut_lineage(
+        edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    )
+    labels = cut_lineage(nodes.select(F.col("node"), F.col("node").alias("label")))
     while True:
-        i += 1
         incoming = both.join(labels.withColumnRenamed("node", "src"), "src").select(
             F.col("dst").alias("node"), F.col("label")
         )
-        updated = labels.unionByName(incoming).groupBy("node").agg(F.min("label").alias("label"))
-        updated = cut_lineage(updated) if i % checkpoint_every == 0 else updated.cache()
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).limit(1).count()
+        updated = cut_lineage(labels.unionByName(incoming).groupBy("node").agg(F.min("label").alias("label")))
+        changed = (
+            updated.join(labels.withColumnRenamed("label", "old"), "node")
+            .where(F.col("label") != F.col("old"))
+            .limit(1)
+            .count()
+        )
         labels = updated
         if changed == 0:
             return labels.select("node", F.col("label").alias("component"))
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_iter: int = 1000) -> DataFrame:
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_iter: int = 10_000) -> DataFrame:
     """Weighted PageRank over an undirected weighted edge list (``src``, ``dst``, ``weight``).
 
     Each node passes ``damping`` of its rank to its neighbours in proportion
     to edge weight; nodes without edges spread it over all nodes; every node
     also receives ``(1 - damping) / N``. Iterates until no rank moves by more
-    than ``tol``. Every iteration is a join of the edge list with the ranks
-    and a grouping by destination; lineage is cut every few iterations.
+    than ``tol``. Every iteration is one join of the transition list with
+    the ranks and a grouping by destination, checkpointed; the rank mass of
+    edgeless nodes and the largest change come back as two numbers.
     """
     both = edges.select("src", "dst", "weight").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight")
@@ -114,23 +120,33 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     trans = cut_lineage(
         both.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("p"))
     )
-    n = nodes.count()
-    node_ids = cut_lineage(nodes.select("node").join(out_w.withColumnRenamed("src", "node"), "node", "left")
-                           .select("node", F.col("_out").isNull().alias("_sink")))
-    ranks = node_ids.select("node", F.lit(1.0 / n).alias("rank"))
-    for i in range(1, max_iter + 1):
-        with_sink = ranks.join(node_ids, "node")
-        sink_mass = with_sink.agg(F.coalesce(F.sum(F.when(F.col("_sink"), F.col("rank"))), F.lit(0.0))).scalar()
-        flow = trans.join(ranks.withColumnRenamed("node", "src"), "src").groupBy("dst").agg(
+    node_ids = cut_lineage(
+        nodes.select("node")
+        .join(out_w.withColumnRenamed("src", "node"), "node", "left")
+        .select("node", F.col("_out").isNull().alias("_sink"))
+    )
+    n = node_ids.count()
+    ranks = cut_lineage(node_ids.select("node", "_sink", F.lit(1.0 / n).alias("rank")))
+    sink_mass = ranks.agg(F.coalesce(F.sum(F.when(F.col("_sink"), F.col("rank"))), F.lit(0.0))).first()[0]
+    for _ in range(max_iter):
+        flow = trans.join(ranks.select(F.col("node").alias("src"), "rank"), "src").groupBy("dst").agg(
             F.sum(F.col("p") * F.col("rank")).alias("_in")
         )
-        new = node_ids.join(flow.withColumnRenamed("dst", "node"), "node", "left").select(
-            "node",
-            (F.lit((1 - damping) / n) + F.lit(damping) * (F.coalesce(F.col("_in"), F.lit(0.0)) + sink_mass / F.lit(n))).alias("rank"),
+        base = (1 - damping) / n + damping * sink_mass / n
+        new = cut_lineage(
+            node_ids.join(flow.withColumnRenamed("dst", "node"), "node", "left").select(
+                "node", "_sink", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("rank")
+            )
+        )
+        stats = (
+            new.join(ranks.select("node", F.col("rank").alias("_old")), "node")
+            .agg(
+                F.max(F.abs(F.col("rank") - F.col("_old"))).alias("delta"),
+                F.coalesce(F.sum(F.when(F.col("_sink"), F.col("rank"))), F.lit(0.0)).alias("sink"),
+            )
+            .first()
         )
-        new = cut_lineage(new) if i % 10 == 0 else new.cache()
-        delta = new.join(ranks.withColumnRenamed("rank", "_old"), "node").agg(F.max(F.abs(F.col("rank") - F.col("_old")))).first()[0]
-        ranks = new
-        if delta is not None and delta <= tol:
+        ranks, sink_mass = new, stats["sink"]
+        if stats["delta"] is not None and stats["delta"] <= tol:
             break
-    return ranks
+    return ranks.select("node", "rank")
