@@ -78,13 +78,19 @@ def rename_select(df: DataFrame, renames: Mapping[str, str], types: Mapping[str,
     return df.select(*cols)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000, materialize: bool = False) -> DataFrame:
     """Broadcast ``df`` only after checking it has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows. Beyond the bound the frame
-    is returned as is, and the planner (with adaptive execution) picks a
-    shuffle join instead.
+    The check reads at most ``max_rows + 1`` rows. With ``materialize`` the
+    frame (a small derived result such as per-group medians) is first
+    checkpointed, so it is computed once for both the check and the join.
+    Beyond the bound the frame is returned as is, and the planner picks a
+    shuffle join (with adaptive skew handling) instead.
     """
+    if materialize:
+        from martkit.session import cut_lineage
+
+        df = cut_lineage(df)
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df

@@ -1,21 +1,43 @@
-"""Exact order statistics per group.
+"""Exact order statistics per group, safe for hot groups.
 
 ``F.median``/``F.percentile`` keep every distinct value of a group in one
-in-memory hash map, which a hot group (a third of all rows) can exhaust. Here
-the values are first counted per (group, value) with map-side combining, so
-repeated values (salaries rounded to 500, for instance) collapse before the
-shuffle. A running count over each group's sorted distinct values then gives
-every value's rank interval, and the values at the wanted ranks are picked out.
-The sort spills to disk, so a large group costs time, never memory.
+in-memory map, and a window over a group sorts all its values in one task;
+either breaks when one group holds a third of all rows. Here:
+
+1. values are counted per (group, value) with map-side combining, so
+   repeated values collapse before any shuffle;
+2. a quantile sketch per group (``percentile_approx``, mergeable, combined
+   map-side) cuts the group's distinct values into up to ``buckets`` ranges;
+3. counts per (group, range) and their running sums, at most ``buckets`` rows
+   per group, give the rank interval of every range;
+4. only the ranges holding a wanted rank are sorted, each range in its own
+   task, and the values at the wanted ranks are picked out.
+
+The result is exact whatever the sketch error: the sketch only decides where
+ranges are cut. A hot group is spread over up to ``buckets`` tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martkit.session import cut_lineage
+
+DEFAULT_BUCKETS = 64
+
+
+def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` treating nulls as equal; keeps the left key columns."""
+    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        e = left[k].eqNullSafe(renamed[f"_r_{k}"])
+        cond = e if cond is None else cond & e
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
+
 
 def exact_percentiles(
     df: DataFrame,
@@ -23,6 +45,7 @@ def exact_percentiles(
     value: str,
     levels: Mapping[str, float],
     count_col: str | None = None,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Exact percentiles of ``value`` per group, by linear interpolation.
 
@@ -33,26 +56,38 @@ def exact_percentiles(
     value are absent. ``count_col`` also returns n.
     """
     keys = list(keys)
-    counted = (
-        df.where(F.col(value).isNotNull())
-        .groupBy(*keys, value)
-        .agg(F.count(F.lit(1)).alias("_c"))
+    counted = cut_lineage(
+        df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    )
+    cuts = [i / buckets for i in range(1, buckets)]
+    bounds = counted.groupBy(*keys).agg(F.percentile_approx(value, cuts, 10 * buckets).alias("_cuts"))
+    bucketed = _null_safe_join(counted, bounds, keys).select(
+        *keys, value, "_c", F.size(F.filter("_cuts", _below(F.col(value)))).alias("_bucket")
     )
     by_group = Window.partitionBy(*keys)
-    running = by_group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (
-        counted.withColumn("_hi", F.sum("_c").over(running))
-        .withColumn("_n", F.sum("_c").over(by_group))
-        .withColumn("_lo", F.col("_hi") - F.col("_c"))
+    running = by_group.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranges = (
+        bucketed.groupBy(*keys, "_bucket")
+        .agg(F.sum("_c").alias("_bc"))
+        .withColumn("_bhi", F.sum("_bc").over(running))
+        .withColumn("_n", F.sum("_bc").over(by_group))
+        .withColumn("_blo", F.col("_bhi") - F.col("_bc"))
     )
-    picks = []
-    for name, p in levels.items():
-        pos = F.lit(float(p)) * (F.col("_n") - 1)
-        for tag, k in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
-            hit = (F.col("_lo") <= k) & (k < F.col("_hi"))
-            picks.append(F.max(F.when(hit, F.col(value))).alias(f"_{name}_{tag}"))
-    # The window output is already partitioned by the keys, so this grouping
-    # reuses that partitioning without another shuffle.
+    targets = [(name, p, tag, k) for name, p in levels.items() for tag, k in _rank_positions(p)]
+    holds = None
+    for _, _, _, k in targets:
+        hit = (F.col("_blo") <= k) & (k < F.col("_bhi"))
+        holds = hit if holds is None else holds | hit
+    needed = ranges.where(holds).select(*keys, "_bucket", "_blo", "_n")
+    chosen = _null_safe_join(bucketed, needed, keys + ["_bucket"])
+    within = Window.partitionBy(*keys, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = chosen.withColumn("_hi", F.col("_blo") + F.sum("_c").over(within)).withColumn(
+        "_lo", F.col("_hi") - F.col("_c")
+    )
+    picks = [
+        F.max(F.when((F.col("_lo") <= k) & (k < F.col("_hi")), F.col(value))).alias(f"_{name}_{tag}")
+        for name, _, tag, k in targets
+    ]
     agg = ranked.groupBy(*keys).agg(F.max("_n").alias("_n"), *picks)
     out = [F.col(k) for k in keys]
     if count_col:
@@ -65,6 +100,15 @@ def exact_percentiles(
     return agg.select(*out)
 
 
+def _below(v: Column):
+    return lambda cut: cut < v
+
+
+def _rank_positions(p: float):
+    pos = F.lit(float(p)) * (F.col("_n") - 1)
+    return (("lo", F.floor(pos)), ("hi", F.ceil(pos)))
+
+
 def exact_median(df: DataFrame, keys: Sequence[str], value: str, out: str = "median", count_col: str | None = None) -> DataFrame:
     """Exact median of ``value`` per group (see :func:`exact_percentiles`)."""
     return exact_percentiles(df, keys, value, {out: 0.5}, count_col=count_col)

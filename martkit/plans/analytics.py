@@ -135,7 +135,9 @@ def opportunity_tier_by_skill(staging: DataFrame, bridge: DataFrame) -> DataFram
 def salary_outliers(fact: DataFrame) -> DataFrame:
     """Yearly salaries outside [q1 - 1.5 IQR, q3 + 1.5 IQR] of their title."""
     quartiles = exact_percentiles(fact, ["job_title_short"], "salary_year_avg", {"q1": 0.25, "q3": 0.75})
-    quartiles = bounded_broadcast(quartiles.withColumnRenamed("job_title_short", "_t"), MAX_BROADCAST_DIM)
+    quartiles = bounded_broadcast(
+        quartiles.withColumnRenamed("job_title_short", "_t"), MAX_BROADCAST_DIM, materialize=True
+    )
     salaried = fact.where(F.col("salary_year_avg").isNotNull()).select("job_id", "job_title_short", "salary_year_avg")
     j = salaried.join(quartiles, salaried["job_title_short"].eqNullSafe(F.col("_t")), "inner")
     iqr = F.col("q3") - F.col("q1")
@@ -254,7 +256,7 @@ def skill_share_by_title(fact: DataFrame, bridge: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("postings"))
     )
     totals = fact.groupBy("job_title_short").agg(F.count(F.lit(1)).alias("title_postings"))
-    totals = bounded_broadcast(totals.withColumnRenamed("job_title_short", "_t"), MAX_BROADCAST_DIM)
+    totals = bounded_broadcast(totals.withColumnRenamed("job_title_short", "_t"), MAX_BROADCAST_DIM, materialize=True)
     return per_pair.join(totals, per_pair["job_title_short"].eqNullSafe(F.col("_t")), "inner").select(
         "job_title_short", "skill_id", "postings", "title_postings",
         (F.col("postings") / F.col("title_postings")).alias("share"),

@@ -14,10 +14,10 @@ from martkit.operators.merge import merge_changes, merge_classify, merged_snapsh
 from martkit.operators.quality import ValidationError, duplicate_keys, not_null_violations
 from martkit.operators.relational import bounded_broadcast
 from martkit.operators.stats import exact_median
-from martkit.sources.store import TableStore
 
-# Distinct titles above which the medians are joined by shuffle, not broadcast.
-MAX_BROADCAST_TITLES = 1_000_000
+# Per-group results (medians per title) above this many rows are joined by shuffle.
+MAX_BROADCAST_GROUPS = 1_000_000
+from martkit.sources.store import TableStore
 
 
 def title_median_salary(fact: DataFrame) -> DataFrame:
@@ -44,14 +44,14 @@ def opportunity_staging(fact: DataFrame) -> DataFrame:
 
     One point each for remote work, no degree, health insurance (unknown
     reads as false) and a yearly salary strictly above the title's median.
-    The per-title medians are tiny (one row per title), so they are
-    broadcast after a size check and joined back null-safely; the fact is
-    scanned once and never shuffled for the median.
+    The per-title medians (one row per title) are materialized once and
+    broadcast after a size check, so the fact is scanned for the medians
+    and joined back without ever being shuffled by its skewed title.
     """
     medians = exact_median(fact, ["job_title_short"], "salary_year_avg", out="_median").withColumnRenamed(
         "job_title_short", "_m_title"
     )
-    medians = bounded_broadcast(medians, MAX_BROADCAST_TITLES)
+    medians = bounded_broadcast(medians, MAX_BROADCAST_GROUPS, materialize=True)
     scored = fact.join(medians, fact["job_title_short"].eqNullSafe(F.col("_m_title")), "left")
     above = F.coalesce(
         F.col("salary_year_avg").isNotNull() & (F.col("salary_year_avg") > F.col("_median")), F.lit(False)

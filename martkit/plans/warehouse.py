@@ -126,13 +126,21 @@ def star_foreign_keys(star: StarSchema) -> DataFrame:
 
 
 def validate_star_schema(star: StarSchema) -> None:
-    """Raise :class:`ValidationError` on any primary or foreign key violation."""
-    pk = star_primary_keys(star).limit(5).collect()
-    if pk:
-        raise ValidationError(f"primary key violations: {[r.asDict() for r in pk]}")
-    fk = star_foreign_keys(star).limit(5).collect()
-    if fk:
-        raise ValidationError(f"foreign key violations: {[r.asDict() for r in fk]}")
+    """Raise :class:`ValidationError` on any primary or foreign key violation.
+
+    All seven checks run as one Spark job (a union of the two reports), and
+    the job stops as soon as a few violations are found.
+    """
+    pk = star_primary_keys(star).select(
+        F.lit("primary key").alias("check"), F.col("table_name").alias("what"), F.col("key_text").alias("key"), "row_count"
+    )
+    fk = star_foreign_keys(star).select(
+        F.lit("foreign key").alias("check"), F.col("reference").alias("what"),
+        F.col("key_value").cast("string").alias("key"), "row_count",
+    )
+    found = pk.unionByName(fk).limit(5).collect()
+    if found:
+        raise ValidationError(f"key violations: {[r.asDict() for r in found]}")
 
 
 def load_star_schema(store: TableStore, star: StarSchema) -> dict[str, int]:

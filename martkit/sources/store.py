@@ -20,6 +20,7 @@ from __future__ import annotations
 import time
 import uuid
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,8 @@ from martkit.session import warehouse_root
 
 _COMMIT_SCHEMA = "table_name string, version string, committed_at timestamp_ntz, row_count bigint, mode string"
 REPLACE, APPEND = "replace", "append"
+# Tables written at the same time by one stage call.
+MAX_CONCURRENT_WRITES = 8
 
 
 class TableNotFound(LookupError):
@@ -130,8 +133,16 @@ class TableStore:
         log.coalesce(1).write.mode("append").parquet(self.commit_log_path)
 
     def stage(self, tables: Mapping[str, DataFrame]) -> "Staged":
-        """Write tables as new versions that stay invisible until committed."""
-        return Staged(self, {name: self.write_version(name, df) for name, df in tables.items()})
+        """Write tables as new versions that stay invisible until committed.
+
+        The writes are submitted as concurrent Spark jobs, so a small table
+        does not wait behind a large one and the cluster stays busy.
+        """
+        if len(tables) <= 1:
+            return Staged(self, {name: self.write_version(name, df) for name, df in tables.items()})
+        with ThreadPoolExecutor(max_workers=min(len(tables), MAX_CONCURRENT_WRITES)) as pool:
+            futures = {name: pool.submit(self.write_version, name, df) for name, df in tables.items()}
+            return Staged(self, {name: f.result() for name, f in futures.items()})
 
     def replace(self, tables: Mapping[str, DataFrame]) -> dict[str, int]:
         """Replace several tables together; return their row counts.
