@@ -49,9 +49,8 @@ def month_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 def skill_demand_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly demand counts; written only when the mart's keys all hold."""
     w = star(spark, data_dir)
-    store = TableStore(spark)
-    sk.write_skills_mart(store, sk.build_skills_mart(w.fact, w.bridge, w.skills), fail=False)
-    return sk.skill_demand_monthly(w.fact, w.bridge)
+    _, staged = sk.write_skills_mart(TableStore(spark), sk.build_skills_mart(w.fact, w.bridge, w.skills), fail=False)
+    return staged.demand
 
 
 def skills_mart_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +60,7 @@ def skills_mart_build(spark: SparkSession, data_dir: str) -> DataFrame:
     place; the report still lists the violations.
     """
     w = star(spark, data_dir)
-    rows = sk.write_skills_mart(TableStore(spark), sk.build_skills_mart(w.fact, w.bridge, w.skills), fail=False)
+    rows, _ = sk.write_skills_mart(TableStore(spark), sk.build_skills_mart(w.fact, w.bridge, w.skills), fail=False)
     return spark.createDataFrame(rows, "table_name string, row_count bigint, key_violations bigint")
 
 

@@ -71,7 +71,7 @@ def build_steps(
 
     def skills_mart() -> dict[str, int]:
         w = StarSchema.from_store(store)
-        rows = sk.write_skills_mart(store, sk.build_skills_mart(w.fact, w.bridge, w.skills))
+        rows, _ = sk.write_skills_mart(store, sk.build_skills_mart(w.fact, w.bridge, w.skills))
         return {r["table_name"]: r["row_count"] for r in rows}
 
     def opportunity() -> dict[str, int]:
