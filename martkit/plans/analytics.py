@@ -72,7 +72,11 @@ def repost_groups(fact: DataFrame) -> DataFrame:
     """Postings whose content repeats under another id, with their group.
 
     Content groups are found by one grouping (partial aggregation collapses
-    hot groups), and only groups of two or more are joined back.
+    a hot group of copies to one row per task), and only groups of two or
+    more are joined back. The group table is materialized and broadcast
+    within a checked bound, so the postings are never shuffled by a content
+    key that a third of them may share; beyond the bound adaptive execution
+    splits skewed join partitions.
     """
     content = list(REPOST_CONTENT)
     groups = (
@@ -80,7 +84,7 @@ def repost_groups(fact: DataFrame) -> DataFrame:
         .agg(F.min("job_id").alias("group_first_job_id"), F.count(F.lit(1)).alias("group_size"))
         .where(F.col("group_size") >= 2)
     )
-    g = groups.alias("g")
+    g = bounded_broadcast(groups, MAX_BROADCAST_DIM, materialize=True).alias("g")
     f = fact.select("job_id", *content).alias("f")
     cond = None
     for c in content:
@@ -336,6 +340,9 @@ def name_groups(df: DataFrame, id_col: str, name_col: str, collapse_inner: bool,
         .agg(F.min(id_col).alias(canonical_col), F.count_distinct(id_col).alias("group_size"))
         .where(F.col("group_size") >= 2)
     )
+    # Shared names are few; broadcasting them keeps a very common name from
+    # sending all its rows to one join task.
+    groups = bounded_broadcast(groups, MAX_BROADCAST_DIM, materialize=True)
     return keyed.join(groups, "normalized_name", "inner").select(
         id_col, "normalized_name", canonical_col, F.col("group_size").cast("bigint")
     )
