@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit import schemas as S
 from martkit.jobs.common import raw, star
 from martkit.operators.graph import cooccurrence_pairs
 from martkit.operators.relational import row_at_offset
@@ -138,5 +137,3 @@ def second_newest_posting(spark: SparkSession, data_dir: str) -> DataFrame:
     p = raw(spark, data_dir).postings.select("job_id", "job_posted_date")
     return row_at_offset(p, [F.desc("job_id")], 1)
 
-
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {"S", "F", "A"}]

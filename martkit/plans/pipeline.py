@@ -24,15 +24,6 @@ from martkit.plans.refresh import refresh_opportunity_mart
 from martkit.plans.warehouse import StarSchema, load_star_schema, to_star_schema
 from martkit.sources.store import TableStore
 
-STEP_NAMES = (
-    "create_tables_dw",
-    "load_schema_dw",
-    "flat_mart",
-    "skills_mart",
-    "opportunity_mart",
-    "update_opportunity_mart",
-)
-
 # Source columns each raw table must carry, by name.
 REQUIRED_COLUMNS = {
     "company": tuple(S.COMPANY_RENAMES),

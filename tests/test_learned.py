@@ -8,7 +8,6 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pandas as pd
-import pytest
 
 from martkit.jobs import learned
 from tests.conftest import data_dir
