@@ -29,7 +29,7 @@ class BatchOrderRefresher:
         self.base = postings.select(*S.RAW_POSTING_COLUMNS)
         self.as_of = as_of
         self.change_schema = change_schema
-        self.names = {k: f"{prefix}.{k}" for k in ("snapshot", "changes", "progress")}
+        self.names = {k: f"{prefix}.{k}" for k in ("snapshot", "changes", "batches", "progress")}
 
     def last_batch(self) -> int:
         row = self.store.read(self.names["progress"]).agg(F.max("batch_id")).first()
@@ -46,19 +46,27 @@ class BatchOrderRefresher:
             {
                 self.names["snapshot"]: snap,
                 self.names["changes"]: self.spark.createDataFrame([], self.change_schema),
+                self.names["batches"]: self.spark.createDataFrame([], "batch_id bigint, last_change timestamp_ntz"),
                 self.names["progress"]: self.spark.createDataFrame([(-1,)], "batch_id bigint"),
             }
         )
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        self.store.append_rows({self.names["changes"]: batch.where(is_valid_change())})
+        self.store.append_rows(
+            {
+                self.names["changes"]: batch.where(is_valid_change()),
+                # Every delivered row, valid or not, dates its batch.
+                self.names["batches"]: batch.groupBy("batch_id").agg(F.max("changed_at").alias("last_change")),
+            }
+        )
         log = self.store.read(self.names["changes"]).dropDuplicates(["change_id"]).persist()
         try:
             # One row per delivery batch: a short list, bounded by the number of deliveries.
             pending = (
-                log.where(F.col("batch_id") > self.last_batch())
+                self.store.read(self.names["batches"])
+                .where(F.col("batch_id") > self.last_batch())
                 .groupBy("batch_id")
-                .agg(F.to_date(F.max("changed_at")).alias("as_of"))
+                .agg(F.to_date(F.max("last_change")).alias("as_of"))
                 .orderBy("batch_id")
                 .collect()
             )
