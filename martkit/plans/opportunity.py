@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from martkit import schemas as S
 from martkit.functions.columns import flag_or_false, indicator, tier_of
 from martkit.operators.merge import merge_changes, merge_classify, merged_snapshot, tier_changed
-from martkit.operators.quality import ValidationError, duplicate_keys, not_null_violations
+from martkit.operators.quality import ValidationError
 from martkit.operators.relational import bounded_broadcast
 from martkit.operators.stats import exact_median
 
@@ -86,13 +86,19 @@ def opportunity_snapshot(staging: DataFrame, as_of: dt.date) -> DataFrame:
 
 
 def validate_snapshot(snapshot: DataFrame) -> None:
-    """job_id unique and snapshot_date non-null, or raise."""
-    dup = duplicate_keys(snapshot, ["job_id"]).limit(5).collect()
-    if dup:
-        raise ValidationError(f"snapshot job_id repeats: {[r.asDict() for r in dup]}")
-    missing = not_null_violations(snapshot, ["job_id", "snapshot_date"]).limit(5).collect()
-    if missing:
-        raise ValidationError(f"snapshot has null keys or dates: {len(missing)}+ rows")
+    """job_id unique and non-null and snapshot_date non-null, or raise.
+
+    One grouping by job_id answers all three checks in a single job.
+    """
+    bad = (
+        snapshot.groupBy("job_id")
+        .agg(F.count(F.lit(1)).alias("row_count"), F.count_if(F.col("snapshot_date").isNull()).alias("no_date"))
+        .where((F.col("row_count") > 1) | F.col("job_id").isNull() | (F.col("no_date") > 0))
+        .limit(5)
+        .collect()
+    )
+    if bad:
+        raise ValidationError(f"snapshot key or date violations: {[r.asDict() for r in bad]}")
 
 
 def write_snapshot(store: TableStore, snapshot: DataFrame) -> int:
