@@ -80,9 +80,15 @@ def opportunity_staging(fact: DataFrame) -> DataFrame:
     )
 
 
-def opportunity_snapshot(staging: DataFrame, as_of: dt.date) -> DataFrame:
-    """The staging scores stamped with the build date."""
-    return staging.select(*S.STAGING_COLUMNS, F.lit(as_of).cast("date").alias("snapshot_date"))
+def resolve_as_of(as_of: dt.date | None = None) -> dt.date:
+    """The build date: the given one, or today's, resolved once per run so a
+    run crossing midnight cannot stamp two dates."""
+    return as_of if as_of is not None else dt.date.today()
+
+
+def opportunity_snapshot(staging: DataFrame, as_of: dt.date | None = None) -> DataFrame:
+    """The staging scores stamped with the build date (today by default)."""
+    return staging.select(*S.STAGING_COLUMNS, F.lit(resolve_as_of(as_of)).cast("date").alias("snapshot_date"))
 
 
 def validate_snapshot(snapshot: DataFrame) -> None:
@@ -123,7 +129,7 @@ class Refresh:
         return merge_changes(self.classified)
 
 
-def refresh_snapshot(target: DataFrame, staging: DataFrame, as_of: dt.date) -> Refresh:
+def refresh_snapshot(target: DataFrame, staging: DataFrame, as_of: dt.date | None = None) -> Refresh:
     """MERGE the rescored postings into the snapshot.
 
     A matched row takes the 12 new values and ``as_of`` only when its tier
@@ -136,7 +142,7 @@ def refresh_snapshot(target: DataFrame, staging: DataFrame, as_of: dt.date) -> R
         key="job_id",
         values=S.OPPORTUNITY_VALUE_COLUMNS,
         stamp="snapshot_date",
-        as_of=F.lit(as_of).cast("date"),
+        as_of=F.lit(resolve_as_of(as_of)).cast("date"),
         guard=tier_changed(),
     )
     return Refresh(classified)

@@ -29,7 +29,7 @@ from pyspark.sql.utils import AnalysisException
 from martkit.session import warehouse_root
 
 _COMMIT_SCHEMA = "table_name string, version string, committed_at timestamp_ntz, row_count bigint, mode string"
-REPLACE, APPEND = "replace", "append"
+REPLACE, APPEND, DROP = "replace", "append", "drop"
 # Tables written at the same time by one stage call.
 MAX_CONCURRENT_WRITES = 8
 
@@ -79,7 +79,10 @@ class TableStore:
             .collect()
         )
         rows.sort(key=lambda r: r["version"])
-        base = max((i for i, r in enumerate(rows) if r["mode"] == REPLACE), default=0)
+        starts = [i for i, r in enumerate(rows) if r["mode"] in (REPLACE, DROP)]
+        base = max(starts, default=0)
+        if rows and rows[base]["mode"] == DROP:
+            return [r["version"] for r in rows[base + 1 :]]
         return [r["version"] for r in rows[base:]]
 
     def current_version(self, name: str) -> str | None:
@@ -156,6 +159,29 @@ class TableStore:
         """Append rows to several versioned tables together, without rewriting them."""
         return self.stage(tables).commit(mode=APPEND)
 
+    def reset(self, schemas: Mapping[str, str]) -> dict[str, int]:
+        """Replace tables with empty ones of the given DDL schemas, together."""
+        return self.replace({name: self.spark.createDataFrame([], ddl) for name, ddl in schemas.items()})
+
+    def tables(self, namespace: str | None = None) -> list[str]:
+        """Names of the tables that currently exist, optionally in one namespace."""
+        rows = self.commits().select("table_name").distinct().collect()
+        names = sorted(r["table_name"] for r in rows)
+        if namespace is not None:
+            names = [n for n in names if n.startswith(namespace + ".")]
+        return [n for n in names if self.has(n)]
+
+    def drop(self, names: list[str]) -> None:
+        """Drop tables together: one log append; their folders stay on storage."""
+        self.commit_versions({name: (new_version(), 0) for name in names}, mode=DROP)
+
+    def drop_namespace(self, namespace: str) -> list[str]:
+        """Drop every table of a namespace (such as a mart) in one commit."""
+        names = self.tables(namespace)
+        if names:
+            self.drop(names)
+        return names
+
     def append(self, name: str, df: DataFrame) -> None:
         """Append rows to an append-only table (no versions)."""
         df.write.mode("append").parquet(self.table_path(name))

@@ -98,3 +98,17 @@ def test_csv_with_bad_id_fails(spark):
     assert star.company.collect()[0].company_name == 'Birch, "B" Ltd'
     with pytest.raises(Exception, match="does not cast"):
         star.fact.collect()
+
+
+def test_store_reset_append_drop(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
+    store.reset({"mart.a": "x bigint", "mart.b": "y string", "other.c": "z int"})
+    assert store.read("mart.a").count() == 0 and store.read("mart.a").columns == ["x"]
+    store.append_rows({"mart.a": spark.createDataFrame([(1,), (2,)], "x bigint")})
+    store.append_rows({"mart.a": spark.createDataFrame([(3,)], "x bigint")})
+    assert sorted(r.x for r in store.read("mart.a").collect()) == [1, 2, 3]
+    assert store.row_count("mart.a") == 3
+    assert store.drop_namespace("mart") == ["mart.a", "mart.b"]
+    assert store.tables() == ["other.c"] and not store.has("mart.a")
+    store.replace({"mart.a": spark.createDataFrame([(9,)], "x bigint")})
+    assert [r.x for r in store.read("mart.a").collect()] == [9]
