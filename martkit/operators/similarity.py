@@ -6,7 +6,13 @@ rarest. Two sets reaching the threshold must share a prefix word, so
 candidates are only the pairs meeting under a shared prefix word, further
 cut by the length bound ``|small| >= ceil(t |large|)``. Every candidate is
 then verified exactly. Because prefixes hold rare words, the groups that
-meet under one word stay small, and no set is compared with all others.
+meet under one word stay small.
+
+A word that is still in many prefixes is split: its sets are spread over
+``m = ceil(size / block_size)`` blocks, every set is sent to the ``m`` block
+pairs it belongs to, and each (word, block pair) is joined in its own task.
+No task then sees more than two blocks, whatever the group size, and every
+pair is still met exactly once.
 """
 
 from __future__ import annotations
@@ -23,7 +29,12 @@ def word_set(text: str) -> F.Column:
     return F.array_distinct(F.filter(words, lambda w: F.length(w) > 0))
 
 
-def similar_sets(sets: DataFrame, id_col: str, words_col: str, threshold: float) -> DataFrame:
+DEFAULT_BLOCK_SIZE = 2048
+
+
+def similar_sets(
+    sets: DataFrame, id_col: str, words_col: str, threshold: float, block_size: int = DEFAULT_BLOCK_SIZE
+) -> DataFrame:
     """(id_a < id_b, similarity) for set pairs with Jaccard >= ``threshold``.
 
     ``sets`` has one row per distinct set (``id_col`` unique).
@@ -42,10 +53,25 @@ def similar_sets(sets: DataFrame, id_col: str, words_col: str, threshold: float)
     prefixes = ordered.select(
         id_col, "words", n.alias("n"), F.explode(F.slice("words", 1, prefix_len)).alias("token")
     )
-    a = prefixes.select(F.col(id_col).alias("id_a"), F.col("words").alias("w_a"), F.col("n").alias("n_a"), "token")
-    b = prefixes.select(F.col(id_col).alias("id_b"), F.col("words").alias("w_b"), F.col("n").alias("n_b"), "token")
+    group = prefixes.groupBy("token").agg(F.ceil(F.count(F.lit(1)) / F.lit(block_size)).alias("_m"))
+    blocked = prefixes.join(group, "token").withColumn("_blk", F.pmod(F.xxhash64(F.col(id_col)), F.col("_m")))
+    # Each set joins every block pair (its block, j); the pair key is ordered.
+    paired = blocked.withColumn("_j", F.explode(F.sequence(F.lit(0), F.col("_m") - 1))).select(
+        "*", F.least("_blk", "_j").alias("_lo"), F.greatest("_blk", "_j").alias("_hi")
+    )
+    a = paired.select(
+        F.col(id_col).alias("id_a"), F.col("words").alias("w_a"), F.col("n").alias("n_a"),
+        F.col("_blk").alias("blk_a"), "token", "_lo", "_hi",
+    )
+    b = paired.select(
+        F.col(id_col).alias("id_b"), F.col("words").alias("w_b"), F.col("n").alias("n_b"),
+        F.col("_blk").alias("blk_b"), "token", "_lo", "_hi",
+    )
+    # A pair meets in the task of its own two blocks only.
+    own = (F.least("blk_a", "blk_b") == F.col("_lo")) & (F.greatest("blk_a", "blk_b") == F.col("_hi"))
     cand = (
-        a.join(b, "token")
+        a.join(b, ["token", "_lo", "_hi"])
+        .where(own)
         .where(F.col("id_a") < F.col("id_b"))
         .where(
             (F.least("n_a", "n_b") >= F.ceil(F.lit(t) * F.greatest("n_a", "n_b")))
