@@ -14,7 +14,10 @@ either breaks when one group holds a third of all rows. Here:
    task, and the values at the wanted ranks are picked out.
 
 The result is exact whatever the sketch error: the sketch only decides where
-ranges are cut. A hot group is spread over up to ``buckets`` tasks.
+ranges are cut. A hot group is spread over up to ``buckets`` tasks. When no
+group has more than ``SMALL_GROUP_VALUES`` distinct values (measured on the
+counted values, one small job), steps 2 and 3 are skipped and each group's
+values are sorted as one range.
 """
 
 from __future__ import annotations
@@ -27,6 +30,8 @@ from pyspark.sql import functions as F
 from martkit.session import cut_lineage
 
 DEFAULT_BUCKETS = 64
+# Groups with at most this many distinct values are sorted in one task.
+SMALL_GROUP_VALUES = 200_000
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -59,11 +64,15 @@ def exact_percentiles(
     counted = cut_lineage(
         df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
     )
-    cuts = [i / buckets for i in range(1, buckets)]
-    bounds = counted.groupBy(*keys).agg(F.percentile_approx(value, cuts, 10 * buckets).alias("_cuts"))
-    bucketed = _null_safe_join(counted, bounds, keys).select(
-        *keys, value, "_c", F.size(F.filter("_cuts", _below(F.col(value)))).alias("_bucket")
-    )
+    widest = counted.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    if buckets <= 1 or widest <= SMALL_GROUP_VALUES:
+        bucketed = counted.withColumn("_bucket", F.lit(0))
+    else:
+        cuts = [i / buckets for i in range(1, buckets)]
+        bounds = counted.groupBy(*keys).agg(F.percentile_approx(value, cuts, 10 * buckets).alias("_cuts"))
+        bucketed = _null_safe_join(counted, bounds, keys).select(
+            *keys, value, "_c", F.size(F.filter("_cuts", _below(F.col(value)))).alias("_bucket")
+        )
     by_group = Window.partitionBy(*keys)
     running = by_group.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranges = (

@@ -8,8 +8,10 @@ import pytest
 from martkit.operators.stats import exact_percentiles
 
 
-@pytest.mark.parametrize("buckets", [1, 4, 64])
-def test_percentiles_match_numpy(spark, buckets):
+@pytest.mark.parametrize("buckets,small", [(1, 200_000), (4, 10), (64, 10), (64, 200_000)])
+def test_percentiles_match_numpy(spark, buckets, small, monkeypatch):
+    # A small threshold forces the hot group through the sketch-cut ranges.
+    monkeypatch.setattr("martkit.operators.stats.SMALL_GROUP_VALUES", small)
     rng = np.random.default_rng(3)
     rows = []
     # Made-up values: a hot group with many distinct values, small groups, repeats, nulls.
