@@ -16,9 +16,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from martkit.jobs import analytics, edits, learned, marts, pipeline, refresh, streaming, warehouse
+from martkit.jobs import analytics, build, edits, learned, marts, refresh, streaming, warehouse
 
-MODULES = (warehouse, marts, refresh, pipeline, streaming, edits, analytics, learned)
+MODULES = (warehouse, marts, refresh, build, streaming, edits, analytics, learned)
 
 
 def find_job(name: str):

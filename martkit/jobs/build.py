@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martkit.jobs.common import INITIAL_AS_OF, raw
 from martkit.plans.audit import RunResult, run_log_frame
-from martkit.plans.pipeline import build_steps, run_build
+from martkit.plans.build import build_steps, run_build
 from martkit.sources.store import TableStore
 
 
