@@ -109,20 +109,21 @@ def apply_to_bridge(postings: DataFrame, bridge: DataFrame, changes: DataFrame)
     Unchanged jobs keep their rows if the job is a posting; changed jobs
     that survive take the distinct ids of their latest carried list, nothing
     after a later delete, or their old rows. Jobs removed by the feed lose
-    all rows.
+    all rows. The bridge is read in one pass: a left join with the per-job
+    decisions (one row per changed job, broadcast by adaptive execution
+    when small) and a left join with the posting ids tag every row, and one
+    filter keeps the surviving rows.
     """
     decisions = skill_decisions(changes)
-    survivors = decisions.where(F.col("op") != "delete")
-    changed_ids = decisions.select("job_id")
-    unchanged = (
+    tagged = (
         bridge.select("job_id", "skill_id")
-        .join(changed_ids, "job_id", "left_anti")
-        .join(postings.select("job_id"), "job_id", "left_semi")
+        .join(decisions.select("job_id", F.col("op").alias("_op"), F.col("skill_source").alias("_src")), "job_id", "left")
+        .join(postings.select("job_id").distinct().withColumn("_posting", F.lit(True)), "job_id", "left")
     )
-    kept = bridge.select("job_id", "skill_id").join(
-        survivors.where(F.col("skill_source") == "keep").select("job_id"), "job_id", "left_semi"
-    )
-    listed = survivors.where(F.col("skill_source") == "list").select(
+    unchanged_kept = F.col("_op").isNull() & F.col("_posting").isNotNull()
+    changed_kept = (F.col("_op") != "delete") & (F.col("_src") == "keep")
+    kept = tagged.where(unchanged_kept | changed_kept).select("job_id", "skill_id")
+    listed = decisions.where((F.col("op") != "delete") & (F.col("skill_source") == "list")).select(
         "job_id", F.explode(F.array_distinct("skill_ids")).alias("skill_id")
     )
-    return unchanged.unionByName(kept).unionByName(listed)
+    return kept.unionByName(listed)

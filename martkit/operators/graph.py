@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 
 from martkit.session import cut_lineage
 
-MAX_DENSE_SKILLS = 4096
+# Up to this many distinct skills, each task keeps a dense K x K count matrix
+# (2048^2 int64 = 32 MiB); beyond it pairs are enumerated per posting.
+MAX_DENSE_SKILLS = 2048
 _PAIR_SCHEMA = "skill_a long, skill_b long, postings long"
 
 
@@ -29,7 +31,7 @@ def posting_skill_sets(bridge: DataFrame) -> DataFrame:
     return sets.where(F.size("skills") >= 2)
 
 
-def _dense_partial_counts(skill_ids: np.ndarray, batch_rows: int = 4096):
+def _dense_partial_counts(skill_ids: np.ndarray, batch_rows: int = 2048):
     """mapInPandas body: per-task X^T X over the task's posting skill sets."""
     k = len(skill_ids)
 

@@ -71,21 +71,25 @@ def company_leaderboard(fact: DataFrame, company: DataFrame, n: int = 20) -> Dat
 def repost_groups(fact: DataFrame) -> DataFrame:
     """Postings whose content repeats under another id, with their group.
 
-    Content groups are found by one grouping (partial aggregation collapses
-    a hot group of copies to one row per task), and only groups of two or
-    more are joined back. The group table is materialized and broadcast
-    within a checked bound, so the postings are never shuffled by a content
-    key that a third of them may share; beyond the bound adaptive execution
-    splits skewed join partitions.
+    Two phases keep the big shuffle narrow. First every posting's content is
+    hashed and only the 8-byte hashes are counted (map-side combined, so a
+    hot group of copies is one row per task). Hashes seen twice or more are
+    few; they are materialized and broadcast within a checked bound, and
+    only the postings carrying them go on to the exact phase, which groups
+    by the full content (null equals null) and joins the groups back. Hash
+    collisions only add candidates; the exact phase removes them.
     """
     content = list(REPOST_CONTENT)
+    hashed = fact.select("job_id", *content, F.xxhash64(*content).alias("_h"))
+    repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("_h")
+    candidates = hashed.join(bounded_broadcast(repeated, MAX_BROADCAST_DIM, materialize=True), "_h", "left_semi")
     groups = (
-        fact.groupBy(*content)
+        candidates.groupBy(*content)
         .agg(F.min("job_id").alias("group_first_job_id"), F.count(F.lit(1)).alias("group_size"))
         .where(F.col("group_size") >= 2)
     )
-    g = bounded_broadcast(groups, MAX_BROADCAST_DIM, materialize=True).alias("g")
-    f = fact.select("job_id", *content).alias("f")
+    g = groups.alias("g")
+    f = candidates.alias("f")
     cond = None
     for c in content:
         e = F.col(f"f.{c}").eqNullSafe(F.col(f"g.{c}"))
