@@ -49,6 +49,29 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or warehouse_root(spark)).rstrip("/")
+        self._log: list | None = None
+
+    def refresh(self) -> None:
+        """Forget the cached commit log; the next lookup reads it again.
+
+        A store reads the log once and keeps it, updating it with its own
+        commits (one writer per store root). A long-lived reader calls this
+        to see commits made elsewhere.
+        """
+        self._log = None
+
+    def _log_rows(self) -> list:
+        """The commit log as (table_name, version, mode, row_count) rows.
+
+        Table metadata, one row per table and commit, so it is small and is
+        read to the driver once per store.
+        """
+        if self._log is None:
+            self._log = [
+                (r["table_name"], r["version"], r["mode"] or REPLACE, r["row_count"])
+                for r in self.commits().select("table_name", "version", "mode", "row_count").collect()
+            ]
+        return self._log
 
     # -- paths -------------------------------------------------------------
     def table_path(self, name: str) -> str:
@@ -72,18 +95,12 @@ class TableStore:
     def current_versions(self, name: str) -> list[str]:
         """Version folders making up the table: its last replacement and
         every append committed after it (the log has one row per commit)."""
-        rows = (
-            self.commits()
-            .where(F.col("table_name") == name)
-            .select("version", F.coalesce("mode", F.lit(REPLACE)).alias("mode"))
-            .collect()
-        )
-        rows.sort(key=lambda r: r["version"])
-        starts = [i for i, r in enumerate(rows) if r["mode"] in (REPLACE, DROP)]
+        rows = sorted((v, m) for t, v, m, _ in self._log_rows() if t == name)
+        starts = [i for i, (_, m) in enumerate(rows) if m in (REPLACE, DROP)]
         base = max(starts, default=0)
-        if rows and rows[base]["mode"] == DROP:
-            return [r["version"] for r in rows[base + 1 :]]
-        return [r["version"] for r in rows[base:]]
+        if rows and rows[base][1] == DROP:
+            return [v for v, _ in rows[base + 1 :]]
+        return [v for v, _ in rows[base:]]
 
     def current_version(self, name: str) -> str | None:
         versions = self.current_versions(name)
@@ -103,8 +120,7 @@ class TableStore:
         versions = set(self.current_versions(name))
         if not versions:
             raise TableNotFound(name)
-        rows = self.commits().where(F.col("table_name") == name).select("version", "row_count").collect()
-        return int(sum(r["row_count"] for r in rows if r["version"] in versions))
+        return int(sum(n for t, v, _, n in self._log_rows() if t == name and v in versions))
 
     # -- writing -----------------------------------------------------------
     def write_version(self, name: str, df: DataFrame) -> tuple[str, int]:
@@ -134,6 +150,8 @@ class TableStore:
             "mode",
         )
         log.coalesce(1).write.mode("append").parquet(self.commit_log_path)
+        if self._log is not None:
+            self._log.extend((name, v, mode, n) for name, (v, n) in versions.items())
 
     def stage(self, tables: Mapping[str, DataFrame]) -> "Staged":
         """Write tables as new versions that stay invisible until committed.
@@ -165,8 +183,7 @@ class TableStore:
 
     def tables(self, namespace: str | None = None) -> list[str]:
         """Names of the tables that currently exist, optionally in one namespace."""
-        rows = self.commits().select("table_name").distinct().collect()
-        names = sorted(r["table_name"] for r in rows)
+        names = sorted({t for t, _, _, _ in self._log_rows()})
         if namespace is not None:
             names = [n for n in names if n.startswith(namespace + ".")]
         return [n for n in names if self.has(n)]
