@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 import numpy as np
 
+from martkit.operators.edits import dense_row_numbers
 from martkit.operators.graph import cooccurrence_pairs
 from martkit.operators.relational import top_n_per_group
 from martkit.operators.stats import exact_median
@@ -172,12 +173,10 @@ def skill_clusters(bridge: DataFrame, skills: DataFrame, k: int = 12) -> DataFra
     """
     pairs = bridge.select("job_id", "skill_id").distinct()
     ids = pairs.select("skill_id").distinct()
-    index = top_n_per_group(ids.withColumn("_all", F.lit(1)), ["_all"], [F.asc("skill_id")], 1 << 30).select(
-        "skill_id", (F.col("rank") - 1).alias("ix")
-    )
-    size = index.count()
+    size = ids.count()
     if size > MAX_PROFILE_SKILLS:
         raise ValueError(f"{size} skills exceed the dense profile bound {MAX_PROFILE_SKILLS}")
+    index = dense_row_numbers(ids, ["skill_id"], "_n").select("skill_id", (F.col("_n") - 1).alias("ix"))
     co = cooccurrence_pairs(pairs, 1)
     both = co.select(F.col("skill_a").alias("skill_id"), F.col("skill_b").alias("other"), "postings").unionByName(
         co.select(F.col("skill_b").alias("skill_id"), F.col("skill_a").alias("other"), "postings")
