@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martkit.operators.relational import bounded_broadcast
+
 WORD_SPLIT = r"[^\p{L}\p{N}]+"
 
 
@@ -30,6 +32,8 @@ def word_set(text: str) -> F.Column:
 
 
 DEFAULT_BLOCK_SIZE = 2048
+# Distinct words above which word tables are joined by shuffle, not broadcast.
+MAX_VOCABULARY = 2_000_000
 
 
 def similar_sets(
@@ -41,7 +45,9 @@ def similar_sets(
     """
     t = float(threshold)
     exploded = sets.select(id_col, F.explode(words_col).alias("word"))
-    freq = exploded.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+    # One row per distinct word: broadcast within a checked bound, so a word
+    # found in most sets is not a hot join key.
+    freq = bounded_broadcast(exploded.groupBy("word").agg(F.count(F.lit(1)).alias("df")), MAX_VOCABULARY, True)
     ordered = (
         exploded.join(freq, "word")
         .groupBy(id_col)
@@ -53,7 +59,9 @@ def similar_sets(
     prefixes = ordered.select(
         id_col, "words", n.alias("n"), F.explode(F.slice("words", 1, prefix_len)).alias("token")
     )
-    group = prefixes.groupBy("token").agg(F.ceil(F.count(F.lit(1)) / F.lit(block_size)).alias("_m"))
+    group = bounded_broadcast(
+        prefixes.groupBy("token").agg(F.ceil(F.count(F.lit(1)) / F.lit(block_size)).alias("_m")), MAX_VOCABULARY, True
+    )
     blocked = prefixes.join(group, "token").withColumn("_blk", F.pmod(F.xxhash64(F.col(id_col)), F.col("_m")))
     # Each set joins every block pair (its block, j); the pair key is ordered.
     paired = blocked.withColumn("_j", F.explode(F.sequence(F.lit(0), F.col("_m") - 1))).select(
