@@ -22,7 +22,7 @@ import numpy as np
 
 from martkit.operators.edits import dense_row_numbers
 from martkit.operators.graph import cooccurrence_pairs
-from martkit.operators.relational import top_n_per_group
+from martkit.operators.relational import bounded_broadcast, top_n_per_group
 from martkit.operators.stats import exact_median
 
 HOLDOUT_MODULUS = 5
@@ -130,9 +130,13 @@ def skill_recommendation(bridge: DataFrame, n: int = 10) -> DataFrame:
     )
     pop_s = popularity.select("skill_id", F.col("pop").alias("pop_s"))
     pop_c = popularity.select(F.col("skill_id").alias("cand"), F.col("pop").alias("pop_c"))
-    lift = (
-        edges.join(pop_s, "skill_id").join(pop_c, "cand")
-        .select("skill_id", "cand", F.log(F.col("postings") * F.lit(float(total)) / (F.col("pop_s") * F.col("pop_c"))).alias("ll"))
+    # At most K^2 rows (K skills): broadcast, so the hot skill is no hot join key.
+    lift = bounded_broadcast(
+        edges.join(pop_s, "skill_id").join(pop_c, "cand").select(
+            "skill_id", "cand", F.log(F.col("postings") * F.lit(float(total)) / (F.col("pop_s") * F.col("pop_c"))).alias("ll")
+        ),
+        MAX_PROFILE_SKILLS * MAX_PROFILE_SKILLS,
+        materialize=True,
     )
     co_used = remaining.join(lift, "skill_id").groupBy("job_id", "cand").agg(
         F.sum("ll").alias("ll"), F.count(F.lit(1)).alias("seen")
