@@ -28,6 +28,8 @@ from martkit.operators.stats import exact_median
 HOLDOUT_MODULUS = 5
 # Largest skill count for which dense co-use profiles are built.
 MAX_PROFILE_SKILLS = 4096
+# Skill pairs above which the lift table is joined by shuffle, not broadcast.
+MAX_BROADCAST_PAIRS = 2_000_000
 
 
 def is_holdout(job_id: str = "job_id") -> F.Column:
@@ -135,7 +137,7 @@ def skill_recommendation(bridge: DataFrame, n: int = 10) -> DataFrame:
         edges.join(pop_s, "skill_id").join(pop_c, "cand").select(
             "skill_id", "cand", F.log(F.col("postings") * F.lit(float(total)) / (F.col("pop_s") * F.col("pop_c"))).alias("ll")
         ),
-        MAX_PROFILE_SKILLS * MAX_PROFILE_SKILLS,
+        MAX_BROADCAST_PAIRS,
         materialize=True,
     )
     co_used = remaining.join(lift, "skill_id").groupBy("job_id", "cand").agg(
