@@ -103,7 +103,7 @@ def incremental_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
         Step("apply_change_feed", (S.QUARANTINE, S.FACT_POSTINGS, S.BRIDGE), lambda: apply_feed(store, changes)),
         Step(
             "update_opportunity_mart",
-            (S.STAGING, S.SNAPSHOT),
+            (S.STAGING, S.SNAPSHOT, CHANGES),
             lambda: refresh_opportunity_mart(store, store.read(S.FACT_POSTINGS), REFRESH_AS_OF),
         ),
     ]

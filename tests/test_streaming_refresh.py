@@ -31,9 +31,9 @@ def staging(p: pd.DataFrame) -> pd.DataFrame:
     out = pd.DataFrame({"job_id": p.job_id, "company_id": p.company_id, "job_title_short": p.job_title_short,
                         "job_location": p.job_location, "job_schedule_type": p.job_schedule_type,
                         "salary_year_avg": p.salary_year_avg, "salary_hour_avg": p.salary_hour_avg})
-    out["is_remote"] = p.job_work_from_home.fillna(False).astype(bool)
-    out["no_degree_required"] = p.job_no_degree_mention.fillna(False).astype(bool)
-    out["has_health_insurance"] = p.job_health_insurance.fillna(False).astype(bool)
+    out["is_remote"] = p.job_work_from_home.eq(True)
+    out["no_degree_required"] = p.job_no_degree_mention.eq(True)
+    out["has_health_insurance"] = p.job_health_insurance.eq(True)
     out["pays_above_title_median"] = (p.salary_year_avg.notna() & (p.salary_year_avg > m)).fillna(False).astype(bool)
     out["opportunity_score"] = out[["is_remote", "no_degree_required", "has_health_insurance",
                                     "pays_above_title_median"]].sum(axis=1)
