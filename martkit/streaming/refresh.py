@@ -52,6 +52,8 @@ class BatchOrderRefresher:
         )
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
+        if batch.isEmpty():
+            return
         self.store.append_rows(
             {
                 self.names["changes"]: batch.where(is_valid_change()),
