@@ -19,17 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 import numpy as np
+import pandas as pd
 
 from martkit.operators.edits import dense_row_numbers
 from martkit.operators.graph import cooccurrence_pairs
-from martkit.operators.relational import bounded_broadcast, top_n_per_group
 from martkit.operators.stats import exact_median
 
 HOLDOUT_MODULUS = 5
 # Largest skill count for which dense co-use profiles are built.
 MAX_PROFILE_SKILLS = 4096
-# Skill pairs above which the lift table is joined by shuffle, not broadcast.
-MAX_BROADCAST_PAIRS = 2_000_000
 
 
 def is_holdout(job_id: str = "job_id") -> F.Column:
@@ -103,6 +101,38 @@ CO_USE_WEIGHT = 0.02
 UNSEEN_LIFT = 1e-9
 
 
+def _top_candidates(skill_ids: np.ndarray, log_pop: np.ndarray, log_lift: np.ndarray, n: int):
+    """mapInPandas body: score every candidate for a batch of postings at once.
+
+    ``X`` (postings x K, 0/1) times the K x K log-lift matrix gives each
+    posting's summed co-use evidence; the posting's own skills are masked
+    and the top ``n`` by (score, popularity, id) are emitted.
+    """
+    k = len(skill_ids)
+
+    def run(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            lists = pdf["skills"]
+            lengths = lists.map(len).to_numpy()
+            cols = np.searchsorted(skill_ids, np.concatenate(lists.to_numpy()))
+            rows = np.repeat(np.arange(len(pdf)), lengths)
+            x = np.zeros((len(pdf), k))
+            x[rows, cols] = 1.0
+            score = log_pop[None, :] + CO_USE_WEIGHT * (x @ log_lift)
+            score[x > 0] = -np.inf
+            out_job, out_rank, out_skill = [], [], []
+            for i, job in enumerate(pdf["job_id"].to_numpy()):
+                order = np.lexsort((skill_ids, -log_pop, -score[i]))[:n]
+                out_job.extend([job] * len(order))
+                out_rank.extend(range(1, len(order) + 1))
+                out_skill.extend(skill_ids[order])
+            yield pd.DataFrame({"job_id": out_job, "rank": out_rank, "skill_id": out_skill})
+
+    return run
+
+
 def skill_recommendation(bridge: DataFrame, n: int = 10) -> DataFrame:
     """Ten suggested skills per holdout posting.
 
@@ -110,10 +140,11 @@ def skill_recommendation(bridge: DataFrame, n: int = 10) -> DataFrame:
     largest skill id; every other bridge row trains. A candidate c scores
     ``log pop(c) + w * sum over the posting's skills s of log lift(s, c)``,
     a log-linear blend of the popularity prior and the co-use lift
-    ``C(s, c) N / (pop(s) pop(c))``. Only co-used candidates are joined
-    (sparse); every other candidate has the unseen-lift score, so adding the
-    ``n`` + (largest skill count) most popular skills as candidates makes the
-    top ``n`` exact.
+    ``C(s, c) N / (pop(s) pop(c))`` (an unseen pair gets a tiny lift).
+    Popularity and lift form a K x K matrix (K training skills, checked
+    against a bound) that is broadcast; each task scores its postings with
+    one matrix product and emits only their top ``n``, so no row per
+    (posting, candidate) is ever shuffled.
     """
     pairs = bridge.select("job_id", "skill_id").distinct()
     counts = pairs.groupBy("job_id").agg(F.count(F.lit(1)).alias("_n"), F.max("skill_id").alias("_hidden"))
@@ -122,52 +153,24 @@ def skill_recommendation(bridge: DataFrame, n: int = 10) -> DataFrame:
     hidden = F.col("_hidden").isNotNull() & (F.col("skill_id") == F.col("_hidden"))
     train = tagged.where(~hidden).select("job_id", "skill_id")
     remaining = tagged.where(F.col("_hidden").isNotNull() & ~hidden).select("job_id", "skill_id")
-    size = remaining.groupBy("job_id").agg(F.count(F.lit(1)).alias("_r"))
 
-    total = train.select("job_id").distinct().count()
     popularity = train.groupBy("skill_id").agg(F.count(F.lit(1)).alias("pop"))
-    co = cooccurrence_pairs(train, 1)
-    edges = co.select(F.col("skill_a").alias("skill_id"), F.col("skill_b").alias("cand"), "postings").unionByName(
-        co.select(F.col("skill_b").alias("skill_id"), F.col("skill_a").alias("cand"), "postings")
-    )
-    pop_s = popularity.select("skill_id", F.col("pop").alias("pop_s"))
-    pop_c = popularity.select(F.col("skill_id").alias("cand"), F.col("pop").alias("pop_c"))
-    # At most K^2 rows (K skills): broadcast, so the hot skill is no hot join key.
-    lift = bounded_broadcast(
-        edges.join(pop_s, "skill_id").join(pop_c, "cand").select(
-            "skill_id", "cand", F.log(F.col("postings") * F.lit(float(total)) / (F.col("pop_s") * F.col("pop_c"))).alias("ll")
-        ),
-        MAX_BROADCAST_PAIRS,
-        materialize=True,
-    )
-    co_used = remaining.join(lift, "skill_id").groupBy("job_id", "cand").agg(
-        F.sum("ll").alias("ll"), F.count(F.lit(1)).alias("seen")
-    )
-    max_remaining = size.agg(F.max("_r")).first()[0] or 0
-    # The n + (largest skill count) most popular skills: a list bounded by the skill count.
-    popular_ids = [
-        r["skill_id"]
-        for r in popularity.orderBy(F.desc("pop"), F.asc("skill_id")).limit(n + max_remaining).collect()
-    ]
-    fallback = holdout_jobs.select(
-        "job_id", F.explode(F.array(*[F.lit(i).cast("bigint") for i in popular_ids])).alias("cand"),
-        F.lit(0.0).alias("ll"), F.lit(0).cast("bigint").alias("seen"),
-    )
-    scored = (
-        co_used.unionByName(fallback)
-        .groupBy("job_id", "cand")
-        .agg(F.sum("ll").alias("ll"), F.sum("seen").alias("seen"))
-        .join(remaining.withColumnRenamed("skill_id", "cand"), ["job_id", "cand"], "left_anti")
-        .join(size, "job_id")
-        .join(pop_c, "cand")
-        .withColumn(
-            "score",
-            F.log("pop_c")
-            + F.lit(CO_USE_WEIGHT) * (F.col("ll") + (F.col("_r") - F.col("seen")) * F.lit(float(np.log(UNSEEN_LIFT)))),
-        )
+    k = popularity.limit(MAX_PROFILE_SKILLS + 1).count()
+    if k > MAX_PROFILE_SKILLS:
+        raise ValueError(f"{k} skills exceed the dense scoring bound {MAX_PROFILE_SKILLS}")
+    total = train.select("job_id").distinct().count()
+    # Bounded by the check above: K popularity rows and at most K^2 pair counts.
+    pop = sorted((r["skill_id"], r["pop"]) for r in popularity.collect())
+    skill_ids = np.array([s for s, _ in pop], dtype=np.int64)
+    pop_v = np.array([c for _, c in pop], dtype=np.float64)
+    log_lift = np.full((k, k), np.log(UNSEEN_LIFT))
+    for r in cooccurrence_pairs(train, 1).collect():
+        a, b = np.searchsorted(skill_ids, [r["skill_a"], r["skill_b"]])
+        log_lift[a, b] = log_lift[b, a] = np.log(r["postings"] * total / (pop_v[a] * pop_v[b]))
+    sets = remaining.groupBy("job_id").agg(F.collect_list("skill_id").alias("skills"))
+    return sets.mapInPandas(
+        _top_candidates(skill_ids, np.log(pop_v), log_lift, n), "job_id long, rank int, skill_id long"
     )
-    ranked = top_n_per_group(scored, ["job_id"], [F.desc("score"), F.desc("pop_c"), F.asc("cand")], n)
-    return ranked.select("job_id", F.col("rank").cast("int"), F.col("cand").alias("skill_id"))
 
 
 def skill_clusters(bridge: DataFrame, skills: DataFrame, k: int = 12) -> DataFrame:
