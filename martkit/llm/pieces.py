@@ -219,11 +219,15 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     table = pa.array(vocabulary.piece_bytes, pa.binary())
 
-    @F.arrow_udf("string")
-    def decode(ids: pa.Array) -> pa.Array:
-        ids = ids.fill_null([]) if ids.null_count else ids
+    def texts(ids: pa.Array) -> pa.Array:
         bounds = ids.offsets.to_numpy()
         pieces = pa.ListArray.from_arrays(pa.array(bounds - bounds[0], pa.int32()), table.take(ids.flatten()))
         return pc.utf8_slice_codeunits(pc.binary_join(pieces, b"").cast(pa.string()), 1)
 
+    @F.arrow_udf("string")
+    def decode(ids: pa.Array) -> pa.Array:
+        ids = ids.fill_null([]) if ids.null_count else ids
+        parts = [texts(ids[first : first + TEXTS_AT_ONCE]) for first in range(0, len(ids), TEXTS_AT_ONCE)]
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
+
     return encoded.withColumn("decoded", decode("ids"))
