@@ -155,7 +155,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
             .mapInArrow(_similar(words, percent), "a long, b long")
         )
 
-    classes = linked_classes(docs.mapInArrow(_keys(words, percent), "key long, id long"), verify)
+    classes = linked_classes(docs.mapInArrow(_keys(words, percent), "key long, id long").withColumn("sketch", F.lit(0)), verify)
     placed = first.join(classes.withColumnRenamed("id", "set_id"), "set_id", "left").withColumn("class_id", F.coalesce("class_id", "set_id"))
     smallest = placed.groupBy("class_id").agg(F.min("first_doc").alias("component_id"))
     component = scratch_table(placed.join(smallest, "class_id").select("set_id", "component_id"))

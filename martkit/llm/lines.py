@@ -9,6 +9,8 @@ that keeps only a band of the matrix, as bits of one number.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from martkit.llm.classes import linked_classes
 from martkit.llm.texts import scratch_table
 
 SHORTEST = 30
+LETTERS = "abcdefghilmnoprstuvw"
 
 
 def segment_keys(line: Column, edits: int) -> Column:
@@ -35,6 +38,17 @@ def segment_keys(line: Column, edits: int) -> Column:
     return F.array(*keys)
 
 
+def letter_sketch(line: Column) -> Column:
+    """A bit per frequent letter: whether the line has an odd number of it."""
+    bits = [((F.length(line) - F.length(F.replace(line, F.lit(c), F.lit("")))) % 2).cast("int") * (1 << i) for i, c in enumerate(LETTERS)]
+    return sum(bits[1:], bits[0])
+
+
+def sketches_allow(edits: int) -> Callable[[Column, Column], Column]:
+    """An edit changes the number of two letters at most."""
+    return lambda a, b: F.bit_count(a.bitwiseXOR(b)) <= 2 * edits
+
+
 def banded_distance(a: Column, b: Column, edits: int) -> Column:
     """Edit distance of two strings whose lengths differ by ``edits`` at most.
 
@@ -109,8 +123,8 @@ def repeated_lines(documents: DataFrame, edits: int = 2, shortest: int = SHORTES
         near = texts.where(F.abs(F.length("x") - F.length("y")) <= edits)
         return near.where(banded_distance(F.col("x"), F.col("y"), edits) <= edits).select("a", "b")
 
-    members = keyed.where("id IS NOT NULL").select(F.explode(segment_keys(F.col("line"), edits)).alias("key"), "id")
-    classes = linked_classes(members, verify)
+    members = keyed.where("id IS NOT NULL").withColumn("sketch", letter_sketch(F.col("line"))).select(F.explode(segment_keys(F.col("line"), edits)).alias("key"), "id", "sketch")
+    classes = linked_classes(members, verify, sketches_allow(edits))
     placed = firsts.join(classes, "id", "left").withColumn("class_id", F.coalesce("class_id", "id"))
     earliest = placed.groupBy("class_id").agg(F.min("first").alias("first"))
     kept_at = scratch_table(placed.drop("first").join(earliest, "class_id").select("id", "first"))

@@ -76,7 +76,7 @@ def mixing_plan(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), most
         upto = F.sum("words").over(Window.partitionBy("source").orderBy("next_bucket"))
         reached = histogram.withColumn("upto", upto).withColumnRenamed("source", "of")
         # The boundary is the first bucket that passes the rest, or the last one.
-        step = cuts.join(reached, F.col("source").eqNullSafe(F.col("of"))).withColumn("over", F.col("before") + F.col("upto") > F.col("rest"))
+        step = cuts.drop("words", "members").join(reached, F.col("source").eqNullSafe(F.col("of"))).withColumn("over", F.col("before") + F.col("upto") > F.col("rest"))
         order = F.struct(~F.col("over"), F.when(F.col("over"), F.col("next_bucket")).otherwise(-F.col("next_bucket")))
         chosen = step.groupBy("source").agg(
             F.min_by(F.struct("source_size", "target", "rounds", "rest", "before", "next_bucket", "upto", "words", "members"), order).alias("b")

@@ -79,7 +79,7 @@ def near_fingerprints(prints: DataFrame, radius: int = 3, blocks: int = 4) -> Da
         for i, chosen in enumerate(combinations(range(blocks), blocks - radius))
     ]
     different = prints.select("fingerprint").distinct()
-    members = different.select(F.explode(F.array(*tables)).alias("key"), F.col("fingerprint").alias("id"))
+    members = different.select(F.explode(F.array(*tables)).alias("key"), F.col("fingerprint").alias("id"), F.lit(0).alias("sketch"))
     return linked_classes(members, lambda pairs: pairs.where(differing_bits(F.col("a"), F.col("b")) <= radius))
 
 
