@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkit.llm.texts import scratch_table
@@ -35,38 +35,30 @@ def _components(links: DataFrame) -> DataFrame:
     return scratch_table(found.unionByName(outer))
 
 
-def linked_classes(
-    members: DataFrame,
-    verify: Callable[[DataFrame], DataFrame],
-    possible: Callable[[Column, Column], Column] = lambda a, b: F.lit(True),
-) -> DataFrame:
+def linked_classes(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """(id, class_id) of every item with a link; class_id is its class's smallest id.
 
-    ``members`` has one row (``key``, ``id``, ``sketch``) per key of an item.
-    ``possible`` tells by two sketches whether their items may be linked at all.
-    ``verify`` keeps the rows (``a``, ``b``) of a candidate table that are real
-    links.
+    ``members`` has one row (``key``, ``id``) per key of an item. ``verify``
+    keeps the rows (``a``, ``b``) of a candidate table that are real links.
     """
     group = Window.partitionBy("key")
-    spread = members.withColumn("leader", F.min(F.struct("id", "sketch")).over(group)).withColumn("last", F.max("id").over(group))
-    shared = scratch_table(spread.where("leader.id < last AND leader.id != id").drop("last").distinct())
-    star = shared.where(possible(F.col("leader.sketch"), F.col("sketch")))
-    star = star.select(F.col("leader.id").alias("a"), F.col("id").alias("b")).distinct()
+    spread = members.withColumn("leader", F.min("id").over(group)).withColumn("last", F.max("id").over(group))
+    shared = scratch_table(spread.where("leader < last AND leader != id").drop("last").distinct())
+    star = shared.select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
     links = scratch_table(verify(scratch_table(star)))
     classes = _components(links)
 
     own = classes.withColumnsRenamed({"class_id": "own_class"})
     of_leader = classes.withColumnsRenamed({"id": "leader", "class_id": "leader_class"})
     placed = (
-        shared.withColumn("leader", F.col("leader.id"))
-        .join(own, "id", "left")
+        shared.join(own, "id", "left")
         .join(of_leader, "leader", "left")
-        .select("key", "id", "sketch", F.coalesce("own_class", "id").alias("c"), F.coalesce("leader_class", "leader").alias("lc"))
+        .select("key", "id", F.coalesce("own_class", "id").alias("c"), F.coalesce("leader_class", "leader").alias("lc"))
     )
     placed = scratch_table(placed)
-    outside = placed.where("c != lc").select("key", F.col("id").alias("x"), F.col("sketch").alias("xs"), F.col("c").alias("xc"))
+    outside = placed.where("c != lc").select("key", F.col("id").alias("x"), F.col("c").alias("xc"))
     rest = (
-        outside.join(placed, (outside["key"] == placed["key"]) & (F.col("xc") != F.col("c")) & possible(F.col("xs"), F.col("sketch")))
+        outside.join(placed, (outside["key"] == placed["key"]) & (F.col("xc") != F.col("c")))
         .select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b"))
         .distinct()
     )

@@ -96,10 +96,9 @@ def test_line_keys_and_distance_are_exact(spark, edits):
         near.alias("near"),
         (F.when(near, lines.banded_distance(x, y, edits) == F.levenshtein("x", "y")).otherwise(lines.banded_distance(x, y, edits) > edits)).alias("exact"),
         F.arrays_overlap(lines.segment_keys(x, edits), lines.segment_keys(y, edits)).alias("meet"),
-        lines.sketches_allow(edits)(lines.letter_sketch(x), lines.letter_sketch(y)).alias("allowed"),
     ).collect()
     assert all(r.exact for r in checks)
-    assert all(r.meet and r.allowed for r in checks if r.near)
+    assert all(r.meet for r in checks if r.near)
     assert any(r.near for r in checks)
 
 
