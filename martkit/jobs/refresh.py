@@ -13,23 +13,29 @@ from martkit.operators.changefeed import quarantine
 from martkit.operators.quality import duplicate_keys
 from martkit.plans import opportunity as opp
 from martkit.plans.audit import Step, run_steps
-from martkit.plans.refresh import CHANGES, action_counts, apply_feed, refresh_opportunity_mart
+from martkit.plans.refresh import CHANGES, action_counts, apply_feed, refresh_opportunity_mart, to_fact_names, to_raw_names
 from martkit.sources.store import TableStore
 
 
 def posting_change_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Change rows that cannot be applied, once per change_id, with the reason."""
-    return quarantine(raw(spark, data_dir).changes)
+    """Write and return the change rows that cannot be applied, once per change_id, with the reason."""
+    store = TableStore(spark)
+    store.replace({S.QUARANTINE: quarantine(raw(spark, data_dir).changes)})
+    return store.read(S.QUARANTINE)
 
 
 def posting_change_apply(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Postings after the whole change feed (last valid change wins)."""
-    return changed_postings(spark, data_dir)
+    """Replace the postings by those after the whole change feed (last valid change wins)."""
+    store = TableStore(spark)
+    store.replace({S.FACT_POSTINGS: to_fact_names(changed_postings(spark, data_dir))})
+    return to_raw_names(store.read(S.FACT_POSTINGS))
 
 
 def bridge_change_apply(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Posting-to-skill bridge after the whole change feed."""
-    return changed_bridge(spark, data_dir)
+    """Replace the posting-to-skill bridge by the one after the whole change feed."""
+    store = TableStore(spark)
+    store.replace({S.BRIDGE: changed_bridge(spark, data_dir)})
+    return store.read(S.BRIDGE)
 
 
 def _prepare_and_refresh(spark: SparkSession, data_dir: str) -> TableStore:

@@ -5,7 +5,7 @@ whole labelled set; the holdout is postings whose job_id is divisible by 5.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import (
@@ -34,42 +34,21 @@ def is_holdout(job_id: str = "job_id") -> F.Column:
     return F.col(job_id) % HOLDOUT_MODULUS == 0
 
 
-# Groupings of the salary model, finest first, and the training postings a
-# group needs before its median is trusted.
-SALARY_LEVELS = (
-    ("job_title_short", "job_schedule_type"),
-    ("job_title_short",),
-)
-MIN_GROUP_POSTINGS = 20
-
-
 def salary_prediction(fact: DataFrame, bridge: DataFrame | None = None) -> DataFrame:
     """Predicted yearly salary of every labelled holdout posting.
 
-    A hierarchy of exact training medians: the posting's (title, schedule)
-    group when it has enough training postings, else its title, else all
-    postings. Medians minimize the
-    absolute error within each group, which is the quality measure. All
-    medians come from the distributed exact-median operator; the lookup is a
-    join per level.
+    The exact median of the title's training postings, which minimizes the
+    absolute error within the title; titles without any take the median of all
+    postings. Adding the schedule type raised the error on unseen postings in
+    most tables tried, so finer groups are left out.
     """
     labelled = fact.where(F.col("salary_year_avg").isNotNull())
     train = labelled.where(~is_holdout())
-    holdout = labelled.where(is_holdout()).select("job_id", *SALARY_LEVELS[0])
-    overall = exact_median(train.withColumn("_all", F.lit(1)), ["_all"], "salary_year_avg", "m").select("m")
-    pick = None
-    for level, keys in enumerate(SALARY_LEVELS):
-        med = exact_median(train, list(keys), "salary_year_avg", f"m{level}", f"n{level}")
-        med = med.select(*[F.col(k).alias(f"_{level}_{k}") for k in keys], f"m{level}", f"n{level}")
-        cond = None
-        for k in keys:
-            e = holdout[k].eqNullSafe(F.col(f"_{level}_{k}"))
-            cond = e if cond is None else cond & e
-        holdout = holdout.join(med, cond, "left")
-        trusted = F.when(F.col(f"n{level}") >= MIN_GROUP_POSTINGS, F.col(f"m{level}"))
-        pick = trusted if pick is None else F.coalesce(pick, trusted)
-    fallback = overall.first()["m"]
-    return holdout.select("job_id", F.coalesce(pick, F.lit(fallback)).alias("predicted_salary"))
+    holdout = labelled.where(is_holdout()).select("job_id", "job_title_short")
+    overall = exact_median(train.withColumn("_all", F.lit(1)), ["_all"], "salary_year_avg", "m").first()
+    medians = exact_median(train, ["job_title_short"], "salary_year_avg", "m").withColumnRenamed("job_title_short", "_title")
+    found = holdout.join(medians, holdout["job_title_short"].eqNullSafe(F.col("_title")), "left")
+    return found.select("job_id", F.coalesce("m", F.lit(overall["m"] if overall else None)).alias("predicted_salary"))
 
 
 def title_short_classifier(fact: DataFrame) -> DataFrame:
@@ -84,14 +63,15 @@ def title_short_classifier(fact: DataFrame) -> DataFrame:
     stages = [
         StringIndexer(inputCol="job_title_short", outputCol="label", handleInvalid="skip"),
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
-        CountVectorizer(inputCol="words", outputCol="tf", minDF=2.0),
+        CountVectorizer(inputCol="words", outputCol="tf", minDF=1.0, vocabSize=1 << 24),
         IDF(inputCol="tf", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.001, family="multinomial"),
     ]
     model = Pipeline(stages=stages).fit(labelled.where(~is_holdout()))
     labels = model.stages[0].labels
     mapping = F.create_map(*[x for i, lab in enumerate(labels) for x in (F.lit(float(i)), F.lit(lab))])
-    scored = model.transform(labelled.where(is_holdout()))
+    # Without the label stage, which would leave out titles that training never saw.
+    scored = PipelineModel(model.stages[1:]).transform(labelled.where(is_holdout()))
     return scored.select("job_id", mapping[F.col("prediction")].alias("predicted_title"))
 
 

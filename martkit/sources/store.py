@@ -1,9 +1,10 @@
 """Table store: named Parquet tables with all-or-nothing replacement.
 
 Every replacement writes each table into a fresh version folder
-(``<root>/<namespace>/<table>/v=<version>``) and then appends one small file
+(``<root>/<namespace>/<table>/v=<version>``) and then adds one small folder
 to the commit log (``<root>/_commits``) naming the new versions of all tables
-written together. Readers resolve a table through the log, so
+written together. Each commit has a folder of its own, so jobs that write at
+the same time cannot disturb each other. Readers resolve a table through the log, so
 
 - a failed or stopped write leaves no trace: its folder is never committed;
 - several tables are replaced together or not at all (one log append);
@@ -11,8 +12,7 @@ written together. Readers resolve a table through the log, so
   version goes to another folder;
 - nothing is ever deleted or overwritten.
 
-Append-only tables (the run log) are plain Parquet folders written with
-``mode("append")``.
+Append-only tables (the run log) get one folder per append.
 """
 
 from __future__ import annotations
@@ -50,15 +50,17 @@ class TableStore:
         self.spark = spark
         self.root = (root or warehouse_root(spark)).rstrip("/")
         self._log: list | None = None
+        self._own: dict[str, list[str]] = {}
 
     def refresh(self) -> None:
         """Forget the cached commit log; the next lookup reads it again.
 
         A store reads the log once and keeps it, updating it with its own
-        commits (one writer per store root). A long-lived reader calls this
-        to see commits made elsewhere.
+        commits; a table it has written stays at that state for it. A
+        long-lived reader calls this to see commits made elsewhere.
         """
         self._log = None
+        self._own = {}
 
     def _log_rows(self) -> list:
         """The commit log as (table_name, version, mode, row_count) rows.
@@ -88,13 +90,15 @@ class TableStore:
     def commits(self) -> DataFrame:
         """All committed table versions."""
         try:
-            return self.spark.read.schema(_COMMIT_SCHEMA).parquet(self.commit_log_path)
+            return self.spark.read.schema(_COMMIT_SCHEMA).option("recursiveFileLookup", True).parquet(self.commit_log_path)
         except AnalysisException:
             return self.spark.createDataFrame([], _COMMIT_SCHEMA)
 
     def current_versions(self, name: str) -> list[str]:
         """Version folders making up the table: its last replacement and
         every append committed after it (the log has one row per commit)."""
+        if name in self._own:
+            return self._own[name]
         rows = sorted((v, m) for t, v, m, _ in self._log_rows() if t == name)
         starts = [i for i, (_, m) in enumerate(rows) if m in (REPLACE, DROP)]
         base = max(starts, default=0)
@@ -149,7 +153,10 @@ class TableStore:
             "row_count",
             "mode",
         )
-        log.coalesce(1).write.mode("append").parquet(self.commit_log_path)
+        before = {name: self.current_versions(name) if mode == APPEND else [] for name in versions}
+        log.coalesce(1).write.parquet(f"{self.commit_log_path}/{new_version()}")
+        for name, (v, _) in versions.items():
+            self._own[name] = before[name] + ([v] if mode != DROP else [])
         if self._log is not None:
             self._log.extend((name, v, mode, n) for name, (v, n) in versions.items())
 
@@ -201,11 +208,11 @@ class TableStore:
 
     def append(self, name: str, df: DataFrame) -> None:
         """Append rows to an append-only table (no versions)."""
-        df.write.mode("append").parquet(self.table_path(name))
+        df.write.parquet(f"{self.table_path(name)}/{new_version()}")
 
     def read_appended(self, name: str, schema: str) -> DataFrame:
         try:
-            return self.spark.read.schema(schema).parquet(self.table_path(name))
+            return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(self.table_path(name))
         except AnalysisException:
             return self.spark.createDataFrame([], schema)
 
