@@ -160,3 +160,9 @@ def second_newest_posting(spark: SparkSession, data_dir: str) -> DataFrame:
     p = raw(spark, data_dir).postings.select("job_id", "job_posted_date")
     return row_at_offset(p, [F.desc("job_id")], 1)
 
+
+
+def skill_demand_by_company_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Demand per skill split by the employer's number of postings."""
+    w = star(spark, data_dir)
+    return A.skill_demand_by_company_size(w.fact, w.bridge, w.skills)

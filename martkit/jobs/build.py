@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martkit.jobs.common import INITIAL_AS_OF, raw
 from martkit.plans.audit import RunResult, run_log_frame
-from martkit.plans.build import build_steps, run_build
+from martkit.plans.build import build_steps, publish_build, run_build
 from martkit.sources.store import TableStore
 
 
@@ -32,3 +32,9 @@ def full_warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     posting dates are missing); its log then ends with FAILED rows.
     """
     return log_view(spark, run_full_build(spark, data_dir))
+
+
+def published_warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build all tables from imperfect data and make them readable by name in SQL."""
+    r = raw(spark, data_dir)
+    return publish_build(TableStore(spark), r.company, r.skills, r.postings, r.bridge, INITIAL_AS_OF)

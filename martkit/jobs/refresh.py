@@ -11,9 +11,11 @@ from martkit import schemas as S
 from martkit.jobs.common import INITIAL_AS_OF, REFRESH_AS_OF, changed_bridge, changed_postings, raw, star
 from martkit.operators.changefeed import quarantine
 from martkit.operators.quality import duplicate_keys
+from martkit.operators.relational import union_all
 from martkit.plans import opportunity as opp
 from martkit.plans.audit import Step, run_steps
-from martkit.plans.refresh import CHANGES, action_counts, apply_feed, refresh_opportunity_mart, to_fact_names, to_raw_names
+from martkit.plans.refresh import CHANGES, action_counts, refresh_opportunity_mart, stage_feed, tier_movement, to_fact_names, to_raw_names
+from martkit.session import cut_lineage
 from martkit.sources.store import TableStore
 
 
@@ -64,12 +66,26 @@ def count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return opp.count_reconciliation(store.read(S.SNAPSHOT), store.read(S.STAGING))
 
 
-def snapshot_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """job_ids repeated in the initial or the refreshed snapshot."""
+def refresh_tier_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the refresh moved postings between tiers, and how many moved only with their title's median."""
     initial = opp.opportunity_snapshot(opp.opportunity_staging(star(spark, data_dir).fact), INITIAL_AS_OF)
-    refreshed = _prepare_and_refresh(spark, data_dir).read(S.SNAPSHOT)
-    return duplicate_keys(initial, ["job_id"]).select(F.lit("initial").alias("snapshot"), "job_id", "row_count").unionByName(
-        duplicate_keys(refreshed, ["job_id"]).select(F.lit("refreshed").alias("snapshot"), "job_id", "row_count")
+    store = TableStore(spark)
+    opp.write_snapshot(store, initial)
+    before = store.read(S.SNAPSHOT)
+    refresh_opportunity_mart(store, changed_postings(spark, data_dir), REFRESH_AS_OF)
+    return tier_movement(before, store.read(S.SNAPSHOT), raw(spark, data_dir).changes)
+
+
+def snapshot_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """job_ids repeated in the initial or the refreshed snapshot.
+
+    Nothing is written, since a snapshot with repeated keys is refused there.
+    """
+    initial = cut_lineage(opp.opportunity_snapshot(opp.opportunity_staging(star(spark, data_dir).fact), INITIAL_AS_OF))
+    rescored = opp.opportunity_staging(changed_postings(spark, data_dir))
+    snapshots = {"initial": initial, "refreshed": opp.refresh_snapshot(initial, rescored, REFRESH_AS_OF).snapshot}
+    return union_all(
+        [duplicate_keys(df, ["job_id"]).select(F.lit(name).alias("snapshot"), "job_id", "row_count") for name, df in snapshots.items()]
     )
 
 
@@ -97,23 +113,22 @@ def incremental_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply a change batch end to end and log it; return counts per merge action.
 
     Starts from the given postings and bridge as the current warehouse
-    state and their initial snapshot, then runs two logged steps: apply the
-    feed (quarantine, postings, bridge) and refresh the opportunity snapshot.
+    state and their initial snapshot. Quarantine, postings, bridge and
+    opportunity snapshot are then replaced in one commit: if anything fails,
+    all of them stay as they were and the log says FAILED.
     """
     store = TableStore(spark)
     w = star(spark, data_dir)
     store.replace({S.FACT_POSTINGS: w.fact, S.BRIDGE: w.bridge})
     opp.write_snapshot(store, opp.opportunity_snapshot(opp.opportunity_staging(store.read(S.FACT_POSTINGS)), INITIAL_AS_OF))
     changes = raw(spark, data_dir).changes
-    steps = [
-        Step("apply_change_feed", (S.QUARANTINE, S.FACT_POSTINGS, S.BRIDGE), lambda: apply_feed(store, changes)),
-        Step(
-            "update_opportunity_mart",
-            (S.STAGING, S.SNAPSHOT, CHANGES),
-            lambda: refresh_opportunity_mart(store, store.read(S.FACT_POSTINGS), REFRESH_AS_OF),
-        ),
-    ]
-    result = run_steps(store, steps)
+
+    def refresh() -> dict[str, int]:
+        fed = stage_feed(store, changes)
+        return refresh_opportunity_mart(store, fed.read(S.FACT_POSTINGS), REFRESH_AS_OF, fed)
+
+    written = (S.QUARANTINE, S.FACT_POSTINGS, S.BRIDGE, S.STAGING, S.SNAPSHOT, CHANGES)
+    result = run_steps(store, [Step("incremental_refresh", written, refresh)])
     if not result.ok:
-        raise RuntimeError(f"incremental refresh failed: {[r for r in result.rows if r[4] == 'FAILED']}")
+        raise RuntimeError(f"incremental refresh failed: {result.rows[0][-1]}")
     return action_counts(store.read(CHANGES))

@@ -390,3 +390,23 @@ def change_feed_batch_summary(changes: DataFrame) -> DataFrame:
         F.count_if(valid & (F.col("op") == "update")).alias("updates"),
         F.count_if(valid & (F.col("op") == "delete")).alias("deletes"),
     )
+
+
+def skill_demand_by_company_size(fact: DataFrame, bridge: DataFrame, skills: DataFrame) -> DataFrame:
+    """Postings and companies per skill and size of the employer.
+
+    A company's size is its number of postings; postings without a company
+    are in band 'unknown'. Counting per company first keeps a much-asked
+    skill from gathering in one task.
+    """
+    n = F.col("_size")
+    band = F.when(n < 10, "1-9").when(n < 100, "10-99").when(n < 1000, "100-999").otherwise("1000+")
+    sizes = fact.where("company_id IS NOT NULL").groupBy("company_id").agg(F.count(F.lit(1)).alias("_size"))
+    sizes = bounded_broadcast(sizes.select("company_id", band.alias("size_band")), MAX_BROADCAST_DIM, materialize=True)
+    jobs = fact.select("job_id", "company_id").join(sizes, "company_id", "left").fillna("unknown", ["size_band"])
+    per_company = bridge.join(jobs, "job_id").groupBy("skill_id", "size_band", "company_id").agg(F.count(F.lit(1)).alias("_n"))
+    per_band = per_company.groupBy("skill_id", "size_band").agg(F.sum("_n").alias("postings"), F.count("company_id").alias("companies"))
+    share = F.col("postings") / F.sum("postings").over(Window.partitionBy("skill_id"))
+    return per_band.withColumn("share", share).join(skills.select("skill_id", "skill_name"), "skill_id", "left").select(
+        "skill_id", "size_band", "skill_name", "postings", "companies", "share"
+    )

@@ -9,7 +9,6 @@ the error; later steps neither run nor log.
 from __future__ import annotations
 
 import datetime as dt
-import traceback
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -66,7 +65,7 @@ def run_steps(store: TableStore, steps: Sequence[Step], run_id: str | None = Non
         except Exception as err:
             finished = _now()
             secs = (finished - started).total_seconds()
-            message = f"{type(err).__name__}: {err}"[:4000] or traceback.format_exc(limit=1)
+            message = f"{type(err).__name__}: {err}"
             for table in step.tables or (None,):
                 rows.append((run_id, step.name, None, table, FAILED, None, started, finished, secs, message))
             ok = False

@@ -13,16 +13,22 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from martkit import schemas as S
 from martkit.operators.quality import ValidationError
+from martkit.operators.relational import bounded_broadcast, labelled_counts
 from martkit.plans import skills as sk
 from martkit.plans.audit import RunResult, Step, run_steps
 from martkit.plans.flat import build_flat_mart
 from martkit.plans.opportunity import opportunity_snapshot, opportunity_staging, write_snapshot
 from martkit.plans.refresh import refresh_opportunity_mart
 from martkit.plans.warehouse import StarSchema, load_star_schema, to_star_schema
+from martkit.session import cut_lineage
 from martkit.sources.store import TableStore
+from martkit.sources.views import publish_appended, publish_tables
+
+MAX_BROADCAST_COMPANIES = 1_000_000
 
 # Source columns each raw table must carry, by name.
 REQUIRED_COLUMNS = {
@@ -82,6 +88,64 @@ def build_steps(
     ]
 
 
+def set_aside(company: DataFrame, skills: DataFrame, postings: DataFrame, bridge: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Postings and bridge with ``reason``: why a row would break a key, else null.
+
+    Postings need a date, a known company if they name one, and a title if
+    they have skills. Bridge rows need such a posting and a known skill.
+    """
+    known = bounded_broadcast(company.select(F.col("company_id").alias("_company")).distinct(), MAX_BROADCAST_COMPANIES)
+    untitled = postings.where(F.col("job_title_short").isNull()).select("job_id")
+    skilled = bridge.join(untitled, "job_id", "left_semi").select(F.col("job_id").alias("_skilled")).distinct()
+    reason = (
+        F.when(F.col("job_posted_date").isNull(), "no posting date")
+        .when(F.col("company_id").isNotNull() & F.col("_company").isNull(), "unknown company")
+        .when(F.col("_skilled").isNotNull(), "skills without a title")
+    )
+    joined = postings.join(known, F.col("company_id") == F.col("_company"), "left").join(skilled, F.col("job_id") == F.col("_skilled"), "left")
+    judged = cut_lineage(joined.select(*postings.columns, reason.alias("reason")))
+
+    jobs = judged.where("reason IS NULL").select(F.col("job_id").alias("_job")).distinct()
+    skill_ids = skills.select(F.col("skill_id").alias("_skill")).distinct()
+    rows = bridge.join(jobs, F.col("job_id") == F.col("_job"), "left").join(skill_ids, F.col("skill_id") == F.col("_skill"), "left")
+    lacks = F.when(F.col("_job").isNull(), "no such posting, or set aside").when(F.col("_skill").isNull(), "unknown skill")
+    return judged, cut_lineage(rows.select(*bridge.columns, lacks.alias("reason")))
+
+
+def publish_build(store: TableStore, company: DataFrame, skills: DataFrame, postings: DataFrame, bridge: DataFrame, as_of: dt.date) -> DataFrame:
+    """Build everything from imperfect data and publish it in SQL.
+
+    Rows that would break a key are set aside in tables of their own. The
+    warehouse tables are created anew and each mart's namespace is replaced.
+    Returns (table_name, row_count, set_aside_count) of the published tables.
+    """
+    judged, judged_bridge = set_aside(company, skills, postings, bridge)
+    keep = lambda df: df.where("reason IS NULL").drop("reason")
+
+    def create() -> dict[str, int]:
+        check_inputs(company, skills, postings, bridge)
+        ddl = lambda types: ", ".join(f"{name} {kind}" for name, kind in types.items())
+        types = {S.DIM_COMPANY: S.COMPANY_TYPES, S.DIM_SKILLS: S.SKILL_TYPES, S.FACT_POSTINGS: S.FACT_TYPES, S.BRIDGE: S.BRIDGE_TYPES}
+        store.reset({name: ddl(t) for name, t in types.items()})
+        for mart in (S.FLAT_MART, S.MART_DEMAND, S.SNAPSHOT):
+            store.drop_namespace(mart.split(".")[0])
+        return store.replace({S.POSTINGS_SET_ASIDE: judged.where("reason IS NOT NULL"), S.BRIDGE_SET_ASIDE: judged_bridge.where("reason IS NOT NULL")})
+
+    builds = build_steps(store, company, skills, keep(judged), keep(judged_bridge), as_of)
+    steps = [Step("create_tables_dw", (S.POSTINGS_SET_ASIDE, S.BRIDGE_SET_ASIDE), create)] + builds[1:5]
+    result = run_steps(store, steps)
+    publish_appended(store, S.RUN_LOG)
+    if not result.ok:
+        raise RuntimeError(f"build failed: {result.rows[-1][-1]}")
+    marts = [S.FLAT_MART, S.MART_DIM_SKILLS, S.MART_DIM_MONTH, S.MART_DEMAND, S.SNAPSHOT]
+    names = [S.DIM_COMPANY, S.DIM_SKILLS, S.FACT_POSTINGS, S.BRIDGE] + marts
+    publish_tables(store, names + [S.POSTINGS_SET_ASIDE, S.BRIDGE_SET_ASIDE])
+    aside = {S.FACT_POSTINGS: store.row_count(S.POSTINGS_SET_ASIDE), S.BRIDGE: store.row_count(S.BRIDGE_SET_ASIDE)}
+    counts = labelled_counts({name: store.spark.table(name) for name in names})
+    kept_out = F.coalesce(*[F.when(F.col("table_name") == name, F.lit(n)) for name, n in aside.items()], F.lit(0))
+    return counts.select("table_name", "row_count", kept_out.cast("bigint").alias("set_aside_count"))
+
+
 def run_build(store: TableStore, steps: Sequence[Step], from_step: str | None = None, run_id: str | None = None) -> RunResult:
     """Run the steps in order, optionally starting at ``from_step``.
 

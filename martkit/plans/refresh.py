@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkit import schemas as S
-from martkit.operators.changefeed import apply_to_bridge, apply_to_postings, quarantine
+from martkit.operators.changefeed import apply_to_bridge, apply_to_postings, quarantine, valid_changes
 from martkit.operators.merge import merge_changes, merged_snapshot
 from martkit.plans.opportunity import opportunity_staging, refresh_snapshot, validate_snapshot
 from martkit.session import cut_lineage
-from martkit.sources.store import TableStore
+from martkit.sources.store import Staged, TableStore
 
 CHANGES = "opportunity_mart.snapshot_changes"
 
@@ -25,41 +25,62 @@ def to_fact_names(postings: DataFrame) -> DataFrame:
     return postings.withColumnRenamed("job_title", "job_title_long").select(*S.FACT_COLUMNS)
 
 
-def refresh_opportunity_mart(store: TableStore, fact: DataFrame, as_of: dt.date) -> dict[str, int]:
+def refresh_report(snapshot: DataFrame, snapshot_rows: int, staging_rows: int) -> DataFrame:
+    """(measure, row_count): rows of snapshot and staging, and postings per tier."""
+    totals = [("snapshot rows", snapshot_rows), ("staging rows", staging_rows)]
+    tiers = snapshot.groupBy(F.concat(F.lit("tier "), "opportunity_tier").alias("measure")).agg(F.count(F.lit(1)).alias("row_count"))
+    return snapshot.sparkSession.createDataFrame(totals, "measure string, row_count bigint").unionByName(tiers)
+
+
+def refresh_opportunity_mart(store: TableStore, fact: DataFrame, as_of: dt.date, earlier: Staged | None = None) -> dict[str, int]:
     """Rescore the current postings ``fact`` and merge them into the stored snapshot.
 
     Staging scores are written once and reused by the merge and the count
     check. The merge result is checkpointed, then the new snapshot and the
     change set are staged, the snapshot's key is checked, and staging,
-    snapshot and change set are committed together. Returns row counts.
+    snapshot, change set and report are committed together, with the tables
+    that ``earlier`` holds. Returns row counts.
     """
-    staged_scores = store.stage({S.STAGING: opportunity_staging(fact)})
-    staging = staged_scores.read(S.STAGING)
-    classified = cut_lineage(refresh_snapshot(store.read(S.SNAPSHOT), staging, as_of).classified)
-    staged = store.stage({S.SNAPSHOT: merged_snapshot(classified), CHANGES: merge_changes(classified)})
-    validate_snapshot(staged.read(S.SNAPSHOT))
-    versions = dict(staged_scores.versions)
-    versions.update(staged.versions)
-    store.commit_versions(versions)
-    return {name: n for name, (_, n) in versions.items()}
-
-
-def apply_feed(store: TableStore, changes: DataFrame) -> dict[str, int]:
-    """Apply a change feed to the stored fact and bridge.
-
-    Invalid rows go to the quarantine table; the fact and bridge are
-    replaced together. Both new tables are computed from the current
-    versions and written as new versions, so the old ones stay readable
-    until the commit.
+    scores = store.stage({S.STAGING: opportunity_staging(fact)})
+    classified = cut_lineage(refresh_snapshot(store.read(S.SNAPSHOT), scores.read(S.STAGING), as_of).classified)
+    merged = store.stage({S.SNAPSHOT: merged_snapshot(classified), CHANGES: merge_changes(classified)})
+    snapshot = merged.read(S.SNAPSHOT)
+    validate_snapshot(snapshot)
+    rows = refresh_report(snapshot, merged.row_counts()[S.SNAPSHOT], scores.row_counts()[S.STAGING])
+    report = store.stage({S.REFRESH_REPORT: rows})
+    versions = (earlier.versions if earlier else {}) | scores.versions | merged.versions | report.versions
+    return Staged(store, versions).commit()
+
+
+def stage_feed(store: TableStore, changes: DataFrame) -> Staged:
+    """Apply a change feed to the stored fact and bridge, without committing.
+
+    Invalid rows go to the quarantine table. The new tables are computed from
+    the current versions, which stay current until the commit.
     """
     fact = to_raw_names(store.read(S.FACT_POSTINGS))
     bridge = store.read(S.BRIDGE)
-    tables = {
-        S.QUARANTINE: quarantine(changes),
-        S.FACT_POSTINGS: to_fact_names(apply_to_postings(fact, changes)),
-        S.BRIDGE: apply_to_bridge(fact, bridge, changes),
-    }
-    return store.replace(tables)
+    return store.stage(
+        {
+            S.QUARANTINE: quarantine(changes),
+            S.FACT_POSTINGS: to_fact_names(apply_to_postings(fact, changes)),
+            S.BRIDGE: apply_to_bridge(fact, bridge, changes),
+        }
+    )
+
+
+def tier_movement(before: DataFrame, after: DataFrame, changes: DataFrame) -> DataFrame:
+    """Postings per tier before and after a refresh, and how many the feed left alone.
+
+    A null tier stands for a posting that one of the snapshots lacks.
+    """
+    old = before.select("job_id", F.col("opportunity_tier").alias("tier_before"))
+    new = after.select("job_id", F.col("opportunity_tier").alias("tier_after"))
+    touched = valid_changes(changes).select("job_id").distinct().withColumn("_touched", F.lit(True))
+    moved = old.join(new, "job_id", "full").join(touched, "job_id", "left")
+    return moved.groupBy("tier_before", "tier_after").agg(
+        F.count(F.lit(1)).alias("postings"), F.count_if(F.col("_touched").isNull()).alias("untouched_postings")
+    )
 
 
 def action_counts(changes: DataFrame) -> DataFrame:

@@ -87,6 +87,9 @@ MART_DEMAND = "skills_mart.fact_skill_demand_monthly"
 SNAPSHOT = "opportunity_mart.snapshot_job_opportunity"
 STAGING = "staging_job_opportunities"
 QUARANTINE = "posting_changes_quarantine"
+REFRESH_REPORT = "opportunity_mart.refresh_report"
+POSTINGS_SET_ASIDE = "postings_set_aside"
+BRIDGE_SET_ASIDE = "posting_skills_set_aside"
 RUN_LOG = "pipeline_run_log"
 
 # Primary keys of the raw tables, in the order they are reported.

@@ -19,7 +19,7 @@ def test_incremental_run_log(spark):
     actions = {r.merge_action: r.row_count for r in refresh.incremental_refresh_run(spark, path).collect()}
     log = TableStore(spark).read_appended(S.RUN_LOG, RUN_LOG_SCHEMA)
     last = (
-        log.where(F.col("step_name") == "apply_change_feed")
+        log.where(F.col("step_name") == "incremental_refresh")
         .orderBy(F.desc("started_at"))
         .select("run_id")
         .first()["run_id"]
