@@ -1,10 +1,12 @@
 """Classes of linked items, found without listing all pairs of a group.
 
 Items that may be alike share at least one key. In every group of a key each
-item is compared with the group's smallest item only; what that leaves open is
-settled by comparing the items outside the smallest item's class with the rest
-of the group. Every two linked items therefore end in one class, while a group
-of many copies costs one comparison per member.
+item is compared with the group's leader only, the item that shares keys with
+the most others: among edited copies that is the text they were made from. What
+this leaves open is settled by comparing the items outside the leader's class
+with the rest of the group, or with fewer where the caller can tell them apart.
+Every two linked items therefore end in one class, while a group of many copies
+costs one comparison per member.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from martkit.operators.graph import connected_components
 
 
 def _components(links: DataFrame) -> DataFrame:
-    """(id, class_id) of linked items, from links (a, b) with a < b.
+    """(id, class_id) of linked items, from links (a, b).
 
     Items that never come first in a link follow the smallest item they are
     linked with; only the others take part in the rounds that join classes.
@@ -35,15 +37,40 @@ def _components(links: DataFrame) -> DataFrame:
     return scratch_table(found.unionByName(outer))
 
 
-def linked_classes(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """(id, class_id) of every item with a link; class_id is its class's smallest id.
+def shared_keys(members: DataFrame) -> DataFrame:
+    """(key, id, leader) of the items that share a key with others, leaders left out.
 
-    ``members`` has one row (``key``, ``id``) per key of an item. ``verify``
-    keeps the rows (``a``, ``b``) of a candidate table that are real links.
+    ``members`` has one row (``key``, ``id``) per key of an item; repeated rows
+    count once.
     """
     group = Window.partitionBy("key")
-    spread = members.withColumn("leader", F.min("id").over(group)).withColumn("last", F.max("id").over(group))
-    shared = scratch_table(spread.where("leader < last AND leader != id").drop("last").distinct())
+    spread = members.withColumn("low", F.min("id").over(group)).withColumn("high", F.max("id").over(group))
+    shared = scratch_table(spread.where("low < high").select("key", "id").distinct())
+    partners = shared.join(shared.groupBy("key").agg(F.count("*").alias("n")), "key").groupBy("id").agg(F.sum("n").alias("partners"))
+    ranked = shared.join(partners, "id")
+    leaders = ranked.groupBy("key").agg(F.max(F.struct("partners", "id"))["id"].alias("leader"))
+    return scratch_table(shared.join(leaders, "key").where("id != leader").select("key", "id", "leader"))
+
+
+def within_groups(placed: DataFrame) -> DataFrame:
+    """Pairs (a, b) of a key's items in different classes, one of them outside the leader's."""
+    outside = placed.where("c != lc").select("key", F.col("id").alias("x"), F.col("c").alias("xc"))
+    pairs = outside.join(placed, (outside["key"] == placed["key"]) & (F.col("xc") != F.col("c")))
+    return pairs.select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b"))
+
+
+def linked_classes(
+    shared: DataFrame,
+    verify: Callable[[DataFrame], DataFrame],
+    candidates: Callable[[DataFrame], DataFrame] = within_groups,
+) -> DataFrame:
+    """(id, class_id) of every item with a link; class_id is one of its class's ids.
+
+    ``shared`` comes from ``shared_keys``. ``verify`` keeps the rows (``a``,
+    ``b``) of a candidate table that are real links. ``candidates`` gets (key,
+    id, leader, c, lc) with the classes of item and leader so far, and returns
+    at least all linked pairs of different classes.
+    """
     star = shared.select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
     links = scratch_table(verify(scratch_table(star)))
     classes = _components(links)
@@ -53,16 +80,9 @@ def linked_classes(members: DataFrame, verify: Callable[[DataFrame], DataFrame])
     placed = (
         shared.join(own, "id", "left")
         .join(of_leader, "leader", "left")
-        .select("key", "id", F.coalesce("own_class", "id").alias("c"), F.coalesce("leader_class", "leader").alias("lc"))
-    )
-    placed = scratch_table(placed)
-    outside = placed.where("c != lc").select("key", F.col("id").alias("x"), F.col("c").alias("xc"))
-    rest = (
-        outside.join(placed, (outside["key"] == placed["key"]) & (F.col("xc") != F.col("c")))
-        .select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b"))
-        .distinct()
+        .select("key", "id", "leader", F.coalesce("own_class", "id").alias("c"), F.coalesce("leader_class", "leader").alias("lc"))
     )
-    rest = scratch_table(rest)
+    rest = scratch_table(candidates(scratch_table(placed)).distinct())
     if rest.isEmpty():
         return classes
     return _components(scratch_table(links.unionByName(verify(rest))))

@@ -13,6 +13,9 @@ distinct shingles. The join is exact and works on parity sketches:
   more than d of them are well filled, hence linked sets share a well-filled
   one; a set that lacks these offers all its blocks.
 - Equal blocks give candidates, which are verified on the texts.
+- Edited copies of one text share most blocks, also where they are too far from
+  each other to link. They are told apart by their difference from that text:
+  linked sets have much of it in common, so the rarest parts of it meet.
 
 Blocks have 2^58 bits, nearly all zero, so a block's sketch is kept as the XOR
 of a code for each set bit. Shingles and sets are told apart by 64-bit hashes.
@@ -28,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martkit.llm.classes import linked_classes
+from martkit.llm.classes import linked_classes, shared_keys
 from martkit.llm.texts import mix, scratch_table, shingle_sets
 
 _MOST_FILLED = 6
@@ -133,6 +136,61 @@ def _similar(words: int, percent: int):
     return run
 
 
+def _differences(words: int):
+    """Sizes of a leader's and a member's set, and the shingles that only one of them has."""
+
+    def run(batches):
+        for batch in batches:
+            left, right = (shingle_sets(batch[c], words) for c in ("text_a", "text_b"))
+            sizes, members, differ = [], [], []
+            for a, b in zip(left, right, strict=True):
+                sizes.append(len(a))
+                members.append(len(b))
+                differ.append(np.setxor1d(a, b, assume_unique=True).view(np.int64))
+            columns = [batch["a"], batch["b"], pa.array(sizes, pa.int64()), pa.array(members, pa.int64()), pa.array(differ, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["leader", "id", "leader_size", "size", "differ"])
+
+    return run
+
+
+def _meeting_differences(placed: DataFrame, differences: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different classes whose differences from a common leader may overlap enough.
+
+    With r = (100 - percent) / (100 + percent), sets x and y link when they
+    differ in at most r * (|x| + |y|) shingles. Let dx and dy be their
+    differences from the leader c. Then dx and dy share at least
+    (|dx| - r|x| + |dy| - r|y|) / 2 shingles, and if so many must be shared, the
+    first |dx| - shared + 1 and |dy| - shared + 1 in any common order meet; here
+    the rarest come first. One of the two, x, is not linked with the leader,
+    hence |dx| - r|x| > r|c|: that bounds what y has to offer (``brief``). What
+    x has to offer follows from |y| <= 100|x| / percent, or is ``brief`` too if
+    y is not linked with the leader either.
+    """
+    family = placed.select("leader", "id", "c", "lc").distinct()
+    each = differences.select("leader", "id", "leader_size", "size", F.explode("differ").alias("shingle"))
+    counted = each.join(each.groupBy("leader", "shingle").agg(F.count("*").alias("n")), ["leader", "shingle"])
+    ordered = counted.groupBy("leader", "id", "leader_size", "size").agg(F.sort_array(F.collect_list(F.struct("n", "shingle")))["shingle"].alias("differ"))
+    n, more, less = F.size("differ"), 100 + percent, 100 - percent
+    shared = F.ceil((more * n + less * (F.col("leader_size") - F.col("size"))) / (2 * more) - 1e-9)
+    shared_by_any = n - F.floor(less * F.col("size") / percent + 1e-9)
+    offers = scratch_table(
+        ordered.join(family, ["leader", "id"]).select(
+            "leader", "id", "c", "lc", "differ",
+            (n - F.greatest(shared, F.lit(1)) + 1).cast("int").alias("brief"),
+            (n - F.greatest(shared_by_any, F.lit(1)) + 1).cast("int").alias("full"),
+            (more * n <= less * (F.col("leader_size") + F.col("size"))).alias("linked"),
+        )
+    )
+    own = offers.where("c != lc").select(
+        "leader", F.col("id").alias("x"), F.col("c").alias("xc"), "brief",
+        F.posexplode(F.slice("differ", 1, F.greatest("brief", "full"))).alias("at", "shingle"),
+    )
+    own = own.select("leader", "shingle", "x", "xc", (F.col("at") < F.col("brief")).alias("early"))
+    others = offers.select("leader", "id", "c", "linked", F.explode(F.slice("differ", 1, F.col("brief"))).alias("shingle"))
+    met = own.join(others, ["leader", "shingle"]).where("xc != c AND (early OR linked)")
+    return met.select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b"))
+
+
 def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every document.
 
@@ -144,18 +202,29 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     sets = scratch_table(docs.mapInArrow(_sets(words), "doc_id long, n_shingles long, set_id long"))
     first = scratch_table(sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_doc")))
 
-    def verify(pairs: DataFrame) -> DataFrame:
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(first, "set_id")
-        wanted = scratch_table(wanted.select("set_id", F.col("first_doc").alias("doc_id")))
-        texts = scratch_table(docs.join(wanted, "doc_id").dropDuplicates(["set_id"]).select("set_id", "text"))
+    shared = shared_keys(docs.mapInArrow(_keys(words, percent), "key long, id long"))
+    wanted = shared.select(F.explode(F.array("id", "leader")).alias("set_id")).distinct().join(first, "set_id")
+    wanted = scratch_table(wanted.select("set_id", F.col("first_doc").alias("doc_id")))
+    texts = scratch_table(docs.join(wanted, "doc_id").dropDuplicates(["set_id"]).select("set_id", "text"))
+
+    def with_texts(pairs: DataFrame) -> DataFrame:
         return (
             pairs.join(texts.withColumnsRenamed({"set_id": "b", "text": "text_b"}), "b")
             .join(texts.withColumnsRenamed({"set_id": "a", "text": "text_a"}), "a")
             .select("a", "b", "text_a", "text_b")
-            .mapInArrow(_similar(words, percent), "a long, b long")
         )
 
-    classes = linked_classes(docs.mapInArrow(_keys(words, percent), "key long, id long"), verify)
+    def verify(pairs: DataFrame) -> DataFrame:
+        return with_texts(pairs).mapInArrow(_similar(words, percent), "a long, b long")
+
+    def candidates(placed: DataFrame) -> DataFrame:
+        several = placed.groupBy("leader").agg(F.max(F.col("c") != F.col("lc")).alias("open"), (F.min("id") < F.max("id")).alias("several"))
+        placed = placed.join(several.where("open AND several").select("leader"), "leader")
+        pairs = scratch_table(placed.select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct())
+        schema = "leader long, id long, leader_size long, size long, differ array<long>"
+        return _meeting_differences(placed, scratch_table(with_texts(pairs).mapInArrow(_differences(words), schema)), percent)
+
+    classes = linked_classes(shared, verify, candidates)
     placed = first.join(classes.withColumnRenamed("id", "set_id"), "set_id", "left").withColumn("class_id", F.coalesce("class_id", "set_id"))
     smallest = placed.groupBy("class_id").agg(F.min("first_doc").alias("component_id"))
     component = scratch_table(placed.join(smallest, "class_id").select("set_id", "component_id"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martkit.llm.classes import linked_classes
+from martkit.llm.classes import linked_classes, shared_keys
 from martkit.llm.texts import scratch_table
 
 SHORTEST = 30
@@ -99,18 +99,20 @@ def repeated_lines(documents: DataFrame, edits: int = 2, shortest: int = SHORTES
     places = scratch_table(keyed.select("doc_id", "at", "id"))
     firsts = scratch_table(places.where("id IS NOT NULL").groupBy("id").agg(F.min(F.struct("doc_id", "at")).alias("first")))
 
+    members = keyed.where("id IS NOT NULL").select(F.explode(segment_keys(F.col("line"), edits)).alias("key"), "id")
+    shared = shared_keys(members)
+    wanted = shared.select(F.explode(F.array("id", "leader")).alias("id")).distinct().join(firsts, "id")
+    wanted = scratch_table(wanted.select("id", "first.doc_id", "first.at"))
+    found = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(wanted.groupBy("doc_id").agg(F.collect_set(F.struct("at", "id")).alias("w")), "doc_id")
+    parts = found.select(F.split("text", "\n").alias("parts"), "w").select(F.explode(F.transform("w", lambda w: F.struct(w["id"].alias("id"), F.get("parts", w["at"]).alias("line")))).alias("l"))
+    texts = scratch_table(parts.select("l.id", F.btrim("l.line", F.lit(" \t\x0b\x0c\r")).alias("line")).dropDuplicates(["id"]))
+
     def verify(pairs: DataFrame) -> DataFrame:
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(firsts, "id")
-        wanted = scratch_table(wanted.select("id", "first.doc_id", "first.at"))
-        found = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(wanted.groupBy("doc_id").agg(F.collect_set(F.struct("at", "id")).alias("w")), "doc_id")
-        parts = found.select(F.split("text", "\n").alias("parts"), "w").select(F.explode(F.transform("w", lambda w: F.struct(w["id"].alias("id"), F.get("parts", w["at"]).alias("line")))).alias("l"))
-        lines = scratch_table(parts.select("l.id", F.btrim("l.line", F.lit(" \t\x0b\x0c\r")).alias("line")).dropDuplicates(["id"]))
-        texts = pairs.join(lines.select(F.col("id").alias("a"), F.col("line").alias("x")), "a").join(lines.select(F.col("id").alias("b"), F.col("line").alias("y")), "b")
-        near = texts.where(F.abs(F.length("x") - F.length("y")) <= edits)
+        both = pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("x")), "a").join(texts.select(F.col("id").alias("b"), F.col("line").alias("y")), "b")
+        near = both.where(F.abs(F.length("x") - F.length("y")) <= edits)
         return near.where(banded_distance(F.col("x"), F.col("y"), edits) <= edits).select("a", "b")
 
-    members = keyed.where("id IS NOT NULL").select(F.explode(segment_keys(F.col("line"), edits)).alias("key"), "id")
-    classes = linked_classes(members, verify)
+    classes = linked_classes(shared, verify)
     placed = firsts.join(classes, "id", "left").withColumn("class_id", F.coalesce("class_id", "id"))
     earliest = placed.groupBy("class_id").agg(F.min("first").alias("first"))
     kept_at = scratch_table(placed.drop("first").join(earliest, "class_id").select("id", "first"))

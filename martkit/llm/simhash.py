@@ -12,7 +12,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martkit.llm.classes import linked_classes
+from martkit.llm.classes import linked_classes, shared_keys
 from martkit.llm.texts import SPACES, scratch_table
 from martkit.operators.edits import dense_row_numbers
 
@@ -66,6 +66,8 @@ def differing_bits(a: Column, b: Column) -> Column:
 def near_fingerprints(prints: DataFrame, radius: int = 3, blocks: int = 4) -> DataFrame:
     """(id, class_id) of fingerprints that chains of others within ``radius`` reach.
 
+    class_id is the smallest fingerprint of its class.
+
     The digits are cut into ``blocks`` blocks. ``radius`` differing bits leave
     at least blocks - radius blocks equal, so there is one table for each such
     choice of blocks, with the chosen ones moved to the front as its key. No
@@ -80,7 +82,9 @@ def near_fingerprints(prints: DataFrame, radius: int = 3, blocks: int = 4) -> Da
     ]
     different = prints.select("fingerprint").distinct()
     members = different.select(F.explode(F.array(*tables)).alias("key"), F.col("fingerprint").alias("id"))
-    return linked_classes(members, lambda pairs: pairs.where(differing_bits(F.col("a"), F.col("b")) <= radius))
+    classes = linked_classes(shared_keys(members), lambda pairs: pairs.where(differing_bits(F.col("a"), F.col("b")) <= radius))
+    smallest = classes.groupBy("class_id").agg(F.min("id").alias("smallest"))
+    return classes.join(smallest, "class_id").select("id", F.col("smallest").alias("class_id"))
 
 
 def spliced_texts(documents: DataFrame) -> DataFrame:

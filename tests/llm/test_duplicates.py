@@ -61,6 +61,25 @@ def test_near_duplicates_equal_brute_force(spark, words, percent):
     assert len(found) == len(texts)
 
 
+@pytest.mark.parametrize(("words", "percent"), [(3, 90), (2, 70)])
+def test_edited_copies_around_the_threshold_equal_brute_force(spark, words, percent):
+    """Many copies of one made-up text, each with edits that put some just outside the others' reach."""
+    rng = random.Random(percent)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(4))
+    base = [word() for _ in range(120)]
+    texts = []
+    for _ in range(150):
+        start = rng.choice(texts).split() if texts and rng.random() < 0.4 else base
+        most = rng.choice([1, 3, 6, 15])
+        changed = {rng.randrange(len(start)) for _ in range(most)}
+        texts.append(" ".join(word() if i in changed else w for i, w in enumerate(start) if i not in changed or rng.random() < 0.8))
+    sets = {i: shingles(t, words) for i, t in enumerate(texts)}
+    expected = classes(list(sets), lambda a, b: 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]))
+    assert 5 < len(set(expected.values())) < 145
+    found = jaccard.near_duplicates(made_up(spark, texts), words, percent).collect()
+    assert {r.doc_id: r.component_id for r in found} == expected
+
+
 def test_exact_index_keeps_longest_and_continues(spark, tmp_path):
     texts = ["a b", "a  b", "ab", None, "", " \t", "é", "c"]
     index = DigestIndex(spark, f"{tmp_path}/{uuid.uuid4().hex}", buckets=2)
