@@ -38,7 +38,7 @@ def _components(links: DataFrame) -> DataFrame:
 
 
 def shared_keys(members: DataFrame) -> DataFrame:
-    """(key, id, leader) of the items that share a key with others, leaders left out.
+    """(key, id, leader, members) of the items that share a key with others, leaders left out.
 
     ``members`` has one row (``key``, ``id``) per key of an item; repeated rows
     count once.
@@ -48,8 +48,8 @@ def shared_keys(members: DataFrame) -> DataFrame:
     shared = scratch_table(spread.where("low < high").select("key", "id").distinct())
     partners = shared.join(shared.groupBy("key").agg(F.count("*").alias("n")), "key").groupBy("id").agg(F.sum("n").alias("partners"))
     ranked = shared.join(partners, "id")
-    leaders = ranked.groupBy("key").agg(F.max(F.struct("partners", "id"))["id"].alias("leader"))
-    return scratch_table(shared.join(leaders, "key").where("id != leader").select("key", "id", "leader"))
+    leaders = ranked.groupBy("key").agg(F.max(F.struct("partners", "id"))["id"].alias("leader"), F.count("*").alias("members"))
+    return scratch_table(shared.join(leaders, "key").where("id != leader").select("key", "id", "leader", "members"))
 
 
 def within_groups(placed: DataFrame) -> DataFrame:
@@ -67,8 +67,8 @@ def linked_classes(
     """(id, class_id) of every item with a link; class_id is one of its class's ids.
 
     ``shared`` comes from ``shared_keys``. ``verify`` keeps the rows (``a``,
-    ``b``) of a candidate table that are real links. ``candidates`` gets (key,
-    id, leader, c, lc) with the classes of item and leader so far, and returns
+    ``b``) of a candidate table that are real links. ``candidates`` gets
+    ``shared`` with the classes of item (c) and leader (lc) so far, and returns
     at least all linked pairs of different classes.
     """
     star = shared.select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
@@ -80,7 +80,7 @@ def linked_classes(
     placed = (
         shared.join(own, "id", "left")
         .join(of_leader, "leader", "left")
-        .select("key", "id", "leader", F.coalesce("own_class", "id").alias("c"), F.coalesce("leader_class", "leader").alias("lc"))
+        .select("key", "id", "leader", "members", F.coalesce("own_class", "id").alias("c"), F.coalesce("leader_class", "leader").alias("lc"))
     )
     rest = scratch_table(candidates(scratch_table(placed)).distinct())
     if rest.isEmpty():

@@ -31,10 +31,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martkit.llm.classes import linked_classes, shared_keys
+from martkit.llm.classes import linked_classes, shared_keys, within_groups
 from martkit.llm.texts import mix, scratch_table, shingle_sets
 
 _MOST_FILLED = 6
+#: Groups of a key up to this size are compared pair by pair, which is less work than taking differences.
+_FEW = 8
 
 
 @lru_cache(maxsize=256)
@@ -167,14 +169,14 @@ def _meeting_differences(placed: DataFrame, differences: DataFrame, percent: int
     y is not linked with the leader either.
     """
     family = placed.select("leader", "id", "c", "lc").distinct()
-    each = differences.select("leader", "id", "leader_size", "size", F.explode("differ").alias("shingle"))
+    each = differences.select("leader", "id", F.explode("differ").alias("shingle"))
     counted = each.join(each.groupBy("leader", "shingle").agg(F.count("*").alias("n")), ["leader", "shingle"])
-    ordered = counted.groupBy("leader", "id", "leader_size", "size").agg(F.sort_array(F.collect_list(F.struct("n", "shingle")))["shingle"].alias("differ"))
+    ordered = counted.groupBy("leader", "id").agg(F.sort_array(F.collect_list(F.struct("n", "shingle")))["shingle"].alias("differ"))
     n, more, less = F.size("differ"), 100 + percent, 100 - percent
     shared = F.ceil((more * n + less * (F.col("leader_size") - F.col("size"))) / (2 * more) - 1e-9)
     shared_by_any = n - F.floor(less * F.col("size") / percent + 1e-9)
     offers = scratch_table(
-        ordered.join(family, ["leader", "id"]).select(
+        ordered.join(family.join(differences.drop("differ"), ["leader", "id"]), ["leader", "id"]).select(
             "leader", "id", "c", "lc", "differ",
             (n - F.greatest(shared, F.lit(1)) + 1).cast("int").alias("brief"),
             (n - F.greatest(shared_by_any, F.lit(1)) + 1).cast("int").alias("full"),
@@ -218,11 +220,14 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
         return with_texts(pairs).mapInArrow(_similar(words, percent), "a long, b long")
 
     def candidates(placed: DataFrame) -> DataFrame:
-        several = placed.groupBy("leader").agg(F.max(F.col("c") != F.col("lc")).alias("open"), (F.min("id") < F.max("id")).alias("several"))
-        placed = placed.join(several.where("open AND several").select("leader"), "leader")
-        pairs = scratch_table(placed.select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct())
+        many = placed.where(F.col("members") > _FEW)
+        still_open = many.where("c != lc").select("leader").distinct()
+        many = many.join(still_open, "leader")
+        pairs = scratch_table(many.select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct())
         schema = "leader long, id long, leader_size long, size long, differ array<long>"
-        return _meeting_differences(placed, scratch_table(with_texts(pairs).mapInArrow(_differences(words), schema)), percent)
+        differences = scratch_table(with_texts(pairs).mapInArrow(_differences(words), schema))
+        few = within_groups(placed.where(F.col("members") <= _FEW))
+        return few.unionByName(_meeting_differences(many, differences, percent))
 
     classes = linked_classes(shared, verify, candidates)
     placed = first.join(classes.withColumnRenamed("id", "set_id"), "set_id", "left").withColumn("class_id", F.coalesce("class_id", "set_id"))
