@@ -8,6 +8,7 @@ its words.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
@@ -58,11 +59,33 @@ def _expected_pieces(vocabulary: Vocabulary, word: str, prior: np.ndarray) -> Co
     return found
 
 
+def _expected_in_long_word(vocabulary: Vocabulary, word: str, prior: np.ndarray) -> Counter:
+    """As above for a word of any length, in a window that is scaled as it moves."""
+    edges = vocabulary.edges(word)
+    window, done = {0: 1.0}, -1
+    logs = [0.0] * (len(word) + 1)  # log of the summed probability up to each character
+    for at, end, piece in edges:
+        if at > done:
+            done, factor = at, window.pop(at)
+            logs[at] = logs[max(0, at - 1)] + math.log(factor)
+            window = {place: value / factor for place, value in window.items()}
+        window[end] = window.get(end, 0.0) + prior[piece]
+    logs[-1] = logs[-2] + math.log(window[len(word)])
+    found: Counter = Counter()
+    cut = [0.0] * len(word) + [1.0]  # how likely a segmentation cuts the word here
+    for at, end, piece in reversed(edges):
+        expected = cut[end] * prior[piece] * math.exp(logs[at] - logs[end])
+        found[piece] += expected
+        cut[at] += expected
+    return found
+
+
 def train(documents: DataFrame, vocabulary: Vocabulary, most: int = 2000, smoothing: float = 0.5) -> LanguageModel:
     """Learn from about ``most`` texts of each language in column lang, chosen by hash.
 
     Pieces are counted by their expected number under a fixed prior that falls
-    with a piece's rank. Words over 40 characters are left out of the counts.
+    with a piece's rank. A word may be a whole text, as in languages written
+    without spaces.
     """
     known = documents.where("lang IS NOT NULL AND length(text) > 0").select("lang", "text")
     sizes = known.groupBy("lang").count().select("lang", (F.lit(float(most)) / F.col("count")).alias("share"))
@@ -83,9 +106,10 @@ def train(documents: DataFrame, vocabulary: Vocabulary, most: int = 2000, smooth
             for token, times in tokens.items():
                 seen[_word(token)] += times
             for word, times in seen.items():
-                if not 1 < len(word) <= LONG_WORD:
+                if len(word) == 1:
                     continue
-                for piece, expected in _expected_pieces(vocabulary, word, prior).items():
+                count_pieces = _expected_pieces if len(word) <= LONG_WORD else _expected_in_long_word
+                for piece, expected in count_pieces(vocabulary, word, prior).items():
                     total[piece] += times * expected
             at = np.flatnonzero(total)
             yield pd.DataFrame({"lang": lang, "piece": at, "n": total[at]})

@@ -59,6 +59,30 @@ def test_word_likelihood_sums_all_segmentations(vocabulary):
         assert np.allclose(scorer._long_word(word), expected)
 
 
+@pytest.mark.parametrize("word", ["▁there", "▁ünder", "▁xonon"])
+def test_expected_pieces_weigh_all_segmentations(vocabulary, word):
+    prior = np.random.default_rng(4).random(len(vocabulary.pieces) + 1) / 1000
+    weights = [(cut, np.prod(prior[cut])) for cut in segmentations(vocabulary, word)]
+    expected = Counter()
+    for cut, weight in weights:
+        for piece in cut:
+            expected[piece] += weight / sum(w for _, w in weights)
+    for found in (language._expected_pieces(vocabulary, word, prior), language._expected_in_long_word(vocabulary, word, prior)):
+        assert found.keys() == expected.keys()
+        assert all(math.isclose(found[piece], expected[piece]) for piece in expected)
+
+
+def test_language_without_spaces_is_learned(spark, vocabulary):
+    # Made-up sentences; those of zh and xx are one long word each.
+    sentences = {"zh": "今天天气很好我们一起去公园散步" * 200, "en": "the weather is good and we walk in the park", "xx": "zuvekolamiratupo" * 300}
+    docs = spark.createDataFrame([(i, text, lang) for i, (lang, text) in enumerate(sentences.items())], "doc_id long, text string, lang string")
+    model = language.train(docs, vocabulary)
+    assert model.languages == ["en", "xx", "zh"]
+    new = ["我们去公园", "we walk and the weather is good", "ratupozuvekola"]
+    rows = language.identify(made_up(spark, new), model, vocabulary).orderBy("doc_id").collect()
+    assert [r.lang_pred for r in rows] == ["zh", "en", "xx"]
+
+
 def test_forward_recursion_sums_all_state_paths():
     rng = np.random.default_rng(2)
     start, moves, emits = (x / x.sum(axis=-1, keepdims=True) for x in (rng.random(3), rng.random((3, 3)), rng.random((3, 4))))
