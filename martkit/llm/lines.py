@@ -91,15 +91,15 @@ def repeated_lines(documents: DataFrame, edits: int = 2, shortest: int = SHORTES
 
     A line goes if an earlier document, or an earlier line of the same one,
     has a matching line; matches of matches count too. Lines under ``shortest``
-    characters always stay.
+    characters match equal lines only; empty lines always stay.
     """
     split = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
     trimmed = F.btrim("line", F.lit(" \t\x0b\x0c\r"))
-    keyed = split.select("doc_id", "at", trimmed.alias("line")).withColumn("id", F.when(F.length("line") >= shortest, F.xxhash64("line")))
+    keyed = split.select("doc_id", "at", trimmed.alias("line")).withColumn("id", F.when(F.length("line") > 0, F.xxhash64("line")))
     places = scratch_table(keyed.select("doc_id", "at", "id"))
     firsts = scratch_table(places.where("id IS NOT NULL").groupBy("id").agg(F.min(F.struct("doc_id", "at")).alias("first")))
 
-    members = keyed.where("id IS NOT NULL").select(F.explode(segment_keys(F.col("line"), edits)).alias("key"), "id")
+    members = keyed.where(F.length("line") >= shortest).select(F.explode(segment_keys(F.col("line"), edits)).alias("key"), "id")
     shared = shared_keys(members)
     wanted = shared.select(F.explode(F.array("id", "leader")).alias("id")).distinct().join(firsts, "id")
     wanted = scratch_table(wanted.select("id", "first.doc_id", "first.at"))

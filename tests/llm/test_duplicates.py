@@ -123,11 +123,11 @@ def test_line_keys_and_distance_are_exact(spark, edits):
 
 def test_repeated_lines_go_and_the_rest_stays(spark):
     long = "a line that is long enough to be compared with others"
-    texts = [f"first\n{long}", f"{long}!\nsecond\nshort", None, "", f"{long}\n{long} and more than two edits", "short\nshort"]
+    texts = [f"first\n{long}", f"{long}!\nsecond\nshort", None, "", f"{long}\n{long} and more than two edits", "short\n\n \nshort\nshorts"]
     found = lines.drop_repeated_lines(made_up(spark, texts))
     assert found.columns == [*made_up(spark, []).columns, "removed_lines"]
     assert [(r.text, r.removed_lines) for r in found.orderBy("doc_id").collect()] == [
-        (texts[0], 0), ("second\nshort", 1), (None, 0), ("", 0), (f"{long} and more than two edits", 1), ("short\nshort", 0),
+        (texts[0], 0), ("second\nshort", 1), (None, 0), ("", 0), (f"{long} and more than two edits", 1), ("\n \nshorts", 2),
     ]
 
 
