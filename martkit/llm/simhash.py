@@ -17,6 +17,8 @@ from martkit.llm.texts import SPACES, scratch_table
 from martkit.operators.edits import dense_row_numbers
 
 BITS = 128
+#: Most texts with one changed word stay within so many bits; unrelated ones differ in about 64.
+RADIUS = 10
 _PAIR_OF_BITS = (1 << 32) | 1
 
 
@@ -63,24 +65,23 @@ def differing_bits(a: Column, b: Column) -> Column:
     return sum(parts[1:], parts[0])
 
 
-def near_fingerprints(prints: DataFrame, radius: int = 3, blocks: int = 4) -> DataFrame:
+def near_fingerprints(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
     """(id, class_id) of fingerprints that chains of others within ``radius`` reach.
 
     class_id is the smallest fingerprint of its class.
 
-    The digits are cut into ``blocks`` blocks. ``radius`` differing bits leave
-    at least blocks - radius blocks equal, so there is one table for each such
-    choice of blocks, with the chosen ones moved to the front as its key. No
-    pair within the radius is missed.
+    The bits are cut into radius + 2 blocks. ``radius`` differing bits leave at
+    least two blocks equal, so there is one table for each pair of blocks, with
+    these moved to the front as its key. No pair within the radius is missed.
     """
-    if blocks <= radius or 32 % blocks:
-        raise ValueError("blocks must exceed the radius and divide 32")
-    width = 32 // blocks
-    tables = [
-        F.xxhash64(F.lit(i), F.concat(*[F.substring("fingerprint", 1 + width * b, width) for b in chosen]))
-        for i, chosen in enumerate(combinations(range(blocks), blocks - radius))
-    ]
-    different = prints.select("fingerprint").distinct()
+    blocks = radius + 2
+    if not 0 <= radius <= BITS - 2:
+        raise ValueError(f"the radius must be from 0 to {BITS - 2}")
+    cuts = [BITS * i // blocks for i in range(blocks + 1)]
+    block = lambda b: F.substring("bits", 1 + cuts[b], cuts[b + 1] - cuts[b])
+    tables = [F.xxhash64(F.lit(i), block(a), block(b)) for i, (a, b) in enumerate(combinations(range(blocks), 2))]
+    bits = F.concat(*[F.lpad(F.conv(F.substring("fingerprint", at, 8), 16, 2), 32, "0") for at in range(1, 33, 8)])
+    different = scratch_table(prints.select("fingerprint").distinct().withColumn("bits", bits))
     members = different.select(F.explode(F.array(*tables)).alias("key"), F.col("fingerprint").alias("id"))
     classes = linked_classes(shared_keys(members), lambda pairs: pairs.where(differing_bits(F.col("a"), F.col("b")) <= radius))
     smallest = classes.groupBy("class_id").agg(F.min("id").alias("smallest"))
@@ -108,7 +109,7 @@ def spliced_texts(documents: DataFrame) -> DataFrame:
     return docs.join(tails, "doc_id").select("doc_id", "next_id", "n_chars", "text", edited.alias("edited"))
 
 
-def fingerprint_report(documents: DataFrame, radius: int = 3) -> DataFrame:
+def fingerprint_report(documents: DataFrame, radius: int = RADIUS) -> DataFrame:
     """Fingerprints of all documents and how they follow an edit.
 
     One row per document: doc_id, n_chars, edited_sha256, fingerprint,

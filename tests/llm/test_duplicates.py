@@ -131,17 +131,32 @@ def test_repeated_lines_go_and_the_rest_stays(spark):
     ]
 
 
-def test_fingerprints_find_all_within_the_radius(spark):
+@pytest.mark.parametrize("radius", [3, 10])
+def test_fingerprints_find_all_within_the_radius(spark, radius):
     rng = random.Random(3)
     values = [rng.getrandbits(128) for _ in range(40)]
-    values += [v ^ sum(1 << b for b in rng.sample(range(128), rng.randint(1, 5))) for v in values]
+    values += [v ^ sum(1 << b for b in rng.sample(range(128), rng.randint(1, radius + 2))) for v in values]
     prints = [f"{v:032x}" for v in values]
-    expected = classes(prints, lambda a, b: (int(a, 16) ^ int(b, 16)).bit_count() <= 3)
-    found = simhash.near_fingerprints(spark.createDataFrame([(p,) for p in prints], "fingerprint string"), radius=3)
+    expected = classes(prints, lambda a, b: (int(a, 16) ^ int(b, 16)).bit_count() <= radius)
+    found = simhash.near_fingerprints(spark.createDataFrame([(p,) for p in prints], "fingerprint string"), radius)
     labels = {r.id: r.class_id for r in found.collect()}
     assert {p: labels.get(p, p) for p in prints} == expected
 
 
+def test_texts_with_a_changed_word_are_near(spark):
+    """Pairs of made-up texts of 200 words that differ in one."""
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(rng.randint(2, 9)))
+    texts = []
+    for _ in range(60):
+        words = [word() for _ in range(200)]
+        texts.append(" ".join(words))
+        words[rng.randrange(200)] = word()
+        texts.append(" ".join(words))
+    near = {r.doc_id: r.near_class for r in simhash.fingerprint_report(made_up(spark, texts)).collect()}
+    assert sum(near[i] == near[i + 1] == i for i in range(0, 120, 2)) > 50
+
+
 def test_fingerprint_report_follows_edits(spark):
     docs = spark.read.parquet(f"{data_dir('sf0.001')}/documents.parquet")
     rows = sorted(simhash.fingerprint_report(docs).collect(), key=lambda r: r.doc_id)
