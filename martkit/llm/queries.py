@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.llm import hmm, jaccard, language, lines, mixing, pieces, quality, simhash, toxicity
+from martkit.llm import divergence, hmm, infill, jaccard, language, lines, mixing, packing, pieces, quality, simhash, toxicity
 from martkit.llm.exact import DigestIndex
 from martkit.llm.labels import labelled_texts
 from martkit.llm.texts import held_out
@@ -22,6 +22,8 @@ from martkit.session import ensure_checkpoint_dir
 TOXICITY_SAMPLE = 10_000
 QUALITY_SAMPLE = 4_000
 THRESHOLD = 0.3
+#: Token that ends each packed document.
+END_OF_DOCUMENT = 2
 
 
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -101,3 +103,29 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = _documents(spark, sf_dir)
     model = quality.fit(labelled_texts(docs, _labels(spark, sf_dir), "quality", 5, 0, QUALITY_SAMPLE))
     return _judged(quality.score_quality(docs.select("doc_id", "text"), model), "quality", 5, 0)
+
+
+def infill_examples(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Digests of each text's fill-in-the-middle form and of the text rebuilt from it."""
+    made = infill.fill_in_middle(_documents(spark, sf_dir))
+    restored = infill.restored_text(F.col("output"), F.col("form"))
+    return made.select(
+        "doc_id",
+        F.col("units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored, 256).alias("restored_sha256"),
+    )
+
+
+def source_differences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which sources of a language differ most, and by which terms."""
+    return divergence.source_divergence(_documents(spark, sf_dir))
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each piece of a document lies in the training sequences."""
+    packed = packing.pack_documents(_documents(spark, sf_dir), packing.default_tokenizer(), END_OF_DOCUMENT)
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
