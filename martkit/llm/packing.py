@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,8 @@ from tokenizers import Tokenizer
 ATTENTION_COST = 1 / 24576
 #: Tokens packed at once.
 TOKENS_AT_ONCE = 1 << 22
-CACHED_WORDS = 1 << 19
+CACHED_WORDS = 1 << 20
+CHARACTERS_AT_ONCE = 1 << 20
 LONGEST_CACHED = 64
 
 _PIECE = {"start": "long", "length": "long", "ids": "binary", "doc_tokens": "long", "sequence_id": "long", "offset": "long"}
@@ -45,22 +48,40 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {"": b""}
 
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        for text in texts:
-            for space in "\t\n\x0b\x0c\r":
-                text = text.replace(space, " ")
-            words = text.split(" ")
-            new = list({w for w in words if w not in self.known})
-            if new:
-                found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-                self.known.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(new, found, strict=True))
-            yield b"".join(map(self.known.__getitem__, words))
-            if len(self.known) > CACHED_WORDS:
-                self.known = {"": b""}
-            else:
-                for word in new:
-                    if len(word) > LONGEST_CACHED:
-                        del self.known[word]
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text; all texts' words are held at once."""
+        if len(self.known) > CACHED_WORDS:
+            self.known = {"": b""}
+        for space in "\t\n\x0b\x0c\r":
+            texts = [text.replace(space, " ") for text in texts]
+        words = [text.split(" ") for text in texts]
+        new = list(set(chain.from_iterable(words)).difference(self.known))
+        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        self.known.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(new, found, strict=True))
+        ids = [b"".join(map(self.known.__getitem__, own)) for own in words]
+        for word in new:
+            if len(word) > LONGEST_CACHED:
+                del self.known[word]
+        return ids
+
+
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> WordEncoder:
+    """The encoder that a worker process keeps for its later tasks."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
+    return WordEncoder(definition)
+
+
+def _runs_of_texts(column: pa.Array) -> Iterator[list[str]]:
+    """All texts in runs of about ``CHARACTERS_AT_ONCE``; null counts as empty."""
+    held, size = [], 0
+    for text in column:
+        held.append(text.as_py() or "")
+        size += len(held[-1])
+        if size >= CHARACTERS_AT_ONCE:
+            yield held
+            held, size = [], 0
+    yield held
 
 
 def capacities(tokens: int, longest: int) -> np.ndarray:
@@ -119,8 +140,7 @@ def pack_documents(
         definition = documents.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
-        encoder, end = WordEncoder(definition.value), np.array([end_id], dtype="<u4").tobytes()
+        encoder, end = _encoder(definition.value), np.array([end_id], dtype="<u4").tobytes()
         first = TaskContext.get().partitionId() << 40
         ids, keys, held = [], [], 0
 
@@ -137,8 +157,8 @@ def pack_documents(
 
         for batch in batches:
             key_type = batch["doc_id"].type
-            texts = (text.as_py() or "" for text in batch["text"])
-            for key, found in zip(batch["doc_id"].to_pylist(), encoder.encode(texts), strict=True):
+            encoded = chain.from_iterable(map(encoder.encode, _runs_of_texts(batch["text"])))
+            for key, found in zip(batch["doc_id"].to_pylist(), encoded, strict=True):
                 ids.append(found + end)
                 keys.append(key)
                 held += len(ids[-1]) // 4
