@@ -14,9 +14,11 @@ from martkit.operators.quality import duplicate_keys
 from martkit.operators.relational import union_all
 from martkit.plans import opportunity as opp
 from martkit.plans.audit import Step, run_steps
-from martkit.plans.refresh import CHANGES, action_counts, refresh_opportunity_mart, stage_feed, tier_movement, to_fact_names, to_raw_names
+from martkit.plans.history import snapshot_history as versions_by_batch
+from martkit.plans.medians import salary_counts
+from martkit.plans.refresh import CHANGES, action_counts, refresh_opportunity_mart, refresh_selected, stage_feed, tier_movement, to_fact_names, to_raw_names
 from martkit.session import cut_lineage
-from martkit.sources.store import TableStore
+from martkit.sources.store import Staged, TableStore
 
 
 def posting_change_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +91,30 @@ def snapshot_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All versions of each posting's scores over the change batches, closed ones included.
+
+    The current snapshot, which is the open versions, is written with it.
+    """
+    store = TableStore(spark)
+    r = raw(spark, data_dir)
+    history = store.stage({S.SNAPSHOT_HISTORY: versions_by_batch(r.postings, r.changes, INITIAL_AS_OF)})
+    still_open = history.read(S.SNAPSHOT_HISTORY).where("valid_to IS NULL")
+    current = store.stage({S.SNAPSHOT: still_open.select(*S.STAGING_COLUMNS, F.col("valid_from").alias("snapshot_date"))})
+    opp.validate_snapshot(current.read(S.SNAPSHOT))
+    Staged(store, history.versions | current.versions).commit()
+    return store.read(S.SNAPSHOT_HISTORY)
+
+
+def selective_opportunity_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the snapshot by rescoring only changed postings and those their title's median passed."""
+    store = TableStore(spark)
+    r = raw(spark, data_dir)
+    initial = opp.opportunity_snapshot(opp.opportunity_staging(r.postings), INITIAL_AS_OF)
+    store.replace({S.SNAPSHOT: initial, S.SALARY_COUNTS: salary_counts(r.postings)})
+    return refresh_selected(store, r.postings, r.changes, REFRESH_AS_OF)
+
+
 def refresh_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refreshed rows whose values differ from a fresh rebuild (stale by the tier rule)."""
     refreshed = _prepare_and_refresh(spark, data_dir).read(S.SNAPSHOT)

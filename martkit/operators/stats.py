@@ -51,6 +51,7 @@ def exact_percentiles(
     levels: Mapping[str, float],
     count_col: str | None = None,
     buckets: int = DEFAULT_BUCKETS,
+    weight: str | None = None,
 ) -> DataFrame:
     """Exact percentiles of ``value`` per group, by linear interpolation.
 
@@ -58,11 +59,12 @@ def exact_percentiles(
     p * (n - 1) from 0; a fractional position interpolates between its two
     neighbours, so level 0.5 is the median (mean of the middle pair for an
     even count). Null keys form their own group. Groups without a non-null
-    value are absent. ``count_col`` also returns n.
+    value are absent. ``count_col`` also returns n. With ``weight``, a row
+    stands for that many equal values.
     """
     keys = list(keys)
     counted = cut_lineage(
-        df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+        df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg((F.sum(weight) if weight else F.count(F.lit(1))).alias("_c"))
     )
     widest = counted.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
     if buckets <= 1 or widest <= SMALL_GROUP_VALUES:
@@ -118,6 +120,6 @@ def _rank_positions(p: float):
     return (("lo", F.floor(pos)), ("hi", F.ceil(pos)))
 
 
-def exact_median(df: DataFrame, keys: Sequence[str], value: str, out: str = "median", count_col: str | None = None) -> DataFrame:
+def exact_median(df: DataFrame, keys: Sequence[str], value: str, out: str = "median", count_col: str | None = None, weight: str | None = None) -> DataFrame:
     """Exact median of ``value`` per group (see :func:`exact_percentiles`)."""
-    return exact_percentiles(df, keys, value, {out: 0.5}, count_col=count_col)
+    return exact_percentiles(df, keys, value, {out: 0.5}, count_col=count_col, weight=weight)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martkit import schemas as S
@@ -53,10 +53,16 @@ def opportunity_staging(fact: DataFrame) -> DataFrame:
     )
     medians = bounded_broadcast(medians, MAX_BROADCAST_GROUPS, materialize=True)
     scored = fact.join(medians, fact["job_title_short"].eqNullSafe(F.col("_m_title")), "left")
+    return scored_postings(scored, F.col("_median"))
+
+
+def scored_postings(fact: DataFrame, median: Column, *extra: str) -> DataFrame:
+    """Staging columns of postings whose title median is known, after the ``extra`` columns."""
     above = F.coalesce(
-        F.col("salary_year_avg").isNotNull() & (F.col("salary_year_avg") > F.col("_median")), F.lit(False)
+        F.col("salary_year_avg").isNotNull() & (F.col("salary_year_avg") > median), F.lit(False)
     )
-    scored = scored.select(
+    scored = fact.select(
+        *extra,
         F.col("job_id").cast("bigint").alias("job_id"),
         F.col("company_id").cast("bigint").alias("company_id"),
         "job_title_short",

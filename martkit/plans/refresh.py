@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkit import schemas as S
-from martkit.operators.changefeed import apply_to_bridge, apply_to_postings, quarantine, valid_changes
+from martkit.operators.changefeed import apply_to_bridge, apply_to_postings, decisive_changes, quarantine, valid_changes
 from martkit.operators.merge import merge_changes, merged_snapshot
-from martkit.plans.opportunity import opportunity_staging, refresh_snapshot, validate_snapshot
+from martkit.operators.relational import bounded_broadcast
+from martkit.plans.medians import counted_medians, recounted
+from martkit.plans.opportunity import opportunity_staging, refresh_snapshot, scored_postings, validate_snapshot
 from martkit.session import cut_lineage
 from martkit.sources.store import Staged, TableStore
 
@@ -83,6 +85,52 @@ def tier_movement(before: DataFrame, after: DataFrame, changes: DataFrame) -> Da
     )
 
 
+def refresh_selected(store: TableStore, postings: DataFrame, changes: DataFrame, as_of: dt.date) -> DataFrame:
+    """Merge a change feed into the stored snapshot, rescoring only what it may alter.
+
+    ``postings`` (raw names) is the state that the stored snapshot and salary
+    counts describe. Scored anew are the changed postings and those whose
+    salary the title's median passed; all others keep their snapshot rows
+    unread by the merge. Snapshot and counts are replaced together. Returns per
+    title the medians before and after, its postings, and how many of them
+    changed or only moved with the median.
+    """
+    decisive = cut_lineage(decisive_changes(changes))
+    old = postings.join(decisive.select("job_id"), "job_id", "left_semi")
+    new = decisive.where("op != 'delete'")
+    before = store.read(S.SALARY_COUNTS)
+    counted = store.stage({S.SALARY_COUNTS: recounted(before, old, new)})
+
+    was = counted_medians(before).select(F.col("job_title_short").alias("title"), F.col("median_salary").alias("median_before"))
+    now = counted_medians(counted.read(S.SALARY_COUNTS)).select(F.col("job_title_short").alias("new_title"), F.col("median_salary").alias("median_after"), "postings")
+    medians = was.join(now, was["title"].eqNullSafe(now["new_title"]) & F.col("postings").isNotNull(), "full")
+    title = F.when(F.col("postings").isNull(), F.col("title")).otherwise(F.col("new_title"))
+    medians = cut_lineage(medians.select(title.alias("title"), "median_before", "median_after", F.coalesce("postings", F.lit(0)).cast("long").alias("postings")))
+
+    small = bounded_broadcast(medians.drop("postings"))
+    still = postings.join(decisive.select("job_id"), "job_id", "left_anti").where("salary_year_avg IS NOT NULL")
+    passed = (F.col("salary_year_avg") > F.col("median_before")) != (F.col("salary_year_avg") > F.col("median_after"))
+    moved = still.join(small, still["job_title_short"].eqNullSafe(F.col("title"))).where(passed).withColumn("changed", F.lit(False))
+    altered = new.join(small, new["job_title_short"].eqNullSafe(F.col("title"))).drop("op").withColumn("changed", F.lit(True))
+    scores = cut_lineage(scored_postings(moved.unionByName(altered), F.col("median_after"), "changed"))
+
+    snapshot = store.read(S.SNAPSHOT)
+    touched = scores.select("job_id").union(decisive.select("job_id")).distinct()
+    merged = refresh_snapshot(snapshot.join(touched, "job_id", "left_semi"), scores.drop("changed"), as_of).snapshot
+    kept = snapshot.join(touched, "job_id", "left_anti")
+    staged = store.stage({S.SNAPSHOT: kept.unionByName(merged)})
+    validate_snapshot(staged.read(S.SNAPSHOT))
+    Staged(store, counted.versions | staged.versions).commit()
+
+    tally = scores.groupBy("job_title_short").agg(
+        F.count_if("changed").alias("changed_postings"), F.count_if(~F.col("changed")).alias("moved_postings")
+    )
+    report = medians.join(tally, medians["title"].eqNullSafe(tally["job_title_short"]), "left").drop("job_title_short")
+    return report.fillna(0, ["changed_postings", "moved_postings"]).select(
+        F.col("title").alias("job_title_short"), "median_before", "median_after", "postings", "changed_postings", "moved_postings"
+    )
+
+
 def action_counts(changes: DataFrame) -> DataFrame:
     """(merge_action, row_count) for each action that occurred."""
     return changes.groupBy("merge_action").agg(F.count(F.lit(1)).alias("row_count"))

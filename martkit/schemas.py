@@ -85,6 +85,8 @@ MART_DIM_SKILLS = "skills_mart.dim_skills"
 MART_DIM_MONTH = "skills_mart.dim_date_month"
 MART_DEMAND = "skills_mart.fact_skill_demand_monthly"
 SNAPSHOT = "opportunity_mart.snapshot_job_opportunity"
+SNAPSHOT_HISTORY = "opportunity_mart.snapshot_history"
+SALARY_COUNTS = "opportunity_mart.title_salary_counts"
 STAGING = "staging_job_opportunities"
 QUARANTINE = "posting_changes_quarantine"
 REFRESH_REPORT = "opportunity_mart.refresh_report"
