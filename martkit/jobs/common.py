@@ -13,6 +13,8 @@ from martkit.sources.tables import RawTables
 # Build date of the initial opportunity snapshot and of the refresh after the feed.
 INITIAL_AS_OF = dt.date(2025, 5, 1)
 REFRESH_AS_OF = dt.date(2025, 7, 1)
+# When the full delivery arrived that is compared with the one before.
+DELIVERED_AT = dt.datetime(2025, 7, 1)
 
 
 def raw(spark: SparkSession, data_dir: str) -> RawTables:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martkit.jobs.common import raw, star
 from martkit.operators.similarity import near_duplicate_texts
-from martkit.plans import models
+from martkit.plans import forecast, models, pay
 from martkit.plans import skillgraph as G
 
 
@@ -63,3 +63,15 @@ def skill_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Skill families from k-means over co-use profiles."""
     r = raw(spark, data_dir)
     return models.skill_clusters(r.bridge, r.skills)
+
+
+def skill_pay_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more or less each skill pays, given the title and the posting's other skills."""
+    w = star(spark, data_dir)
+    return pay.skill_pay_premium(w.skills, w.fact, w.bridge)
+
+
+def skill_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Demand per skill in the last three months, forecast from the months before them."""
+    w = star(spark, data_dir)
+    return forecast.forecast_demand(w.skills, w.fact, w.bridge)

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit import schemas as S
-from martkit.jobs.common import INITIAL_AS_OF, REFRESH_AS_OF, changed_bridge, changed_postings, raw, star
+from martkit.jobs.common import DELIVERED_AT, INITIAL_AS_OF, REFRESH_AS_OF, changed_bridge, changed_postings, raw, star
 from martkit.operators.changefeed import quarantine
 from martkit.operators.quality import duplicate_keys
 from martkit.operators.relational import union_all
 from martkit.plans import opportunity as opp
 from martkit.plans.audit import Step, run_steps
+from martkit.plans.delivery import as_change_feed, posting_differences
 from martkit.plans.history import snapshot_history as versions_by_batch
 from martkit.plans.medians import salary_counts
 from martkit.plans.refresh import CHANGES, action_counts, refresh_opportunity_mart, refresh_selected, stage_feed, tier_movement, to_fact_names, to_raw_names
@@ -29,9 +30,18 @@ def posting_change_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def posting_change_apply(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the postings by those after the whole change feed (last valid change wins)."""
-    store = TableStore(spark)
-    store.replace({S.FACT_POSTINGS: to_fact_names(changed_postings(spark, data_dir))})
+    """Apply the whole change feed (last valid change wins) and return the postings.
+
+    Postings, bridge and the quarantine of invalid changes are replaced together.
+    """
+    store, r = TableStore(spark), raw(spark, data_dir)
+    store.replace(
+        {
+            S.QUARANTINE: quarantine(r.changes),
+            S.FACT_POSTINGS: to_fact_names(changed_postings(spark, data_dir)),
+            S.BRIDGE: changed_bridge(spark, data_dir),
+        }
+    )
     return to_raw_names(store.read(S.FACT_POSTINGS))
 
 
@@ -42,6 +52,18 @@ def bridge_change_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(S.BRIDGE)
 
 
+def posting_delivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What differs between the delivered postings and the state after the change feed, compared as full deliveries.
+
+    The differences are also written as a change feed.
+    """
+    store, r = TableStore(spark), raw(spark, data_dir)
+    found = store.stage({S.DELIVERY_CHANGES: posting_differences(r.postings, changed_postings(spark, data_dir), r.bridge, changed_bridge(spark, data_dir))})
+    differences = found.read(S.DELIVERY_CHANGES)
+    store.replace({S.DELIVERY_CHANGES: as_change_feed(differences, r.changes, DELIVERED_AT)})
+    return differences.select("job_id", "op", "changed_columns")
+
+
 def _prepare_and_refresh(spark: SparkSession, data_dir: str) -> TableStore:
     """Write the initial snapshot of the raw postings, then refresh it from
     the changed postings. Leaves staging, snapshot and change set committed."""

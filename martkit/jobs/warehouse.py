@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from martkit import schemas as S
 from martkit.jobs.common import raw, star
+from martkit.plans.conformed import conform
 from martkit.plans.warehouse import (
     foreign_key_report,
     load_star_schema,
@@ -71,3 +72,16 @@ def skills_mart_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     months = j.where(F.col("job_posted_date").isNull()).select("job_id", F.lit("null_month").alias("problem"), "skill_rows")
     titles = j.where(F.col("job_title_short").isNull()).select("job_id", F.lit("null_title").alias("problem"), "skill_rows")
     return months.unionByName(titles)
+
+
+def conformed_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge look-alike companies, skills and reposts; return each surviving posting.
+
+    Writes the four merged tables and every replaced id, next to the loaded warehouse.
+    """
+    store = TableStore(spark)
+    found = conform(star(spark, data_dir))
+    named = {f"{S.CONFORMED}.{name}": table for name, table in found.tables.as_tables().items()}
+    merged = f"{S.CONFORMED}.merged_postings"
+    store.replace({**named, f"{S.CONFORMED}.replaced_ids": found.replaced, merged: found.merged})
+    return store.read(merged)

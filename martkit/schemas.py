@@ -89,6 +89,8 @@ SNAPSHOT_HISTORY = "opportunity_mart.snapshot_history"
 SALARY_COUNTS = "opportunity_mart.title_salary_counts"
 STAGING = "staging_job_opportunities"
 QUARANTINE = "posting_changes_quarantine"
+DELIVERY_CHANGES = "posting_delivery_changes"
+CONFORMED = "conformed"
 REFRESH_REPORT = "opportunity_mart.refresh_report"
 POSTINGS_SET_ASIDE = "postings_set_aside"
 BRIDGE_SET_ASIDE = "posting_skills_set_aside"
