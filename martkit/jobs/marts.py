@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from martkit import schemas as S
@@ -53,6 +55,20 @@ def skill_demand_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged.demand
 
 
+def distinct_postings_from_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many different postings ask for each skill type per quarter, year and overall.
+
+    Builds the skills mart with its sketches, without the rows that its keys
+    forbid, and derives the numbers from the stored mart alone.
+    """
+    w, store = star(spark, data_dir), TableStore(spark)
+    fact = w.fact.where("job_posted_date IS NOT NULL AND job_title_short IS NOT NULL")
+    bridge = w.bridge.join(w.skills.select("skill_id").distinct(), "skill_id", "left_semi")
+    mart = sk.build_skills_mart(fact, bridge, w.skills)
+    sk.write_skills_mart(store, replace(mart, sketches=sk.posting_sketches(fact, bridge)))
+    return sk.distinct_postings(store.read(S.MART_SKETCHES), store.read(S.MART_DIM_SKILLS))
+
+
 def skills_mart_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the three skills-mart tables together; report rows and violations.
 

@@ -23,7 +23,7 @@ from martkit.plans.audit import RunResult, Step, run_steps
 from martkit.plans.flat import build_flat_mart
 from martkit.plans.opportunity import opportunity_snapshot, opportunity_staging, write_snapshot
 from martkit.plans.refresh import refresh_opportunity_mart
-from martkit.plans.warehouse import StarSchema, load_star_schema, to_star_schema
+from martkit.plans.warehouse import StarSchema, load_star_schema, to_star_schema, validate_star_schema
 from martkit.session import cut_lineage
 from martkit.sources.store import TableStore
 from martkit.sources.views import publish_appended, publish_tables
@@ -115,8 +115,10 @@ def set_aside(company: DataFrame, skills: DataFrame, postings: DataFrame, bridge
 def publish_build(store: TableStore, company: DataFrame, skills: DataFrame, postings: DataFrame, bridge: DataFrame, as_of: dt.date) -> DataFrame:
     """Build everything from imperfect data and publish it in SQL.
 
-    Rows that would break a key are set aside in tables of their own. The
-    warehouse tables are created anew and each mart's namespace is replaced.
+    Rows that would break a reference are set aside in tables of their own. The
+    other rows' keys are checked before anything is replaced, so data that
+    cannot be loaded leaves the earlier warehouse as it was. Then the warehouse
+    tables are created anew and each mart's namespace is replaced.
     Returns (table_name, row_count, set_aside_count) of the published tables.
     """
     judged, judged_bridge = set_aside(company, skills, postings, bridge)
@@ -124,6 +126,7 @@ def publish_build(store: TableStore, company: DataFrame, skills: DataFrame, post
 
     def create() -> dict[str, int]:
         check_inputs(company, skills, postings, bridge)
+        validate_star_schema(to_star_schema(company, skills, keep(judged), keep(judged_bridge)))
         ddl = lambda types: ", ".join(f"{name} {kind}" for name, kind in types.items())
         types = {S.DIM_COMPANY: S.COMPANY_TYPES, S.DIM_SKILLS: S.SKILL_TYPES, S.FACT_POSTINGS: S.FACT_TYPES, S.BRIDGE: S.BRIDGE_TYPES}
         store.reset({name: ddl(t) for name, t in types.items()})

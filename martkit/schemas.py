@@ -84,6 +84,7 @@ FLAT_MART = "flat_mart.job_postings"
 MART_DIM_SKILLS = "skills_mart.dim_skills"
 MART_DIM_MONTH = "skills_mart.dim_date_month"
 MART_DEMAND = "skills_mart.fact_skill_demand_monthly"
+MART_SKETCHES = "skills_mart.posting_sketches"
 SNAPSHOT = "opportunity_mart.snapshot_job_opportunity"
 SNAPSHOT_HISTORY = "opportunity_mart.snapshot_history"
 SALARY_COUNTS = "opportunity_mart.title_salary_counts"

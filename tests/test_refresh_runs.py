@@ -76,3 +76,13 @@ def test_published_build_reaches_the_end(spark):
     assert dates.missing == 0
     assert spark.sql("SELECT count(*) AS n FROM pipeline_run_log WHERE step_name = 'skills_mart'").first().n > 0
     assert set(build.published_warehouse_build(spark, path).collect()) == set(first)
+
+
+def test_refused_build_leaves_the_earlier_warehouse(spark):
+    path = data_dir("sf0.001")
+    build.published_warehouse_build(spark, path)
+    tables = (S.DIM_COMPANY, S.FACT_POSTINGS, S.BRIDGE, S.FLAT_MART, S.MART_DEMAND, S.SNAPSHOT)
+    before = {name: TableStore(spark).current_versions(name) for name in tables}
+    with pytest.raises(RuntimeError, match="key violations"):
+        build.published_warehouse_build(spark, data_dir("odd"))  # its bridge repeats rows
+    assert {name: TableStore(spark).current_versions(name) for name in tables} == before
