@@ -5,6 +5,10 @@ between them. Such lines share one of ``edits + 1`` segments of the shorter
 line, found in the longer one at nearly the same place; the join probes just
 those substrings, by line length. Candidates are verified with an edit distance
 that keeps only a band of the matrix, as bits of one number.
+
+Many lines may be made from one text and yet be too far from it, and from each
+other, to match. They share most segments, so they are told apart by where they
+leave that text: matching lines leave it at nearly the same place.
 """
 
 from __future__ import annotations
@@ -16,6 +20,8 @@ from martkit.llm.classes import linked_classes, shared_keys
 from martkit.llm.texts import scratch_table
 
 SHORTEST = 30
+#: Characters compared at once behind the place where two lines part.
+_WINDOW = 4
 
 
 def segment_keys(line: Column, edits: int) -> Column:
@@ -86,9 +92,61 @@ def _count_from(bits: Column, first: Column, width: int) -> Column:
     return sum((F.when(first <= i, F.shiftright(bits, i).bitwiseAND(1)).otherwise(0) for i in range(width)), F.lit(0).cast("long"))
 
 
+def common_prefix(a: Column, b: Column) -> Column:
+    """Number of characters that two strings share at their start."""
+    most = F.least(F.length(a), F.length(b))
+    steps = F.transform(F.reverse(F.sequence(F.lit(0), F.length(F.bin(most)))), lambda bit: F.pow(F.lit(2), bit).cast("int"))
+    fits = lambda at, step: (at + step <= most) & (F.substring(a, at + 1, step) == F.substring(b, at + 1, step))
+    return F.aggregate(steps, F.lit(0), lambda at, step: at + F.when(fits(at, step), step).otherwise(0))
+
+
+def _reach(line: Column, leader: Column, parted: Column, edits: int) -> Column:
+    """At least how far into ``leader`` a start of ``line`` comes within ``edits``.
+
+    ``parted`` is their common prefix. Of edits + 1 windows behind it one would
+    have to recur in the line unchanged; if none does, the reach ends there.
+    """
+    recurs = F.lit(False)
+    for i in range(edits + 1):
+        begin = parted + 1 + i * _WINDOW
+        window = F.substring(leader, begin, F.lit(_WINDOW))
+        for shift in range(-edits, edits + 1):
+            recurs = recurs | ((begin + shift > 0) & (F.substring(line, begin + shift, F.lit(_WINDOW)) == window))
+    end = parted + (edits + 1) * _WINDOW
+    return F.when(recurs | (end > F.length(leader)), F.length(leader)).otherwise(end - 1)
+
+
+def parted_alike(placed: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
+    """Pairs (a, b) of different classes that leave their common leader at places that a match allows.
+
+    Let u and x match, and u be outside the leader's class. If u leaves the
+    leader first, a start of u is within ``edits`` of the part that x still
+    shares, so u's reach covers the place where x leaves; the same holds from
+    the end. Otherwise x leaves before u and returns after it, so the place where
+    u leaves lies in the stretch that x changes.
+    """
+    families = placed.join(placed.where("c != lc").select("leader").distinct(), "leader", "left_semi").select("leader", "id", "c", "lc").distinct()
+    both = families.join(texts.withColumnRenamed("line", "x"), "id").join(texts.select(F.col("id").alias("leader"), F.col("line").alias("y")), "leader")
+    both = both.withColumns({"rx": F.reverse("x"), "ry": F.reverse("y")})
+    both = scratch_table(both.withColumns({"p": common_prefix(F.col("x"), F.col("y")), "s": common_prefix(F.col("rx"), F.col("ry"))}))
+    p, s, size = F.col("p"), F.col("s"), F.length("y")
+    ahead, back = (_reach(F.col(line), F.col(leader), at, edits) for line, leader, at in (("x", "y", p), ("rx", "ry", s)))
+    outside = F.col("c") != F.col("lc")
+    place = lambda side, first, last, when=F.lit(True): F.when(when, F.transform(F.sequence(first, last), lambda at: F.struct(F.lit(side).alias("side"), at.alias("at"))))
+    listed = lambda *places: F.explode(F.flatten(F.array_compact(F.array(*places)))).alias("place")
+    common = ["leader", "id", "c", F.length("x").alias("size")]
+    reaching = both.select(*common, listed(place("start", p, ahead, outside), place("end", s, back, outside), place("within", F.least(p, size - s), F.greatest(p, size - s))))
+    parting = both.select(*common, listed(place("start", p, p), place("end", s, s), place("within", F.least(p, size - s), p, outside)))
+    parting = parting.withColumnsRenamed({"id": "other", "c": "other_c", "size": "other_size"})
+    met = reaching.join(parting, ["leader", "place"]).where((F.col("c") != F.col("other_c")) & (F.abs(F.col("size") - F.col("other_size")) <= edits))
+    return met.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
+
+
 def repeated_lines(documents: DataFrame, edits: int = 2, shortest: int = SHORTEST) -> DataFrame:
     """(doc_id, drop): for each document with repeats, whether each line goes.
 
+    Equal rows of one doc_id get one result; one with different texts gets none.
+
     A line goes if an earlier document, or an earlier line of the same one,
     has a matching line; matches of matches count too. Lines under ``shortest``
     characters match equal lines only; empty lines always stay.
@@ -109,29 +167,33 @@ def repeated_lines(documents: DataFrame, edits: int = 2, shortest: int = SHORTES
 
     def verify(pairs: DataFrame) -> DataFrame:
         both = pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("x")), "a").join(texts.select(F.col("id").alias("b"), F.col("line").alias("y")), "b")
-        near = both.where(F.abs(F.length("x") - F.length("y")) <= edits)
-        return near.where(banded_distance(F.col("x"), F.col("y"), edits) <= edits).select("a", "b")
-
-    classes = linked_classes(shared, verify)
+        near = both.where(F.abs(F.length("x") - F.length("y")) <= edits).withColumn("p", common_prefix(F.col("x"), F.col("y")))
+        rest = lambda line: F.reverse(F.substring(line, F.col("p") + 1, F.length(line)))
+        near = near.select("a", "b", rest("x").alias("x"), rest("y").alias("y")).withColumn("p", common_prefix(F.col("x"), F.col("y")))
+        middle = lambda line: F.substring(line, F.col("p") + 1, F.length(line))
+        contained = F.col("p") == F.least(F.length("x"), F.length("y"))  # then they differ by their lengths alone
+        return near.where(contained | (banded_distance(middle("x"), middle("y"), edits) <= edits)).select("a", "b")
+
+    classes = linked_classes(shared, verify, lambda placed: parted_alike(placed, texts, edits))
     placed = firsts.join(classes, "id", "left").withColumn("class_id", F.coalesce("class_id", "id"))
     earliest = placed.groupBy("class_id").agg(F.min("first").alias("first"))
     kept_at = scratch_table(placed.drop("first").join(earliest, "class_id").select("id", "first"))
     judged = places.join(kept_at, "id", "left").select("doc_id", "at", F.coalesce(F.struct("doc_id", "at") != F.col("first"), F.lit(False)).alias("drop"))
-    flags = judged.groupBy("doc_id").agg(F.max("drop").alias("any"), F.sort_array(F.collect_list(F.struct("at", "drop"))).alias("lines"))
-    return scratch_table(flags.where("any").select("doc_id", F.col("lines.drop").alias("drop")))
+    flags = judged.groupBy("doc_id").agg(F.max("drop").alias("any"), F.max("at").alias("last"), F.sort_array(F.collect_set(F.struct("at", "drop"))).alias("lines"))
+    return scratch_table(flags.where("any AND size(lines) = last + 1").select("doc_id", F.col("lines.drop").alias("drop")))
 
 
 def drop_repeated_lines(documents: DataFrame, edits: int = 2, shortest: int = SHORTEST) -> DataFrame:
     """``documents`` with repeated lines taken out of text, and removed_lines.
 
     Every row is returned; a text may become empty. A null text stays null. The
-    smallest doc_id keeps a line. doc_id must be unique and not null for a
-    document to lose lines.
+    smallest doc_id keeps a line, in every equal row of that document. Rows
+    without doc_id, and those that share one but differ in text, lose no lines.
     """
-    drops = repeated_lines(documents, edits, shortest)
-    joined = documents.join(drops.withColumnRenamed("doc_id", "__id"), F.col("doc_id") == F.col("__id"), "left")
-    parts = F.filter(F.split("text", "\n"), lambda line, i: ~F.coalesce(F.get("drop", i), F.lit(False)))
-    text = F.when(F.col("drop").isNull(), F.col("text")).otherwise(F.array_join(parts, "\n"))
-    removed = F.coalesce(F.size(F.filter("drop", lambda d: d)), F.lit(0))
-    columns = [text.alias("text") if c == "text" else documents[c] for c in documents.columns]
-    return joined.select(*columns, F.when(F.col("drop").isNull(), 0).otherwise(removed).alias("removed_lines"))
+    drops = repeated_lines(documents, edits, shortest).withColumnsRenamed({"doc_id": "__id", "drop": "__drop"})
+    joined = documents.join(drops, F.col("doc_id") == F.col("__id"), "left")
+    found = F.col("__drop").isNotNull()
+    parts = F.filter(F.split("text", "\n"), lambda line, i: ~F.coalesce(F.get("__drop", i), F.lit(False)))
+    text = F.when(found, F.array_join(parts, "\n")).otherwise(F.col("text"))
+    columns = [text.alias("text") if c == "text" else documents[c] for c in documents.columns if c != "removed_lines"]
+    return joined.select(*columns, F.when(found, F.size(F.filter("__drop", lambda d: d))).otherwise(0).alias("removed_lines"))
