@@ -64,18 +64,46 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
 
 
+def main_directions(rows: np.ndarray, dimensions: int, rounds: int = 6) -> np.ndarray:
+    """The ``dimensions`` directions along which ``rows`` vary most.
+
+    Found by applying the rows and their transpose to a few more random
+    directions over and over, so that no square matrix of the features is made.
+    """
+    found = np.random.default_rng(7).standard_normal((rows.shape[1], dimensions + 16)).astype(np.float32)
+    for _ in range(rounds):
+        found, _ = np.linalg.qr(rows.T @ (rows @ found))
+    projected = (rows @ found).astype(np.float64)
+    sizes, turns = np.linalg.eigh(projected.T @ projected)
+    return (found @ turns[:, np.argsort(-sizes)[:dimensions]]).astype(np.float32)
+
+
+def _sample_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = [row.tobytes() for block in features(batch["text"]) for row in block]
+        columns = [pa.array(rows, pa.binary()), pa.array(repetition(batch["text"]), pa.float64()), batch["label"]]
+        yield pa.RecordBatch.from_arrays(columns, ["features", "repeated", "label"])
+
+
 def fit(labelled: DataFrame, dimensions: int = 64) -> Neighbours:
-    """Fit on a table (text, label) whose size the caller bounds; the driver holds it."""
-    table = labelled.orderBy(F.xxhash64("text"), "text").toArrow()
-    rows = np.concatenate([np.zeros((0, FEATURES), np.float32), *features(table["text"])])
-    # The eigenvectors of the feature products are the right singular vectors.
-    values, vectors = np.linalg.eigh((rows.T @ rows).astype(np.float64))
-    directions = vectors[:, np.argsort(-values)[:dimensions]].astype(np.float32)
-    return Neighbours(directions, _vectors(rows, directions, repetition(table["text"])), table["label"].to_numpy().astype(np.float32))
+    """Fit on a table (text, label) whose number of rows the caller bounds.
+
+    The driver holds 16 KiB for each row, however long its text.
+    """
+    table = labelled.mapInArrow(_sample_features, "features binary, repeated double, label int").orderBy("features", "label").toArrow()
+    rows = np.frombuffer(b"".join(table["features"].to_pylist()), np.float32).reshape(-1, FEATURES)
+    directions = main_directions(rows, dimensions)
+    vectors = np.concatenate([np.zeros((0, dimensions + 1), np.float32)] + [
+        _vectors(rows[i : i + BLOCK], directions, table["repeated"].to_numpy()[i : i + BLOCK]) for i in range(0, len(rows), BLOCK)
+    ])
+    return Neighbours(directions, vectors, table["label"].to_numpy().astype(np.float32))
 
 
 def votes(column: pa.Array, model: Neighbours, neighbours: int) -> np.ndarray:
-    """Share of label 1 among each text's nearest labelled texts, weighted by similarity."""
+    """Share of label 1 among each text's nearest labelled texts, weighted by similarity.
+
+    Texts as near as the last of the ``neighbours`` all vote.
+    """
     found = [np.zeros(0)]
     overall = float(model.labels.mean()) if len(model.labels) else 0.5
     k = min(neighbours, len(model.labels))
@@ -87,10 +115,10 @@ def votes(column: pa.Array, model: Neighbours, neighbours: int) -> np.ndarray:
             found.append(np.full(len(block), overall))
             continue
         alike = _vectors(block, model.directions, own) @ model.vectors.T
-        nearest = np.argpartition(-alike, k - 1, axis=1)[:, :k]
-        weight = np.maximum(np.take_along_axis(alike, nearest, axis=1), 0) ** 8
+        last = np.partition(alike, -k, axis=1)[:, -k, None]
+        weight = np.where(alike >= last, np.maximum(alike, 0), 0) ** 8
         total = weight.sum(axis=1)
-        share = (weight * model.labels[nearest]).sum(axis=1) / np.maximum(total, 1e-12)
+        share = weight @ model.labels / np.maximum(total, 1e-12)
         found.append(np.where(total > 1e-12, share, overall))
     return np.clip(np.concatenate(found), 0, 1)
 
@@ -98,7 +126,9 @@ def votes(column: pa.Array, model: Neighbours, neighbours: int) -> np.ndarray:
 def score_quality(documents: DataFrame, model: Neighbours, neighbours: int = 15) -> DataFrame:
     """``documents`` with quality from 0 to 1.
 
-    A text too short for a byte triple gets the share of label 1 in the sample.
+    A text too short for a byte triple, or null, gets the share of label 1 in
+    the sample, or 0.5 if that is empty. Every row gets a score of its own,
+    equal texts the same one. An existing column ``quality`` is replaced.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
