@@ -13,6 +13,8 @@ leave that text: matching lines leave it at nearly the same place.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -72,8 +74,7 @@ def banded_distance(a: Column, b: Column, edits: int) -> Column:
                 (state["distance"] + 1 - F.shiftright(same, width - 1)).alias("distance"),
             )
 
-        let = lambda value, body: F.transform(F.array(value), body)[0]
-        return let(let(equal, deltas), moved)
+        return _let(_let(equal, deltas), moved)
 
     letters = F.concat(F.array_repeat(F.lit(""), edits), F.split(a, ""))
     zero = F.lit(0).cast("long")
@@ -84,7 +85,7 @@ def banded_distance(a: Column, b: Column, edits: int) -> Column:
     surplus = F.length(a) - F.length(b) + edits
     back = lambda s: s["distance"] - _count_from(both(s["up"], rows), surplus, width) + _count_from(both(s["down"], rows), surplus, width)
     walk = lambda ls: F.aggregate(chars, start, lambda s, c: after(s, c["c"], c["i"], ls), back)
-    return F.transform(F.array(letters), walk)[0]
+    return _let(letters, walk)
 
 
 def _count_from(bits: Column, first: Column, width: int) -> Column:
@@ -92,12 +93,34 @@ def _count_from(bits: Column, first: Column, width: int) -> Column:
     return sum((F.when(first <= i, F.shiftright(bits, i).bitwiseAND(1)).otherwise(0) for i in range(width)), F.lit(0).cast("long"))
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often the body uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def common_prefix(a: Column, b: Column) -> Column:
     """Number of characters that two strings share at their start."""
-    most = F.least(F.length(a), F.length(b))
-    steps = F.transform(F.reverse(F.sequence(F.lit(0), F.length(F.bin(most)))), lambda bit: F.pow(F.lit(2), bit).cast("int"))
-    fits = lambda at, step: (at + step <= most) & (F.substring(a, at + 1, step) == F.substring(b, at + 1, step))
-    return F.aggregate(steps, F.lit(0), lambda at, step: at + F.when(fits(at, step), step).otherwise(0))
+
+    def shared(pair: Column) -> Column:
+        steps = F.transform(F.reverse(F.sequence(F.lit(0), F.length(F.bin(pair["most"])))), lambda bit: F.pow(F.lit(2), bit).cast("int"))
+        same = lambda at, step: F.substring(pair["a"], at + 1, step) == F.substring(pair["b"], at + 1, step)
+        return F.aggregate(steps, F.lit(0), lambda at, step: at + F.when((at + step <= pair["most"]) & same(at, step), step).otherwise(0))
+
+    return _let(F.struct(a.alias("a"), b.alias("b"), F.least(F.length(a), F.length(b)).alias("most")), shared)
+
+
+def line_distance(a: Column, b: Column, edits: int) -> Column:
+    """``banded_distance`` of what two lines do not share at their ends."""
+
+    def stripped(pair: Column) -> Column:
+        rest = lambda side, shared: F.reverse(F.substring(pair[side], shared + 1, F.length(pair[side]))).alias(side)
+        return _let(common_prefix(pair["a"], pair["b"]), lambda shared: F.struct(rest("a", shared), rest("b", shared)))
+
+    def distance(pair: Column) -> Column:
+        sizes = F.length(pair["a"]), F.length(pair["b"])
+        return F.when(F.least(*sizes) == 0, F.greatest(*sizes).cast("long")).otherwise(banded_distance(pair["a"], pair["b"], edits))
+
+    return _let(_let(_let(F.struct(a.alias("a"), b.alias("b")), stripped), stripped), distance)
 
 
 def _reach(line: Column, leader: Column, parted: Column, edits: int) -> Column:
@@ -167,12 +190,8 @@ def repeated_lines(documents: DataFrame, edits: int = 2, shortest: int = SHORTES
 
     def verify(pairs: DataFrame) -> DataFrame:
         both = pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("x")), "a").join(texts.select(F.col("id").alias("b"), F.col("line").alias("y")), "b")
-        near = both.where(F.abs(F.length("x") - F.length("y")) <= edits).withColumn("p", common_prefix(F.col("x"), F.col("y")))
-        rest = lambda line: F.reverse(F.substring(line, F.col("p") + 1, F.length(line)))
-        near = near.select("a", "b", rest("x").alias("x"), rest("y").alias("y")).withColumn("p", common_prefix(F.col("x"), F.col("y")))
-        middle = lambda line: F.substring(line, F.col("p") + 1, F.length(line))
-        contained = F.col("p") == F.least(F.length("x"), F.length("y"))  # then they differ by their lengths alone
-        return near.where(contained | (banded_distance(middle("x"), middle("y"), edits) <= edits)).select("a", "b")
+        near = both.where(F.abs(F.length("x") - F.length("y")) <= edits)
+        return near.where(line_distance(F.col("x"), F.col("y"), edits) <= edits).select("a", "b")
 
     classes = linked_classes(shared, verify, lambda placed: parted_alike(placed, texts, edits))
     placed = firsts.join(classes, "id", "left").withColumn("class_id", F.coalesce("class_id", "id"))
