@@ -38,8 +38,8 @@ def salary_prediction(fact: DataFrame, bridge: DataFrame | None = None) -> DataF
     """Predicted yearly salary of every labelled holdout posting.
 
     The exact median of the title's training postings, which minimizes the
-    absolute error within the title; titles without any take the median of all
-    postings. Adding the schedule type raised the error on unseen postings in
+    absolute error within the title; null titles, and those without any, take
+    the median of all postings. Adding the schedule type raised the error on unseen postings in
     most tables tried, so finer groups are left out.
     """
     labelled = fact.where(F.col("salary_year_avg").isNotNull())
@@ -47,7 +47,7 @@ def salary_prediction(fact: DataFrame, bridge: DataFrame | None = None) -> DataF
     holdout = labelled.where(is_holdout()).select("job_id", "job_title_short")
     overall = exact_median(train.withColumn("_all", F.lit(1)), ["_all"], "salary_year_avg", "m").first()
     medians = exact_median(train, ["job_title_short"], "salary_year_avg", "m").withColumnRenamed("job_title_short", "_title")
-    found = holdout.join(medians, holdout["job_title_short"].eqNullSafe(F.col("_title")), "left")
+    found = holdout.join(medians, F.col("job_title_short") == F.col("_title"), "left")
     return found.select("job_id", F.coalesce("m", F.lit(overall["m"] if overall else None)).alias("predicted_salary"))
 
 

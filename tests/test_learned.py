@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from martkit.jobs import learned
 from tests.conftest import data_dir
@@ -123,17 +124,16 @@ def test_near_duplicate_titles_brute_force(spark):
     assert all(abs(got[k] - expected[k]) < 1e-12 for k in got)
 
 
-def test_salary_prediction_beats_title_median(spark):
-    fact = _pdf(spark, "sf0.01", "job_postings_fact")
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_salary_prediction_is_no_worse_than_title_median(spark, folder):
+    fact = _pdf(spark, folder, "job_postings_fact")
     lab = fact[fact.salary_year_avg.notna()]
     train, hold = lab[lab.job_id % 5 != 0], lab[lab.job_id % 5 == 0]
-    med = train.groupby(train.job_title_short.fillna("\0")).salary_year_avg.median()
-    overall = train.salary_year_avg.median()
-    base = hold.job_title_short.fillna("\0").map(med).fillna(overall)
-    got = learned.salary_prediction(spark, data_dir("sf0.01")).toPandas().set_index("job_id").predicted_salary
+    base = hold.job_title_short.map(train.groupby("job_title_short").salary_year_avg.median()).fillna(train.salary_year_avg.median())
+    got = learned.salary_prediction(spark, data_dir(folder)).toPandas().set_index("job_id").predicted_salary
     assert set(got.index) == set(hold.job_id)
     pred = hold.job_id.map(got)
-    assert (pred - hold.salary_year_avg).abs().mean() <= (base - hold.salary_year_avg).abs().mean()
+    assert (pred - hold.salary_year_avg).abs().mean() <= (base - hold.salary_year_avg).abs().mean() + 1e-9
 
 
 def test_title_classifier_accuracy(spark):
