@@ -94,9 +94,9 @@ def refresh_tier_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the refresh moved postings between tiers, and how many moved only with their title's median."""
     initial = opp.opportunity_snapshot(opp.opportunity_staging(star(spark, data_dir).fact), INITIAL_AS_OF)
     store = TableStore(spark)
-    opp.write_snapshot(store, initial)
+    store.replace({S.SNAPSHOT: initial})
     before = store.read(S.SNAPSHOT)
-    refresh_opportunity_mart(store, changed_postings(spark, data_dir), REFRESH_AS_OF)
+    refresh_opportunity_mart(store, changed_postings(spark, data_dir), REFRESH_AS_OF, refuse_repeated=False)
     return tier_movement(before, store.read(S.SNAPSHOT), raw(spark, data_dir).changes)
 
 
@@ -175,7 +175,7 @@ def incremental_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
         fed = stage_feed(store, changes)
         return refresh_opportunity_mart(store, fed.read(S.FACT_POSTINGS), REFRESH_AS_OF, fed)
 
-    written = (S.QUARANTINE, S.FACT_POSTINGS, S.BRIDGE, S.STAGING, S.SNAPSHOT, CHANGES)
+    written = (S.QUARANTINE, S.FACT_POSTINGS, S.BRIDGE, S.STAGING, S.SNAPSHOT, CHANGES, S.REFRESH_REPORT)
     result = run_steps(store, [Step("incremental_refresh", written, refresh)])
     if not result.ok:
         raise RuntimeError(f"incremental refresh failed: {result.rows[0][-1]}")

@@ -5,6 +5,9 @@ whole labelled set; the holdout is postings whose job_id is divisible by 5.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -24,6 +27,7 @@ import pandas as pd
 from martkit.operators.edits import dense_row_numbers
 from martkit.operators.graph import cooccurrence_pairs
 from martkit.operators.stats import exact_median
+from martkit.session import cut_lineage
 
 HOLDOUT_MODULUS = 5
 # Largest skill count for which dense co-use profiles are built.
@@ -54,8 +58,7 @@ def salary_prediction(fact: DataFrame, bridge: DataFrame | None = None) -> DataF
 def title_short_classifier(fact: DataFrame) -> DataFrame:
     """Predicted short title of every labelled holdout posting from its free text.
 
-    Words and word pairs of the title, TF-IDF weighted, into a multinomial
-    logistic regression.
+    Words of the title, TF-IDF weighted, into a multinomial logistic regression.
     """
     labelled = fact.where(F.col("job_title_long").isNotNull() & F.col("job_title_short").isNotNull()).select(
         "job_id", F.col("job_title_long").alias("text"), "job_title_short"
@@ -75,65 +78,49 @@ def title_short_classifier(fact: DataFrame) -> DataFrame:
     return scored.select("job_id", mapping[F.col("prediction")].alias("predicted_title"))
 
 
-# Weight of the co-use evidence against the popularity prior, and the lift
-# assumed for a pair never seen together.
+# Weight of the co-use evidence against the popularity prior, where it helps,
+# and the lift assumed for a pair never seen together.
 CO_USE_WEIGHT = 0.02
 UNSEEN_LIFT = 1e-9
 
 
-def _top_candidates(skill_ids: np.ndarray, log_pop: np.ndarray, log_lift: np.ndarray, n: int):
-    """mapInPandas body: score every candidate for a batch of postings at once.
+@dataclass
+class CoUse:
+    """Training skills in ascending order, with log popularity and log lift of each pair."""
 
-    ``X`` (postings x K, 0/1) times the K x K log-lift matrix gives each
-    posting's summed co-use evidence; the posting's own skills are masked
-    and the top ``n`` by (score, popularity, id) are emitted.
-    """
-    k = len(skill_ids)
+    skill_ids: np.ndarray
+    log_pop: np.ndarray
+    log_lift: np.ndarray
 
-    def run(batches):
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            lists = pdf["skills"]
-            lengths = lists.map(len).to_numpy()
-            cols = np.searchsorted(skill_ids, np.concatenate(lists.to_numpy()))
-            rows = np.repeat(np.arange(len(pdf)), lengths)
-            x = np.zeros((len(pdf), k))
-            x[rows, cols] = 1.0
-            score = log_pop[None, :] + CO_USE_WEIGHT * (x @ log_lift)
-            score[x > 0] = -np.inf
-            out_job, out_rank, out_skill = [], [], []
-            for i, job in enumerate(pdf["job_id"].to_numpy()):
-                order = np.lexsort((skill_ids, -log_pop, -score[i]))[:n]
-                out_job.extend([job] * len(order))
-                out_rank.extend(range(1, len(order) + 1))
-                out_skill.extend(skill_ids[order])
-            yield pd.DataFrame({"job_id": out_job, "rank": out_rank, "skill_id": out_skill})
-
-    return run
+    def best(self, lists: pd.Series, weight: float, n: int) -> Iterator[np.ndarray]:
+        """The ``n`` best skills not in each list, by score, popularity and id.
 
+        ``X`` (postings x K, 0/1) times the K x K log-lift matrix gives the
+        summed co-use evidence of a batch of postings at once.
+        """
+        x = np.zeros((len(lists), len(self.skill_ids)))
+        x[np.repeat(np.arange(len(lists)), lists.map(len)), np.searchsorted(self.skill_ids, np.concatenate(lists.to_numpy()))] = 1.0
+        score = self.log_pop + (weight * (x @ self.log_lift) if weight else np.zeros((len(lists), 1)))
+        score[x > 0] = -np.inf
+        for row in score:
+            order = np.lexsort((self.skill_ids, -self.log_pop, -row))[:n]
+            yield self.skill_ids[order[np.isfinite(row[order])]]
 
-def skill_recommendation(bridge: DataFrame, n: int = 10) -> DataFrame:
-    """Ten suggested skills per holdout posting.
 
-    Holdout postings (id divisible by 5, two or more skills) hide their
-    largest skill id; every other bridge row trains. A candidate c scores
-    ``log pop(c) + w * sum over the posting's skills s of log lift(s, c)``,
-    a log-linear blend of the popularity prior and the co-use lift
-    ``C(s, c) N / (pop(s) pop(c))`` (an unseen pair gets a tiny lift).
-    Popularity and lift form a K x K matrix (K training skills, checked
-    against a bound) that is broadcast; each task scores its postings with
-    one matrix product and emits only their top ``n``, so no row per
-    (posting, candidate) is ever shuffled.
+def _hide_largest(pairs: DataFrame, remainder: int) -> tuple[DataFrame, DataFrame]:
+    """Training rows, and (job_id, skills, hidden) of the postings that hide their largest skill.
+
+    These are the postings with two or more skills whose id leaves ``remainder``.
     """
-    pairs = bridge.select("job_id", "skill_id").distinct()
-    counts = pairs.groupBy("job_id").agg(F.count(F.lit(1)).alias("_n"), F.max("skill_id").alias("_hidden"))
-    holdout_jobs = counts.where(is_holdout() & (F.col("_n") >= 2)).select("job_id", "_hidden")
-    tagged = pairs.join(holdout_jobs, "job_id", "left")
-    hidden = F.col("_hidden").isNotNull() & (F.col("skill_id") == F.col("_hidden"))
-    train = tagged.where(~hidden).select("job_id", "skill_id")
-    remaining = tagged.where(F.col("_hidden").isNotNull() & ~hidden).select("job_id", "skill_id")
+    sets = pairs.groupBy("job_id").agg(F.array_sort(F.collect_set("skill_id")).alias("skills"))
+    hides = (F.col("job_id") % HOLDOUT_MODULUS == remainder) & (F.size("skills") >= 2)
+    shown = F.slice("skills", 1, F.size("skills") - 1)
+    parted = cut_lineage(sets.select("job_id", F.when(hides, shown).otherwise(F.col("skills")).alias("skills"), F.when(hides, F.array_max("skills")).alias("hidden")))
+    return parted.select("job_id", F.explode("skills").alias("skill_id")), parted.where("hidden IS NOT NULL")
+
 
+def _co_use(train: DataFrame) -> CoUse:
+    """Popularity and lift ``C(s, c) N / (pop(s) pop(c))`` of the training skills."""
     popularity = train.groupBy("skill_id").agg(F.count(F.lit(1)).alias("pop"))
     k = popularity.limit(MAX_PROFILE_SKILLS + 1).count()
     if k > MAX_PROFILE_SKILLS:
@@ -147,10 +134,51 @@ def skill_recommendation(bridge: DataFrame, n: int = 10) -> DataFrame:
     for r in cooccurrence_pairs(train, 1).collect():
         a, b = np.searchsorted(skill_ids, [r["skill_a"], r["skill_b"]])
         log_lift[a, b] = log_lift[b, a] = np.log(r["postings"] * total / (pop_v[a] * pop_v[b]))
-    sets = remaining.groupBy("job_id").agg(F.collect_list("skill_id").alias("skills"))
-    return sets.mapInPandas(
-        _top_candidates(skill_ids, np.log(pop_v), log_lift, n), "job_id long, rank int, skill_id long"
-    )
+    return CoUse(skill_ids, np.log(pop_v), log_lift)
+
+
+def co_use_weight(train: DataFrame, n: int) -> float:
+    """``CO_USE_WEIGHT`` if it finds clearly more hidden skills of training postings, else 0.
+
+    Another fifth of the postings hides its largest skill. The skills found only
+    with co-use must exceed those found only without it by two standard errors.
+    """
+    rest, asked = _hide_largest(train, 1)
+    model = _co_use(rest)
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            if len(pdf):
+                hit = [np.array([h in best for h, best in zip(pdf["hidden"], model.best(pdf["skills"], w, n))]) for w in (CO_USE_WEIGHT, 0.0)]
+                yield pd.DataFrame({"gained": [int((hit[0] & ~hit[1]).sum())], "lost": [int((hit[1] & ~hit[0]).sum())]})
+
+    gained, lost = asked.select("skills", "hidden").mapInPandas(compare, "gained long, lost long").agg(F.sum("gained"), F.sum("lost")).first()
+    return CO_USE_WEIGHT if gained and gained - lost > 2 * np.sqrt(gained + lost) else 0.0
+
+
+def skill_recommendation(bridge: DataFrame, n: int = 10) -> DataFrame:
+    """Ten suggested skills per holdout posting.
+
+    Holdout postings (id divisible by 5, two or more skills) hide their
+    largest skill id; every other bridge row trains. A candidate c scores
+    ``log pop(c) + w * sum over the posting's skills s of log lift(s, c)``; the
+    weight w is 0, which leaves popularity alone, unless co-use helps on
+    training postings. Popularity and lift form a K x K matrix (K training
+    skills, checked against a bound) that every task gets, and each task emits
+    only the top ``n``, so no row per (posting, candidate) is ever shuffled.
+    """
+    train, asked = _hide_largest(bridge.select("job_id", "skill_id").where("skill_id IS NOT NULL"), 0)
+    weight, model = co_use_weight(train, n), _co_use(train)
+
+    def suggest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            if len(pdf):
+                best = list(model.best(pdf["skills"], weight, n))
+                sizes = [len(b) for b in best]
+                ranks = np.concatenate([np.arange(1, size + 1) for size in sizes])
+                yield pd.DataFrame({"job_id": np.repeat(pdf["job_id"], sizes), "rank": ranks, "skill_id": np.concatenate(best)})
+
+    return asked.select("job_id", "skills").mapInPandas(suggest, "job_id long, rank int, skill_id long")
 
 
 def skill_clusters(bridge: DataFrame, skills: DataFrame, k: int = 12) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from martkit import schemas as S
 from martkit.operators.changefeed import apply_to_bridge, apply_to_postings, decisive_changes, quarantine, valid_changes
 from martkit.operators.merge import merge_changes, merged_snapshot
+from martkit.operators.quality import duplicate_keys
 from martkit.operators.relational import bounded_broadcast
 from martkit.plans.medians import counted_medians, recounted
 from martkit.plans.opportunity import opportunity_staging, refresh_snapshot, scored_postings, validate_snapshot
@@ -27,28 +28,34 @@ def to_fact_names(postings: DataFrame) -> DataFrame:
     return postings.withColumnRenamed("job_title", "job_title_long").select(*S.FACT_COLUMNS)
 
 
-def refresh_report(snapshot: DataFrame, snapshot_rows: int, staging_rows: int) -> DataFrame:
-    """(measure, row_count): rows of snapshot and staging, and postings per tier."""
-    totals = [("snapshot rows", snapshot_rows), ("staging rows", staging_rows)]
+def refresh_report(snapshot: DataFrame, snapshot_rows: int, staging_rows: int, repeated: int) -> DataFrame:
+    """(measure, row_count): rows of snapshot and staging, job_ids that occur more than once, and postings per tier."""
+    totals = [("snapshot rows", snapshot_rows), ("staging rows", staging_rows), ("repeated job_ids", repeated)]
     tiers = snapshot.groupBy(F.concat(F.lit("tier "), "opportunity_tier").alias("measure")).agg(F.count(F.lit(1)).alias("row_count"))
     return snapshot.sparkSession.createDataFrame(totals, "measure string, row_count bigint").unionByName(tiers)
 
 
-def refresh_opportunity_mart(store: TableStore, fact: DataFrame, as_of: dt.date, earlier: Staged | None = None) -> dict[str, int]:
+def refresh_opportunity_mart(
+    store: TableStore, fact: DataFrame, as_of: dt.date, earlier: Staged | None = None, refuse_repeated: bool = True
+) -> dict[str, int]:
     """Rescore the current postings ``fact`` and merge them into the stored snapshot.
 
     Staging scores are written once and reused by the merge and the count
     check. The merge result is checkpointed, then the new snapshot and the
     change set are staged, the snapshot's key is checked, and staging,
     snapshot, change set and report are committed together, with the tables
-    that ``earlier`` holds. Returns row counts.
+    that ``earlier`` holds. Without ``refuse_repeated``, job_ids that occur more
+    than once are counted in the report instead of stopping the refresh.
+    Returns row counts.
     """
     scores = store.stage({S.STAGING: opportunity_staging(fact)})
     classified = cut_lineage(refresh_snapshot(store.read(S.SNAPSHOT), scores.read(S.STAGING), as_of).classified)
     merged = store.stage({S.SNAPSHOT: merged_snapshot(classified), CHANGES: merge_changes(classified)})
     snapshot = merged.read(S.SNAPSHOT)
-    validate_snapshot(snapshot)
-    rows = refresh_report(snapshot, merged.row_counts()[S.SNAPSHOT], scores.row_counts()[S.STAGING])
+    if refuse_repeated:
+        validate_snapshot(snapshot)
+    repeated = 0 if refuse_repeated else duplicate_keys(snapshot, ["job_id"]).count()
+    rows = refresh_report(snapshot, merged.row_counts()[S.SNAPSHOT], scores.row_counts()[S.STAGING], repeated)
     report = store.stage({S.REFRESH_REPORT: rows})
     versions = (earlier.versions if earlier else {}) | scores.versions | merged.versions | report.versions
     return Staged(store, versions).commit()
@@ -74,12 +81,13 @@ def stage_feed(store: TableStore, changes: DataFrame) -> Staged:
 def tier_movement(before: DataFrame, after: DataFrame, changes: DataFrame) -> DataFrame:
     """Postings per tier before and after a refresh, and how many the feed left alone.
 
-    A null tier stands for a posting that one of the snapshots lacks.
+    A null tier stands for a posting that one of the snapshots lacks. A job_id
+    that occurs more than once counts once per pair of tiers.
     """
     old = before.select("job_id", F.col("opportunity_tier").alias("tier_before"))
     new = after.select("job_id", F.col("opportunity_tier").alias("tier_after"))
     touched = valid_changes(changes).select("job_id").distinct().withColumn("_touched", F.lit(True))
-    moved = old.join(new, "job_id", "full").join(touched, "job_id", "left")
+    moved = old.join(new, "job_id", "full").join(touched, "job_id", "left").distinct()
     return moved.groupBy("tier_before", "tier_after").agg(
         F.count(F.lit(1)).alias("postings"), F.count_if(F.col("_touched").isNull()).alias("untouched_postings")
     )

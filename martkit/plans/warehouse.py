@@ -16,7 +16,8 @@ from martkit.operators.quality import (
     primary_key_violations,
 )
 from martkit.operators.relational import labelled_counts, rename_select, union_all
-from martkit.sources.store import TableStore
+from martkit.sources.colocated import stage_bucketed, read_colocated
+from martkit.sources.store import Staged, TableStore
 
 
 @dataclass
@@ -41,8 +42,8 @@ class StarSchema:
         return cls(
             store.read(S.DIM_COMPANY),
             store.read(S.DIM_SKILLS),
-            store.read(S.FACT_POSTINGS),
-            store.read(S.BRIDGE),
+            read_colocated(store, S.FACT_POSTINGS),
+            read_colocated(store, S.BRIDGE),
         )
 
 
@@ -148,9 +149,12 @@ def load_star_schema(store: TableStore, star: StarSchema) -> dict[str, int]:
 
     The checks read the staged Parquet (key columns only), so a CSV source
     is parsed once. On a violation nothing becomes visible and the earlier
-    tables stay current.
+    tables stay current. Postings and their skills are bucketed by job_id, so
+    the marts join them without a shuffle.
     """
-    staged = store.stage(star.as_tables())
+    dimensions = store.stage({S.DIM_COMPANY: star.company, S.DIM_SKILLS: star.skills})
+    by_job = stage_bucketed(store, {S.FACT_POSTINGS: star.fact, S.BRIDGE: star.bridge}, "job_id")
+    staged = Staged(store, dimensions.versions | by_job.versions)
     validate_star_schema(StarSchema(*(staged.read(name) for name in star.as_tables())))
     return staged.commit()
 

@@ -6,8 +6,8 @@ postings are rebuilt from the base postings and all logged changes of
 batches up to it, rescored, and merged into the previous snapshot with the
 date of the batch's newest change. The snapshot and the number of the last
 merged batch are committed together, so a restart neither skips nor repeats
-a batch. A delivery batch is expected to arrive whole within one
-micro-batch (one file per delivery).
+a batch. Rows of a batch that was merged before start the merges over from the
+initial snapshot, so the result does not depend on how the feed was split.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ class BatchOrderRefresher:
         self.base = postings.select(*S.RAW_POSTING_COLUMNS)
         self.as_of = as_of
         self.change_schema = change_schema
-        self.names = {k: f"{prefix}.{k}" for k in ("snapshot", "changes", "batches", "progress")}
+        self.names = {k: f"{prefix}.{k}" for k in ("initial", "snapshot", "changes", "batches", "progress")}
 
     def last_batch(self) -> int:
         row = self.store.read(self.names["progress"]).agg(F.max("batch_id")).first()
@@ -41,10 +41,11 @@ class BatchOrderRefresher:
     def initialize(self) -> None:
         if self.store.has(self.names["progress"]):
             return
-        snap = opportunity_snapshot(opportunity_staging(self.base), self.as_of)
+        first = self.store.stage({self.names["initial"]: opportunity_snapshot(opportunity_staging(self.base), self.as_of)})
+        first.commit()
         self.store.replace(
             {
-                self.names["snapshot"]: snap,
+                self.names["snapshot"]: first.read(self.names["initial"]),
                 self.names["changes"]: self.spark.createDataFrame([], self.change_schema),
                 self.names["batches"]: self.spark.createDataFrame([], "batch_id bigint, last_change timestamp_ntz"),
                 self.names["progress"]: self.spark.createDataFrame([(-1,)], "batch_id bigint"),
@@ -54,6 +55,9 @@ class BatchOrderRefresher:
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         if batch.isEmpty():
             return
+        known = self.store.read(self.names["changes"]).select("change_id")
+        if not batch.where(F.col("batch_id") <= self.last_batch()).join(known, "change_id", "left_anti").isEmpty():
+            self.store.replace({self.names["progress"]: self.spark.createDataFrame([(-1,)], "batch_id bigint")})
         self.store.append_rows(
             {
                 self.names["changes"]: batch.where(is_valid_change()),
@@ -74,7 +78,8 @@ class BatchOrderRefresher:
             )
             for row in pending:
                 postings = apply_to_postings(self.base, log.where(F.col("batch_id") <= row["batch_id"]))
-                merged = refresh_snapshot(self.snapshot(), opportunity_staging(postings), row["as_of"])
+                before = self.snapshot() if self.last_batch() >= 0 else self.store.read(self.names["initial"])
+                merged = refresh_snapshot(before, opportunity_staging(postings), row["as_of"])
                 self.store.replace(
                     {
                         self.names["snapshot"]: merged_snapshot(merged.classified),

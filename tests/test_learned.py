@@ -147,8 +147,9 @@ def test_title_classifier_accuracy(spark):
     assert acc >= 0.85 and acc >= majority
 
 
-def test_skill_recommendation_beats_popularity(spark):
-    bridge = _pdf(spark, "sf0.01", "skills_job_dim").drop_duplicates()
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_skill_recommendation_beats_popularity(spark, folder):
+    bridge = _pdf(spark, folder, "skills_job_dim").dropna().drop_duplicates()
     sizes = bridge.groupby("job_id").skill_id.agg(["size", "max"])
     hold = sizes[(sizes.index % 5 == 0) & (sizes["size"] >= 2)]
     hidden = set(zip(hold.index, hold["max"]))
@@ -159,7 +160,7 @@ def test_skill_recommendation_beats_popularity(spark):
     for j, s in zip(train.job_id, train.skill_id):
         if j in hold.index:
             remaining[j].add(s)
-    got = learned.skill_recommendation(spark, data_dir("sf0.01")).toPandas()
+    got = learned.skill_recommendation(spark, data_dir(folder)).toPandas()
     assert (got.groupby("job_id").skill_id.nunique() == 10).all()
     recs = got.groupby("job_id").skill_id.apply(set)
     assert set(recs.index) == set(hold.index)
