@@ -9,16 +9,17 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkit.llm.classes import linked_classes, shared_keys
 from martkit.llm.texts import SPACES, scratch_table
-from martkit.operators.edits import dense_row_numbers
 
 BITS = 128
 #: Most texts with one changed word stay within so many bits; unrelated ones differ in about 64.
 RADIUS = 10
+#: Parts that the documents are dealt to in order of their ids.
+STRETCHES = 1 << 12
 _PAIR_OF_BITS = (1 << 32) | 1
 
 
@@ -81,32 +82,60 @@ def near_fingerprints(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
     block = lambda b: F.substring("bits", 1 + cuts[b], cuts[b + 1] - cuts[b])
     tables = [F.xxhash64(F.lit(i), block(a), block(b)) for i, (a, b) in enumerate(combinations(range(blocks), 2))]
     bits = F.concat(*[F.lpad(F.conv(F.substring("fingerprint", at, 8), 16, 2), 32, "0") for at in range(1, 33, 8)])
-    different = scratch_table(prints.select("fingerprint").distinct().withColumn("bits", bits))
-    members = different.select(F.explode(F.array(*tables)).alias("key"), F.col("fingerprint").alias("id"))
-    classes = linked_classes(shared_keys(members), lambda pairs: pairs.where(differing_bits(F.col("a"), F.col("b")) <= radius))
-    smallest = classes.groupBy("class_id").agg(F.min("id").alias("smallest"))
-    return classes.join(smallest, "class_id").select("id", F.col("smallest").alias("class_id"))
+    # Numbers stand for the fingerprints in the tables, which hold each one many times.
+    numbered = scratch_table(prints.select("fingerprint").distinct().withColumn("id", F.monotonically_increasing_id()))
+    members = numbered.withColumn("bits", bits).select(F.explode(F.array(*tables)).alias("key"), "id")
+
+    def verify(pairs: DataFrame) -> DataFrame:
+        side = lambda end, name: numbered.select(F.col("id").alias(end), F.col("fingerprint").alias(name))
+        both = pairs.join(side("a", "x"), "a").join(side("b", "y"), "b")
+        return both.where(differing_bits(F.col("x"), F.col("y")) <= radius).select("a", "b")
+
+    classes = linked_classes(shared_keys(members), verify).join(numbered, "id")
+    smallest = classes.groupBy("class_id").agg(F.min("fingerprint").alias("smallest"))
+    return classes.join(smallest, "class_id").select(F.col("fingerprint").alias("id"), F.col("smallest").alias("class_id"))
+
+
+def _stretches(ids: DataFrame) -> list[int]:
+    """Ascending first ids of up to ``STRETCHES`` stretches with about as many documents each."""
+    shares = [i / STRETCHES for i in range(1, STRETCHES)]
+    lowest, cuts = ids.agg(F.min("doc_id"), F.percentile_approx("doc_id", shares, 8 * STRETCHES)).first()
+    return [] if lowest is None else sorted({lowest, *cuts})
+
+
+def _stretch_of(doc_id: Column, starts: list[int]) -> Column:
+    """Number of the stretch that an id lies in, by binary search."""
+    known = F.split(F.lit(",".join(map(str, starts))), ",").cast("array<bigint>")
+    steps = F.array(*[F.lit(1 << bit) for bit in reversed(range(len(starts).bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda at, step: at + F.when(F.get(known, at + step) <= doc_id, step).otherwise(0))
 
 
 def spliced_texts(documents: DataFrame) -> DataFrame:
-    """(doc_id, next_id, n_chars, text, edited) for measuring the fingerprints.
+    """(stretch, doc_id, next_id, n_chars, text, edited) for measuring the fingerprints.
 
     ``edited`` is the text with its last half replaced by as many characters
     from the start of the next document, or all it has; the first document
-    follows the last one.
+    follows the last one. Of rows that share a doc_id, the first text in order counts.
+
+    Texts are shuffled once, by stretches of ids. The first document of each
+    stretch is also sent to the one before, whose last document it follows.
     """
     docs = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    sizes = docs.groupBy("doc_id").agg(F.max(F.length("text")).cast("long").alias("n_chars"))
-    placed = scratch_table(dense_row_numbers(sizes, ["doc_id"], "place"))
-    after = placed.select(F.col("doc_id").alias("next_id"), F.col("place").alias("next_place"))
-    follows = scratch_table(
-        placed.join(after, F.col("place") % placed.count() + 1 == F.col("next_place")).select("doc_id", "next_id", "n_chars")
-    )
-    half = F.floor(F.col("n_chars") / 2).cast("int")
-    tails = docs.withColumnRenamed("doc_id", "next_id").join(follows, "next_id")
-    tails = tails.select("doc_id", "next_id", "n_chars", F.left("text", half).alias("tail"))
-    edited = F.concat(F.left("text", F.col("n_chars").cast("int") - half), F.col("tail"))
-    return docs.join(tails, "doc_id").select("doc_id", "next_id", "n_chars", "text", edited.alias("edited"))
+    starts = _stretches(docs.select("doc_id")) or [0]
+    placed = docs.withColumn("stretch", _stretch_of(F.col("doc_id"), starts))
+    first = F.col("doc_id") == F.get(F.split(F.lit(",".join(map(str, starts))), ",").cast("array<bigint>"), F.col("stretch"))
+    own = F.struct("stretch", F.lit(False).alias("follows"))
+    before = F.struct(F.pmod(F.col("stretch") - 1, F.lit(len(starts))).alias("stretch"), F.lit(True).alias("follows"))
+    sent = placed.select("doc_id", "text", F.explode(F.when(first, F.array(own, before)).otherwise(F.array(own))).alias("to"))
+    group = Window.partitionBy("stretch").orderBy("follows", "doc_id", "text")
+    ordered = sent.select("to.stretch", "to.follows", "doc_id", "text")
+    repeats = (F.lag("doc_id").over(group) == F.col("doc_id")) & (F.lag("follows").over(group) == F.col("follows"))
+    single = ordered.withColumn("repeats", F.coalesce(repeats, F.lit(False))).where("NOT repeats")
+    after = single.withColumns({"next_id": F.lead("doc_id").over(group), "next_text": F.lead("text").over(group)}).where("NOT follows")
+    size = F.length("text")
+    half = F.floor(size / 2).cast("int")
+    edited = F.concat(F.left("text", size - half), F.left("next_text", half))
+    return after.select("stretch", "doc_id", "next_id", size.cast("long").alias("n_chars"), "text", edited.alias("edited"))
 
 
 def fingerprint_report(documents: DataFrame, radius: int = RADIUS) -> DataFrame:
@@ -116,12 +145,13 @@ def fingerprint_report(documents: DataFrame, radius: int = RADIUS) -> DataFrame:
     edited_fingerprint, near_edited and near_next (share of bits equal to the
     edited text's and the next document's), and near_class, the smallest doc_id
     that steps of at most ``radius`` bits reach. A null text counts as empty;
-    rows without doc_id have no place in the order and are left out.
+    rows without doc_id have no place in the order and are left out. Rows that
+    share a doc_id give one row.
     """
     spliced = spliced_texts(documents)
     both = F.explode(F.array(F.struct(F.lit(False).alias("is_edited"), "text"), F.struct(F.lit(True).alias("is_edited"), F.col("edited").alias("text"))))
-    facts = ["doc_id", "next_id", "n_chars", "edited_sha256"]
-    texts = spliced.select("doc_id", "next_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), both.alias("t"))
+    facts = ["stretch", "doc_id", "next_id", "n_chars", "edited_sha256"]
+    texts = spliced.select("stretch", "doc_id", "next_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), both.alias("t"))
     prints = fingerprints(texts.select(*facts, "t.is_edited", "t.text"), [*facts, "is_edited"])
     one = lambda edited: F.max(F.when(F.col("is_edited") == edited, F.col("fingerprint")))
     found = scratch_table(prints.groupBy(*facts).agg(one(False).alias("fingerprint"), one(True).alias("edited_fingerprint")))

@@ -170,3 +170,20 @@ def test_fingerprint_report_follows_edits(spark):
         same_text[text].add(row.fingerprint)
     assert all(len(prints) == 1 for prints in same_text.values())
     assert sum(r.near_edited for r in rows) > sum(r.near_next for r in rows) + 0.1 * len(rows)
+
+
+def test_each_text_is_edited_with_the_next(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "STRETCHES", 4)
+    texts = {3: "abcdefgh", 5: "", 9: None, 10: "xy", 12: "12345", 20: "ünï", 21: "q", 40: "last one"}
+    rows = [*texts.items(), (12, "12345"), (None, "no place")]
+    docs = spark.createDataFrame(rows, "doc_id int, text string").repartition(3)
+    found = {r.doc_id: (r.next_id, r.edited) for r in simhash.spliced_texts(docs).collect()}
+    ids = sorted(texts)
+    for doc, following in zip(ids, ids[1:] + ids[:1]):
+        text, after = texts[doc] or "", texts[following] or ""
+        half = len(text) // 2
+        assert found[doc] == (following, text[: len(text) - half] + after[:half])
+    assert len(found) == len(texts)
+    assert simhash.fingerprint_report(docs).count() == len(texts)
+    assert simhash.spliced_texts(docs.limit(0)).count() == 0
+    assert simhash.spliced_texts(docs.where("doc_id = 40")).first().edited == "lastlast"
