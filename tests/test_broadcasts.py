@@ -5,7 +5,11 @@ from __future__ import annotations
 import contextlib
 import io
 
+from pyspark.sql import functions as F
+
+from martkit import schemas as S
 from martkit.operators import relational
+from martkit.plans.flat import build_flat_mart
 
 
 def plan(df) -> str:
@@ -15,6 +19,23 @@ def plan(df) -> str:
     return out.getvalue()
 
 
+def bridge(spark):
+    return spark.range(1000).select(F.col("id").alias("job_id"), (F.col("id") % 7).alias("skill_id"))
+
+
+def fact(spark):
+    columns = ", ".join(f"cast(null as {kind}) {name}" for name, kind in S.FACT_TYPES.items() if name not in ("job_id", "company_id"))
+    return spark.range(10).selectExpr("id job_id", "id company_id", columns.split(", ")[0], *columns.split(", ")[1:])
+
+
 def test_ids_above_the_bound_are_not_broadcast(spark):
     joined = spark.range(100).join(relational.bounded_broadcast(spark.range(50), max_rows=10), "id")
     assert "Broadcast" not in plan(joined) and joined.count() == 50
+
+
+def test_flat_mart_shuffles_a_large_company_dimension(spark):
+    companies = spark.range(400_000).selectExpr("id company_id", "'x' company_name")
+    skills = spark.createDataFrame([], "skill_id long, skill_name string, skill_type string")
+    mart = build_flat_mart(fact(spark), companies, bridge(spark), skills)
+    joins = [line for line in plan(mart).splitlines() if "company_id_1" in line and "Join" in line]
+    assert joins and not any("Broadcast" in line for line in joins)
