@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import contextlib
 import io
+import os
+import tempfile
 
 from pyspark.sql import functions as F
 
 from martkit import schemas as S
 from martkit.operators import relational
 from martkit.plans.flat import build_flat_mart
+from martkit.sources.store import TableStore
+from martkit.streaming import maintain
 
 
 def plan(df) -> str:
@@ -39,3 +43,12 @@ def test_flat_mart_shuffles_a_large_company_dimension(spark):
     mart = build_flat_mart(fact(spark), companies, bridge(spark), skills)
     joins = [line for line in plan(mart).splitlines() if "company_id_1" in line and "Join" in line]
     assert joins and not any("Broadcast" in line for line in joins)
+
+
+def test_maintained_tables_shuffle_many_touched_jobs(spark):
+    store = TableStore(spark, os.path.join(tempfile.mkdtemp(prefix="store-"), "wh"))
+    store.replace({"live.touched": spark.range(300_000).withColumnRenamed("id", "job_id"), "live.postings_changed": spark.range(5).withColumnRenamed("id", "job_id")})
+    sink = maintain.FeedMaintainer.__new__(maintain.FeedMaintainer)
+    sink.store, sink.names = store, {"touched": "live.touched", "postings_changed": "live.postings_changed"}
+    merged = sink._merged(spark.range(300_002).withColumnRenamed("id", "job_id"), "postings_changed")
+    assert "Broadcast" not in plan(merged) and merged.count() == 7
