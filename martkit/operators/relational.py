@@ -8,6 +8,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Rows of the largest table in one task of a join or grouping on a key with many values.
+ROWS_PER_PARTITION = 500_000
+
 
 def nest_children(
     children: DataFrame,
@@ -78,6 +81,26 @@ def rename_select(df: DataFrame, renames: Mapping[str, str], types: Mapping[str,
     return df.select(*cols)
 
 
+def partitions_for(*tables: DataFrame) -> int:
+    """Number of shuffle partitions that keeps each one's share of the largest table bounded.
+
+    At least as many as the session's default. The rows are counted, which
+    for Parquet reads no columns.
+    """
+    default = int(tables[0].sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(default, *[-(-table.count() // ROWS_PER_PARTITION) for table in tables])
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle ``df`` by ``keys`` into as many partitions as its rows need.
+
+    A following join or grouping on the keys works in these partitions, so its
+    tasks become more, not larger, as the table grows. Meant for keys with many
+    values: rows are not combined before the shuffle.
+    """
+    return df.repartition(partitions_for(df), *keys)
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000, materialize: bool = False) -> DataFrame:
     """Broadcast ``df`` only after checking it has at most ``max_rows`` rows.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from martkit.functions.columns import TIER_HIGH, month_start, normalize_name, year_quarter
 from martkit.operators.changefeed import is_valid_change
-from martkit.operators.relational import bounded_broadcast, top_n_per_group
+from martkit.operators.relational import bounded_broadcast, spread, top_n_per_group
 from martkit.operators.stats import exact_median, exact_percentiles
 
 MAX_BROADCAST_DIM = 1_000_000
@@ -197,7 +197,7 @@ def _bridge_months(fact: DataFrame, bridge: DataFrame) -> DataFrame:
     months = fact.where(F.col("job_posted_date").isNotNull()).select(
         "job_id", month_start("job_posted_date").alias("month_start_date")
     )
-    return bridge.select("job_id", "skill_id").join(months, "job_id", "inner")
+    return spread(bridge.select("job_id", "skill_id"), "job_id").join(months, "job_id", "inner")
 
 
 def monthly_skill_counts(fact: DataFrame, bridge: DataFrame) -> DataFrame:
@@ -246,11 +246,16 @@ def skill_demand_quarterly(demand: DataFrame) -> DataFrame:
 
 
 def skill_type_demand_monthly(fact: DataFrame, bridge: DataFrame, skills: DataFrame) -> DataFrame:
-    """Distinct postings and posting-skill rows per skill type and month."""
+    """Distinct postings and posting-skill rows per skill type and month.
+
+    The rows lie together by posting, so each posting is counted once where it
+    is, and only counts are shuffled.
+    """
     types = bounded_broadcast(skills.select("skill_id", "skill_type").dropDuplicates(["skill_id"]), MAX_BROADCAST_DIM)
     rows = _bridge_months(fact, bridge).join(types, "skill_id", "left")
-    return rows.groupBy("skill_type", "month_start_date").agg(
-        F.count_distinct("job_id").alias("postings"), F.count(F.lit(1)).alias("pair_rows")
+    per_posting = rows.groupBy("job_id", "skill_type", "month_start_date").agg(F.count(F.lit(1)).alias("_n"))
+    return per_posting.groupBy("skill_type", "month_start_date").agg(
+        F.count(F.lit(1)).alias("postings"), F.sum("_n").alias("pair_rows")
     )
 
 
