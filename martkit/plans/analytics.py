@@ -44,7 +44,7 @@ def posting_skill_pairs(bridge: DataFrame) -> DataFrame:
     de-duplication and is reused by the following join on job_id, so
     removing repeated rows costs no extra shuffle.
     """
-    return bridge.select("job_id", "skill_id").repartition("job_id").dropDuplicates(["job_id", "skill_id"])
+    return spread(bridge.select("job_id", "skill_id"), "job_id").dropDuplicates(["job_id", "skill_id"])
 
 
 def company_leaderboard(fact: DataFrame, company: DataFrame, n: int = 20) -> DataFrame:

@@ -28,6 +28,10 @@ def bridge(spark):
     return spark.range(1000).select(F.col("id").alias("job_id"), (F.col("id") % 7).alias("skill_id"))
 
 
+def test_posting_skill_pairs_get_more_tasks_with_more_rows(spark, small_partitions):
+    assert analytics.posting_skill_pairs(bridge(spark)).rdd.getNumPartitions() == 20
+
+
 def test_skill_types_count_each_posting_once(spark, small_partitions):
     pairs = spark.createDataFrame([(1, 1), (1, 2), (1, 3), (2, 1)], "job_id long, skill_id long")
     postings = spark.sql("SELECT id job_id, timestamp_ntz'2024-05-06 07:08:09' job_posted_date FROM range(1, 3)")
