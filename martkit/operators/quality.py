@@ -14,6 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martkit.operators.relational import ROWS_PER_PARTITION, spread
+
 
 class ValidationError(RuntimeError):
     """A table failed its key or not-null checks; nothing was written."""
@@ -28,12 +30,14 @@ def primary_key_violations(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Key values that occur more than once or have a null part, with counts.
 
     All keys with a null part in the same positions and equal other parts
-    form one row (grouping treats nulls as equal).
+    form one row (grouping treats nulls as equal). Keys are nearly all
+    different, so they are shuffled before they are counted.
     """
     keys = list(keys)
     any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
     return (
-        df.groupBy(*keys)
+        spread(df.select(*keys), *keys)
+        .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("row_count"))
         .where((F.col("row_count") > 1) | any_null)
     )
@@ -60,13 +64,13 @@ def foreign_key_violations(
     """Non-null child values without a parent, with their child row counts.
 
     Children are counted per value first, so the anti join sees one row per
-    distinct value instead of every child row.
+    distinct value instead of every child row. With many parents the values
+    are spread over more tasks before that.
     """
-    counted = (
-        child.where(F.col(child_key).isNotNull())
-        .groupBy(child_key)
-        .agg(F.count(F.lit(1)).alias("row_count"))
-    )
+    values = child.where(F.col(child_key).isNotNull()).select(child_key)
+    if parent.count() > ROWS_PER_PARTITION:
+        values = spread(values, child_key)
+    counted = values.groupBy(child_key).agg(F.count(F.lit(1)).alias("row_count"))
     parents = parent.select(F.col(parent_key).alias(child_key))
     return counted.join(parents, child_key, "left_anti")
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martkit.operators import relational
+from martkit.operators.quality import primary_key_violations
 from martkit.plans import analytics
 
 
@@ -32,6 +33,13 @@ def test_posting_skill_pairs_get_more_tasks_with_more_rows(spark, small_partitio
     assert analytics.posting_skill_pairs(bridge(spark)).rdd.getNumPartitions() == 20
 
 
+def test_key_checks_get_more_tasks_with_more_rows(spark, small_partitions):
+    twice = bridge(spark).unionByName(bridge(spark).where("job_id < 3"))
+    found = primary_key_violations(twice, ["job_id"])
+    assert found.rdd.getNumPartitions() == 21
+    assert sorted(tuple(r) for r in found.collect()) == [(0, 2), (1, 2), (2, 2)]
+
+
 def test_skill_types_count_each_posting_once(spark, small_partitions):
     pairs = spark.createDataFrame([(1, 1), (1, 2), (1, 3), (2, 1)], "job_id long, skill_id long")
     postings = spark.sql("SELECT id job_id, timestamp_ntz'2024-05-06 07:08:09' job_posted_date FROM range(1, 3)")
