@@ -12,6 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from martkit.operators.relational import partitions_for
 from martkit.sources.store import Staged, TableStore, new_version
 
 BUCKETS = "martkit.buckets"
@@ -25,9 +26,9 @@ def stage_bucketed(store: TableStore, tables: Mapping[str, DataFrame], key: str,
     """Write tables as uncommitted versions in ``buckets`` sorted files by ``key``.
 
     Tables with the same number of buckets can be joined on ``key`` file by
-    file. By default there are as many buckets as shuffle partitions.
+    file. By default there are as many buckets as the largest table needs.
     """
-    buckets = buckets or int(store.spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = buckets or partitions_for(*tables.values())
     versions = {}
     for name, df in tables.items():
         version, seen = new_version(), Observation()

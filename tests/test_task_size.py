@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import contextlib
 import io
+import os
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +13,8 @@ from pyspark.sql import functions as F
 from martkit.operators import relational
 from martkit.operators.quality import primary_key_violations
 from martkit.plans import analytics
+from martkit.sources.colocated import BUCKETS, stage_bucketed
+from martkit.sources.store import TableStore
 
 
 def plan(df) -> str:
@@ -40,6 +44,12 @@ def test_key_checks_get_more_tasks_with_more_rows(spark, small_partitions):
     assert sorted(tuple(r) for r in found.collect()) == [(0, 2), (1, 2), (2, 2)]
 
 
+def test_buckets_follow_the_largest_table(spark, small_partitions):
+    store = TableStore(spark, os.path.join(tempfile.mkdtemp(prefix="store-"), "wh"))
+    staged = stage_bucketed(store, {"dw.small": bridge(spark).limit(5), "dw.large": bridge(spark)}, "job_id")
+    assert {staged.read(name).schema["job_id"].metadata[BUCKETS] for name in ("dw.small", "dw.large")} == {20}
+
+
 def test_skill_types_count_each_posting_once(spark, small_partitions):
     pairs = spark.createDataFrame([(1, 1), (1, 2), (1, 3), (2, 1)], "job_id long, skill_id long")
     postings = spark.sql("SELECT id job_id, timestamp_ntz'2024-05-06 07:08:09' job_posted_date FROM range(1, 3)")
