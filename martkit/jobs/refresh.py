@@ -11,7 +11,7 @@ from martkit import schemas as S
 from martkit.jobs.common import DELIVERED_AT, INITIAL_AS_OF, REFRESH_AS_OF, changed_bridge, changed_postings, raw, star
 from martkit.operators.changefeed import quarantine
 from martkit.operators.quality import duplicate_keys
-from martkit.operators.relational import union_all
+from martkit.operators.relational import spread, union_all
 from martkit.plans import opportunity as opp
 from martkit.plans.audit import Step, run_steps
 from martkit.plans.delivery import as_change_feed, posting_differences
@@ -107,7 +107,7 @@ def snapshot_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     initial = cut_lineage(opp.opportunity_snapshot(opp.opportunity_staging(star(spark, data_dir).fact), INITIAL_AS_OF))
     rescored = opp.opportunity_staging(changed_postings(spark, data_dir))
-    snapshots = {"initial": initial, "refreshed": opp.refresh_snapshot(initial, rescored, REFRESH_AS_OF).snapshot}
+    snapshots = {"initial": spread(initial.select("job_id"), "job_id"), "refreshed": opp.refresh_snapshot(initial, rescored, REFRESH_AS_OF).snapshot}
     return union_all(
         [duplicate_keys(df, ["job_id"]).select(F.lit(name).alias("snapshot"), "job_id", "row_count") for name, df in snapshots.items()]
     )

@@ -17,6 +17,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martkit.operators.relational import spread
+
 INSERT, UPDATE, DELETE = "INSERT", "UPDATE", "DELETE"
 
 
@@ -53,7 +55,7 @@ def merge_classify(
         F.lit(True).alias("_in_t"),
     )
     s = source.select(F.col(key), *[F.col(c).alias(_s(c)) for c in values], F.lit(True).alias("_in_s"))
-    j = t.join(s, key, "full")
+    j = spread(t, key).join(s, key, "full")
     in_t, in_s = F.col("_in_t").isNotNull(), F.col("_in_s").isNotNull()
     cond = guard(lambda c: F.col(_t(c)), lambda c: F.col(_s(c)))
     action = (

@@ -12,7 +12,7 @@ from martkit import schemas as S
 from martkit.functions.columns import flag_or_false, indicator, tier_of
 from martkit.operators.merge import merge_changes, merge_classify, merged_snapshot, tier_changed
 from martkit.operators.quality import ValidationError
-from martkit.operators.relational import bounded_broadcast
+from martkit.operators.relational import bounded_broadcast, spread
 from martkit.operators.stats import exact_median
 
 # Per-group results (medians per title) above this many rows are joined by shuffle.
@@ -103,7 +103,8 @@ def validate_snapshot(snapshot: DataFrame) -> None:
     One grouping by job_id answers all three checks in a single job.
     """
     bad = (
-        snapshot.groupBy("job_id")
+        spread(snapshot.select("job_id", "snapshot_date"), "job_id")
+        .groupBy("job_id")
         .agg(F.count(F.lit(1)).alias("row_count"), F.count_if(F.col("snapshot_date").isNull()).alias("no_date"))
         .where((F.col("row_count") > 1) | F.col("job_id").isNull() | (F.col("no_date") > 0))
         .limit(5)
