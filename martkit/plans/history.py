@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkit import schemas as S
-from martkit.operators.changefeed import valid_changes
+from martkit.operators.changefeed import beside_changes, valid_changes
+from martkit.operators.relational import partitions_for
 from martkit.operators.stats import exact_median
 from martkit.plans.medians import salary_counts
 from martkit.plans.opportunity import scored_postings
@@ -49,7 +50,7 @@ def posting_stretches(postings: DataFrame, changes: DataFrame) -> DataFrame:
     columns = S.POSTING_ATTRIBUTES
     newest = F.max(F.struct("changed_at", "change_id", "op", *columns)).alias("change")
     changed = valid_changes(changes).groupBy("job_id", "batch_id").agg(newest)
-    marked = postings.join(changed.select("job_id").distinct().withColumn("changed", F.lit(True)), "job_id", "left")
+    marked = beside_changes(postings, changes).join(changed.select("job_id").distinct().withColumn("changed", F.lit(True)), "job_id", "left")
     still = marked.where("changed IS NULL").select(
         "job_id", F.lit(0).cast("long").alias("from_batch"), F.lit(_NEVER).alias("to_batch"), F.lit(False).alias("deleted"), F.lit(False).alias("changed"), *columns
     )
@@ -108,7 +109,7 @@ def snapshot_history(postings: DataFrame, changes: DataFrame, start: dt.date) ->
     gone = stretches.where("deleted").select("job_id", "from_batch")
     by_batch = Window.partitionBy("job_id").orderBy("from_batch")
     moving = scores.where(~settled).unionByName(gone, allowMissingColumns=True)
-    moving = moving.withColumn("before", F.lag("opportunity_tier").over(by_batch))
+    moving = moving.repartition(partitions_for(postings), "job_id").withColumn("before", F.lag("opportunity_tier").over(by_batch))
     events = moving.where(~F.col("opportunity_tier").eqNullSafe(F.col("before")))
     events = events.withColumn("to_batch", F.lead("from_batch", 1, _NEVER).over(by_batch)).where("opportunity_tier IS NOT NULL")
     versions = scores.where(settled).unionByName(events.select(*scores.columns))
