@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from martkit.functions.columns import TIER_HIGH, month_start, normalize_name, year_quarter
 from martkit.operators.changefeed import is_valid_change
-from martkit.operators.relational import bounded_broadcast, spread, top_n_per_group
+from martkit.operators.relational import bounded_broadcast, partitions_for, spread, top_n_per_group
 from martkit.operators.stats import exact_median, exact_percentiles
 
 MAX_BROADCAST_DIM = 1_000_000
@@ -409,7 +409,9 @@ def skill_demand_by_company_size(fact: DataFrame, bridge: DataFrame, skills: Dat
     sizes = fact.where("company_id IS NOT NULL").groupBy("company_id").agg(F.count(F.lit(1)).alias("_size"))
     sizes = bounded_broadcast(sizes.select("company_id", band.alias("size_band")), MAX_BROADCAST_DIM, materialize=True)
     jobs = fact.select("job_id", "company_id").join(sizes, "company_id", "left").fillna("unknown", ["size_band"])
-    per_company = bridge.join(jobs, "job_id").groupBy("skill_id", "size_band", "company_id").agg(F.count(F.lit(1)).alias("_n"))
+    asked = spread(bridge.select("job_id", "skill_id"), "job_id").join(jobs, "job_id").select("skill_id", "size_band", "company_id")
+    asked = asked.repartition(partitions_for(bridge), "skill_id", "company_id")
+    per_company = asked.groupBy("skill_id", "size_band", "company_id").agg(F.count(F.lit(1)).alias("_n"))
     per_band = per_company.groupBy("skill_id", "size_band").agg(F.sum("_n").alias("postings"), F.count("company_id").alias("companies"))
     share = F.col("postings") / F.sum("postings").over(Window.partitionBy("skill_id"))
     return per_band.withColumn("share", share).join(skills.select("skill_id", "skill_name"), "skill_id", "left").select(
