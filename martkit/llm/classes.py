@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkit.llm.texts import scratch_table
@@ -37,15 +37,21 @@ def _components(links: DataFrame) -> DataFrame:
     return scratch_table(found.unionByName(outer))
 
 
-def shared_keys(members: DataFrame) -> DataFrame:
+def shared_keys(members: DataFrame, kind: Column | None = None, least: Column | None = None) -> DataFrame:
     """(key, id, leader, members) of the items that share a key with others, leaders left out.
 
     ``members`` has one row (``key``, ``id``) per key of an item; repeated rows
-    count once.
+    count once. Where linked items are known to share several keys, ``kind``
+    sorts the keys and ``least`` (computed from ``kind``) is how many of one kind
+    they have in common. Items that share fewer with all others are left out.
     """
     group = Window.partitionBy("key")
     spread = members.withColumn("low", F.min("id").over(group)).withColumn("high", F.max("id").over(group))
     shared = scratch_table(spread.where("low < high").select("key", "id").distinct())
+    if kind is not None:
+        sorted_keys = shared.withColumn("kind", kind)
+        enough = sorted_keys.groupBy("id", "kind").agg(F.count("*").alias("n")).where(F.col("n") >= least).select("id", "kind")
+        shared = scratch_table(sorted_keys.join(enough, ["id", "kind"]).select("key", "id"))
     partners = shared.join(shared.groupBy("key").agg(F.count("*").alias("n")), "key").groupBy("id").agg(F.sum("n").alias("partners"))
     ranked = shared.join(partners, "id")
     leaders = ranked.groupBy("key").agg(F.max(F.struct("partners", "id"))["id"].alias("leader"), F.count("*").alias("members"))

@@ -9,9 +9,13 @@ distinct shingles. The join is exact and works on parity sketches:
 - A set is dealt by hash into blocks; each shingle flips one bit of its block's
   sketch. Differing bits never outnumber differing shingles, so at least
   (blocks - d) blocks of two linked sets are equal.
-- Blocks with few shingles are equal by chance. There are enough blocks that
-  more than d of them are well filled, hence linked sets share a well-filled
-  one; a set that lacks these offers all its blocks.
+- Blocks with few shingles are equal by chance. There are enough blocks that at
+  least d + c of them are well filled, hence linked sets share c well-filled
+  ones. As all but d of a set's well-filled blocks are shared, c are also among
+  the first d + c of both sets in any common order, and a set offers only these.
+  A set with fewer well-filled blocks offers all its blocks.
+- A set with fewer than c equal blocks is linked with nothing: texts that share a
+  passage only are left out before their texts are fetched.
 - Equal blocks give candidates, which are verified on the texts.
 - Edited copies of one text share most blocks, also where they are too far from
   each other to link. They are told apart by their difference from that text:
@@ -35,6 +39,9 @@ from martkit.llm.classes import linked_classes, shared_keys, within_groups
 from martkit.llm.texts import mix, scratch_table, shingle_sets
 
 _MOST_FILLED = 6
+_MOST_COMMON = 8
+#: Lowest bits of a key: twice the least number of common keys, and the parity of the band.
+_BAND_BITS = 31
 #: Groups of a key up to this size are compared pair by pair, which is less work than taking differences.
 _FEW = 8
 
@@ -49,26 +56,31 @@ def band_edges(percent: int, upto: int) -> tuple[int, ...]:
 
 
 @lru_cache(maxsize=4096)
-def band_plan(percent: int, low: int) -> tuple[int, int, int]:
-    """(d, blocks, least shingles of a well-filled block) of the band that begins at ``low``.
+def band_plan(percent: int, low: int) -> tuple[int, int, int, int]:
+    """(d, blocks, least shingles of a well-filled block, common) of the band that begins at ``low``.
 
     d: most shingles in which a set of the band and a linked one of at least its
-    size can differ.
+    size can differ. common: least number of keys that two such sets share.
     """
     small = 100 * low // percent
     large = 100 * small // percent
     differ = (small + large) * (100 - percent) // (100 + percent)
+    common = min(_MOST_COMMON, 1 + differ // 4)
     for filled in range(_MOST_FILLED, 1, -1):
-        for blocks in range(differ + 1, 5 * (differ + 1) // 2 + 1, max(1, differ // 20)):
+        for blocks in range(differ + common, 5 * (differ + common) // 2 + 1, max(1, differ // 20)):
             mean = low / blocks
             sparse = sum(math.exp(-mean) * mean**i / math.factorial(i) for i in range(filled))
-            if blocks * (1 - sparse) - 2 * math.sqrt(blocks * sparse * (1 - sparse)) >= differ + 1:
-                return differ, blocks, filled
-    return differ, 2 * (differ + 1), 1
+            if blocks * (1 - sparse) - 2 * math.sqrt(blocks * sparse * (1 - sparse)) >= differ + common:
+                return differ, blocks, filled, common
+    return differ, 2 * (differ + common), 1, common
 
 
 def sketch_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of a set's blocks, for its own size band and as the larger of two in the band below."""
+    """Keys of a set's blocks, for its own size band and as the larger of two in the band below.
+
+    The lowest bits of a key tell the band's parity and how many keys of the
+    band linked sets share at least.
+    """
     n = len(shingles)
     if not n:
         return np.zeros(0, np.uint64)
@@ -77,7 +89,7 @@ def sketch_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     bits = mix(shingles)
     keys = []
     for band in range(max(0, own - 1), own + 1):
-        differ, blocks, filled = band_plan(percent, edges[band])
+        differ, blocks, filled, common = band_plan(percent, edges[band])
         if not differ:  # only equal sets can link
             continue
         block = ((shingles >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)  # ascends with the shingles
@@ -88,9 +100,13 @@ def sketch_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
         sketch[at] = np.bitwise_xor.reduceat(bits, begins)
         count[at] = np.diff(begins, append=n)
         offered = np.flatnonzero(count >= filled)
-        if len(offered) <= differ:
+        sparse = len(offered) < differ + common
+        if sparse:
             offered = np.arange(blocks)
-        keys.append(mix(sketch[offered] + mix((offered + (band << 32)).astype(np.uint64))))
+        found = mix(sketch[offered] + mix((offered + (band << 32)).astype(np.uint64)))
+        if not sparse:
+            found = np.partition(found, differ + common - 1)[: differ + common]
+        keys.append(found & ~np.uint64(_BAND_BITS) | np.uint64(2 * common + band % 2))
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 
@@ -204,7 +220,8 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     sets = scratch_table(docs.mapInArrow(_sets(words), "doc_id long, n_shingles long, set_id long"))
     first = scratch_table(sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_doc")))
 
-    shared = shared_keys(docs.mapInArrow(_keys(words, percent), "key long, id long"))
+    kind = F.col("key").bitwiseAND(_BAND_BITS)
+    shared = shared_keys(docs.mapInArrow(_keys(words, percent), "key long, id long"), kind, F.shiftright("kind", 1))
     wanted = shared.select(F.explode(F.array("id", "leader")).alias("set_id")).distinct().join(first, "set_id")
     wanted = scratch_table(wanted.select("set_id", F.col("first_doc").alias("doc_id")))
     texts = scratch_table(docs.join(wanted, "doc_id").dropDuplicates(["set_id"]).select("set_id", "text"))

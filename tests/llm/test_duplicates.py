@@ -80,6 +80,19 @@ def test_edited_copies_around_the_threshold_equal_brute_force(spark, words, perc
     assert {r.doc_id: r.component_id for r in found} == expected
 
 
+def test_texts_that_share_only_a_passage_are_left_out_early(spark, monkeypatch):
+    """Made-up texts of 300 words of their own and 30 common ones; two more are nearly equal."""
+    passage = " ".join(f"common{i}" for i in range(30))
+    texts = [" ".join(f"w{n}x{i}" for i in range(300)) + " " + passage for n in range(40)]
+    texts.append(texts[0] + " end")
+    seen, classes_of = [], jaccard.linked_classes
+    monkeypatch.setattr(jaccard, "linked_classes", lambda shared, *rest: seen.append(shared) or classes_of(shared, *rest))
+    found = {r.doc_id: r.component_id for r in jaccard.near_duplicates(made_up(spark, texts)).collect()}
+    compared = {i for r in seen[0].select("id", "leader").distinct().collect() for i in r}
+    assert len(compared) == 2
+    assert len(set(found.values())) == 40
+
+
 def test_exact_index_keeps_longest_and_continues(spark, tmp_path):
     texts = ["a b", "a  b", "ab", None, "", " \t", "é", "c"]
     index = DigestIndex(spark, f"{tmp_path}/{uuid.uuid4().hex}", buckets=2)
