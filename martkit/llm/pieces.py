@@ -28,7 +28,7 @@ UNKNOWN_PENALTY = 10.0
 _SEGMENT = re.compile(f" *[^ \n{SPACE}]+| +|\n|{SPACE}")
 CACHED_SEGMENTS = 1 << 18
 LONGEST_CACHED = 48
-TEXTS_AT_ONCE = 1000
+TEXTS_AT_ONCE = 250
 NO_SPACE = "\x00"
 
 
@@ -170,7 +170,7 @@ class Codec(dict):
 
     def encode_all(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """(piece ids, offsets of each text); a text gets a space in front, an empty one has no ids."""
-        if len(self) >= CACHED_SEGMENTS:
+        if len(self.ends) > CACHED_SEGMENTS:
             self.clear()
             self.ids, self.ends = array("i"), array("q", [0])
         places, counts = array("q"), [0]
@@ -205,11 +205,9 @@ def encode_documents(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = Codec(vocabulary)
         for texts in batches:
-            parts = []
-            for first in range(0, len(texts), TEXTS_AT_ONCE):
+            for first in range(0, len(texts), TEXTS_AT_ONCE):  # each part is handed on before the next is made
                 ids, offsets = codec.encode_all(texts[first : first + TEXTS_AT_ONCE].to_pylist())
-                parts.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids)))
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+                yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids))
 
     return documents.withColumn("ids", encode("text"))
 
@@ -225,9 +223,10 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         return pc.utf8_slice_codeunits(pc.binary_join(pieces, b"").cast(pa.string()), 1)
 
     @F.arrow_udf("string")
-    def decode(ids: pa.Array) -> pa.Array:
-        ids = ids.fill_null([]) if ids.null_count else ids
-        parts = [texts(ids[first : first + TEXTS_AT_ONCE]) for first in range(0, len(ids), TEXTS_AT_ONCE)]
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in batches:
+            for first in range(0, len(ids), TEXTS_AT_ONCE):
+                part = ids[first : first + TEXTS_AT_ONCE]
+                yield texts(part.fill_null([]) if part.null_count else part)
 
     return encoded.withColumn("decoded", decode("ids"))

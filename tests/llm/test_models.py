@@ -170,3 +170,11 @@ def test_empty_tables(spark, vocabulary):
     assert language.identify(none, language.train(none, vocabulary), vocabulary).count() == 0
     assert pieces.encode_documents(none, vocabulary).count() == 0
     assert os.environ["TOKENIZER_DIR"]
+
+
+def test_remembered_pieces_stay_bounded_for_long_words(vocabulary, monkeypatch):
+    monkeypatch.setattr(pieces, "CACHED_SEGMENTS", 100)
+    codec = pieces.Codec(vocabulary)
+    for n in range(30):
+        codec.encode_all([" ".join(f"{'long' * 20}{n}x{i}" for i in range(20))])
+    assert len(codec.ends) <= 130
