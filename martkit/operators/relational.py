@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Rows of the largest table in one task of a join or grouping on a key with many values.
@@ -87,8 +87,12 @@ def partitions_for(*tables: DataFrame) -> int:
     At least as many as the session's default. The rows are counted, which
     for Parquet reads no columns.
     """
-    default = int(tables[0].sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(default, *[-(-table.count() // ROWS_PER_PARTITION) for table in tables])
+    return max(partitions_for_rows(table.sparkSession, table.count()) for table in tables)
+
+
+def partitions_for_rows(spark: SparkSession, rows: int) -> int:
+    """``partitions_for`` a table whose number of rows is known."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // ROWS_PER_PARTITION))
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:

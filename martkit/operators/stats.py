@@ -27,6 +27,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martkit.operators.relational import partitions_for_rows
 from martkit.session import cut_lineage
 
 DEFAULT_BUCKETS = 64
@@ -66,31 +67,31 @@ def exact_percentiles(
     counted = cut_lineage(
         df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg((F.sum(weight) if weight else F.count(F.lit(1))).alias("_c"))
     )
-    widest = counted.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    targets = [(name, p, tag, k) for name, p in levels.items() for tag, k in _rank_positions(p)]
+    widest, rows = counted.groupBy(*keys).count().agg(F.coalesce(F.max("count"), F.lit(0)), F.coalesce(F.sum("count"), F.lit(0))).first()
     if buckets <= 1 or widest <= SMALL_GROUP_VALUES:
-        bucketed = counted.withColumn("_bucket", F.lit(0))
+        chosen = _whole_groups(counted, keys, rows)
     else:
         cuts = [i / buckets for i in range(1, buckets)]
         bounds = counted.groupBy(*keys).agg(F.percentile_approx(value, cuts, 10 * buckets).alias("_cuts"))
         bucketed = _null_safe_join(counted, bounds, keys).select(
             *keys, value, "_c", F.size(F.filter("_cuts", _below(F.col(value)))).alias("_bucket")
         )
-    by_group = Window.partitionBy(*keys)
-    running = by_group.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranges = (
-        bucketed.groupBy(*keys, "_bucket")
-        .agg(F.sum("_c").alias("_bc"))
-        .withColumn("_bhi", F.sum("_bc").over(running))
-        .withColumn("_n", F.sum("_bc").over(by_group))
-        .withColumn("_blo", F.col("_bhi") - F.col("_bc"))
-    )
-    targets = [(name, p, tag, k) for name, p in levels.items() for tag, k in _rank_positions(p)]
-    holds = None
-    for _, _, _, k in targets:
-        hit = (F.col("_blo") <= k) & (k < F.col("_bhi"))
-        holds = hit if holds is None else holds | hit
-    needed = ranges.where(holds).select(*keys, "_bucket", "_blo", "_n")
-    chosen = _null_safe_join(bucketed, needed, keys + ["_bucket"])
+        by_group = Window.partitionBy(*keys)
+        running = by_group.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        ranges = (
+            bucketed.groupBy(*keys, "_bucket")
+            .agg(F.sum("_c").alias("_bc"))
+            .withColumn("_bhi", F.sum("_bc").over(running))
+            .withColumn("_n", F.sum("_bc").over(by_group))
+            .withColumn("_blo", F.col("_bhi") - F.col("_bc"))
+        )
+        holds = None
+        for _, _, _, k in targets:
+            hit = (F.col("_blo") <= k) & (k < F.col("_bhi"))
+            holds = hit if holds is None else holds | hit
+        needed = ranges.where(holds).select(*keys, "_bucket", "_blo", "_n")
+        chosen = _null_safe_join(bucketed, needed, keys + ["_bucket"])
     within = Window.partitionBy(*keys, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = chosen.withColumn("_hi", F.col("_blo") + F.sum("_c").over(within)).withColumn(
         "_lo", F.col("_hi") - F.col("_c")
@@ -111,6 +112,15 @@ def exact_percentiles(
     return agg.select(*out)
 
 
+def _whole_groups(counted: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
+    """Each group's values as one range, in more tasks where there are many groups."""
+    parts = partitions_for_rows(counted.sparkSession, rows)
+    if parts > partitions_for_rows(counted.sparkSession, 0):
+        counted = counted.repartition(parts, *keys)
+    total = F.sum("_c").over(Window.partitionBy(*keys))
+    return counted.select("*", F.lit(0).alias("_bucket"), F.lit(0).alias("_blo"), total.alias("_n"))
+
+
 def _below(v: Column):
     return lambda cut: cut < v
 

@@ -277,8 +277,10 @@ def skill_share_by_title(fact: DataFrame, bridge: DataFrame) -> DataFrame:
 
 
 def _salaried_skill_rows(fact: DataFrame, bridge: DataFrame) -> DataFrame:
+    """Skill rows of postings with a yearly salary, equal salaries of a skill together, in tasks of bounded size."""
     salaried = fact.where(F.col("salary_year_avg").isNotNull()).select("job_id", "job_title_short", "salary_year_avg")
-    return posting_skill_pairs(bridge).join(salaried, "job_id", "inner")
+    rows = posting_skill_pairs(bridge).join(salaried, "job_id", "inner")
+    return rows.repartition(partitions_for(bridge), "skill_id", "salary_year_avg")
 
 
 def salary_median_by_skill(fact: DataFrame, bridge: DataFrame, skills: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from martkit.operators import relational
 from martkit.operators.quality import primary_key_violations
+from martkit.operators.stats import exact_median
 from martkit.plans import analytics
 from martkit.sources.colocated import BUCKETS, stage_bucketed
 from martkit.sources.store import TableStore
@@ -57,3 +58,10 @@ def test_skill_types_count_each_posting_once(spark, small_partitions):
     found = analytics.skill_type_demand_monthly(postings, pairs, skills)
     assert sorted((r.skill_type, r.postings, r.pair_rows) for r in found.collect()) == [("a", 2, 3), ("b", 1, 1)]
     assert "count(distinct" not in plan(found)
+
+
+def test_medians_get_more_tasks_with_more_groups(spark, small_partitions):
+    pay = spark.range(1000).selectExpr("id DIV 2 AS skill_id", "cast(id AS double) AS salary")
+    found = exact_median(pay, ["skill_id"], "salary")
+    assert found.rdd.getNumPartitions() == 20
+    assert {r.skill_id: r.median for r in found.collect()} == {i: 2 * i + 0.5 for i in range(500)}
