@@ -13,7 +13,9 @@ thousand times ships one row per task, and no group is ever collected.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkit import schemas as S
@@ -61,6 +63,21 @@ def decisive_changes(changes: DataFrame) -> DataFrame:
     return latest.select("job_id", "_d.op", *[F.col(f"_d.{c}").alias(c) for c in S.POSTING_ATTRIBUTES])
 
 
+def decisive_by_batch(changes: DataFrame, merged: int, columns: Sequence[str] = S.POSTING_ATTRIBUTES) -> DataFrame:
+    """Each job's decisive change after every delivery batch that changed it.
+
+    Returns (job_id, since, until, op, ``columns``): the change decides from
+    batch ``since`` until before batch ``until`` (null: to the end). Batches up to
+    ``merged`` count as one.
+    """
+    image = F.struct("changed_at", "change_id", "op", *columns)
+    valid = spread(valid_changes(changes).select("job_id", "batch_id", image.alias("_d")), "job_id")
+    latest = valid.groupBy("job_id", F.greatest("batch_id", F.lit(merged)).alias("since")).agg(F.max("_d").alias("_d"))
+    in_order = Window.partitionBy("job_id").orderBy("since")
+    decided = latest.select("job_id", "since", F.lead("since").over(in_order).alias("until"), F.max("_d").over(in_order).alias("_d"))
+    return decided.select("job_id", "since", "until", "_d.op", *[F.col(f"_d.{c}").alias(c) for c in columns])
+
+
 def beside_changes(postings: DataFrame, changes: DataFrame) -> DataFrame:
     """Postings ready to be joined with ``changes`` by job_id: for a long feed, spread over enough tasks."""
     return postings if changes.count() <= SHORT_FEED else spread(postings, "job_id")

@@ -8,6 +8,9 @@ snapshot and the change set are both selected:
 - matched otherwise (guard false or null)      -> unchanged target row
 - source only                                  -> INSERT, source values + as_of
 - target only                                  -> DELETE (removed)
+
+A snapshot that is due for several merges is joined only once: each key then
+goes through its source states in order (:func:`merge_in_order`).
 """
 
 from __future__ import annotations
@@ -73,6 +76,33 @@ def merge_classify(
     )
 
 
+def merge_in_order(
+    target: DataFrame,
+    sources: DataFrame,
+    key: str,
+    values: Sequence[str],
+    stamp: str,
+    guard: Callable[[Callable[[str], Column], Callable[[str], Column]], Column],
+) -> DataFrame:
+    """The snapshot after one merge per source state, in order, by the rules above.
+
+    ``sources`` has one row per key whose source may differ from the target:
+    an array ``states`` in merge order of structs with ``present`` (false: the
+    source lacks the key), ``as_of`` and ``values``. A state that equals the one
+    before may be left out, as merging it again changes nothing.
+    """
+    row = F.struct(F.col("_in_t").isNotNull().alias("present"), *[F.col(c) for c in values], F.col(stamp))
+
+    def merge(t: Column, s: Column) -> Column:
+        new = F.struct(s["present"].alias("present"), *[s[c].alias(c) for c in values], s["as_of"].alias(stamp))
+        differs = F.coalesce(guard(lambda c: t[c], lambda c: s[c]), F.lit(False))
+        return F.when(~s["present"] | ~t["present"] | differs, new).otherwise(t)
+
+    joined = spread(target.withColumn("_in_t", F.lit(True)), key).join(sources, key, "full")
+    merged = F.when(F.col("states").isNull(), row).otherwise(F.aggregate("states", row, merge))
+    return joined.select(key, merged.alias("_row")).where("_row.present").select(key, *[F.col(f"_row.{c}").alias(c) for c in (*values, stamp)])
+
+
 def merged_snapshot(classified: DataFrame) -> DataFrame:
     """The snapshot after the merge: every row but the deleted ones."""
     return classified.where(F.col("merge_action").isNull() | (F.col("merge_action") != DELETE)).drop("merge_action")

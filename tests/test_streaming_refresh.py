@@ -77,3 +77,15 @@ def test_stream_refresh_matches_replay(spark):
     assert (got.opportunity_tier == exp.opportunity_tier).all()
     assert (got.opportunity_score == exp.opportunity_score.astype(int)).all()
     assert (got.snapshot_date == exp.snapshot_date).all()
+
+
+def test_snapshot_is_written_once_however_many_batches_are_merged(spark, tmp_path):
+    r = raw(spark, data_dir("sf0.001"))
+    assert r.changes.select("batch_id").distinct().count() > 2
+    store = TableStore(spark, str(tmp_path))
+    sink = BatchOrderRefresher(store, r.postings, dt.date(2025, 5, 1), r.changes.schema)
+    sink.initialize()
+    sink(r.changes, 0)
+    written = store.commits().where(F.col("table_name") == sink.names["snapshot"]).count()
+    assert written == 2  # the initial snapshot and the merged one
+    assert sink.last_batch() == r.changes.agg(F.max("batch_id")).first()[0]
