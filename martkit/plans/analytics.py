@@ -8,7 +8,7 @@ broadcast only after a size check.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkit.functions.columns import TIER_HIGH, month_start, normalize_name, year_quarter
@@ -68,37 +68,28 @@ def company_leaderboard(fact: DataFrame, company: DataFrame, n: int = 20) -> Dat
     )
 
 
+def content_digest() -> Column:
+    """SHA-256 of a posting's content but the company: equal for equal content only, null being a value."""
+    # Adding 0.0 makes -0.0 and 0.0 the same text, as they are equal.
+    pay = ("salary_year_avg", "salary_hour_avg")
+    values = [(F.col(c) + F.lit(0.0)).alias(c) if c in pay else F.col(c) for c in REPOST_CONTENT if c != "company_id"]
+    return F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))
+
+
 def repost_groups(fact: DataFrame) -> DataFrame:
     """Postings whose content repeats under another id, with their group.
 
-    Two phases keep the big shuffle narrow. First every posting's content is
-    hashed and only the 8-byte hashes are counted (map-side combined, so a
-    hot group of copies is one row per task). Hashes seen twice or more are
-    few; they are materialized and broadcast within a checked bound, and
-    only the postings carrying them go on to the exact phase, which groups
-    by the full content (null equals null) and joins the groups back. Hash
-    collisions only add candidates; the exact phase removes them.
+    Only ids and digests of the content are shuffled, never the postings.
     """
-    content = list(REPOST_CONTENT)
-    hashed = fact.select("job_id", *content, F.xxhash64(*content).alias("_h"))
-    repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("_h")
-    candidates = hashed.join(bounded_broadcast(repeated, MAX_BROADCAST_DIM, materialize=True), "_h", "left_semi")
-    groups = (
-        candidates.groupBy(*content)
-        .agg(F.min("job_id").alias("group_first_job_id"), F.count(F.lit(1)).alias("group_size"))
-        .where(F.col("group_size") >= 2)
-    )
-    g = groups.alias("g")
-    f = candidates.alias("f")
-    cond = None
-    for c in content:
-        e = F.col(f"f.{c}").eqNullSafe(F.col(f"g.{c}"))
-        cond = e if cond is None else cond & e
-    return f.join(g, cond, "inner").select(
-        F.col("f.job_id").alias("job_id"),
-        "group_first_job_id",
-        "group_size",
-        (F.col("f.job_id") == F.col("group_first_job_id")).alias("is_first"),
+    return repeated_contents(fact.select("job_id", "company_id", content_digest().alias("content")))
+
+
+def repeated_contents(postings: DataFrame) -> DataFrame:
+    """``repost_groups`` of (job_id, company_id, content), equal in the last two (null equals null)."""
+    keyed = spread(postings.select("job_id", F.struct("company_id", "content").alias("_key")), "_key")
+    groups = keyed.groupBy("_key").agg(F.min("job_id").alias("group_first_job_id"), F.count(F.lit(1)).alias("group_size"))
+    return keyed.join(groups.where("group_size >= 2"), "_key").select(
+        "job_id", "group_first_job_id", "group_size", (F.col("job_id") == F.col("group_first_job_id")).alias("is_first")
     )
 
 

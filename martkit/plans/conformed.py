@@ -2,7 +2,8 @@
 
 Every replaced id is mapped to the smallest id of its group, and the maps are
 applied to all four tables. The ids that change are few beside the tables, so
-their maps are broadcast where their size allows it.
+their maps are broadcast where their size allows it. Where it does not, ids and
+digests are shuffled instead of whole postings, which are moved only to be written.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkit.operators.relational import bounded_broadcast
-from martkit.plans.analytics import company_name_duplicates, repost_groups, skill_name_variants
+from martkit.plans.analytics import company_name_duplicates, content_digest, repeated_contents, skill_name_variants
 from martkit.plans.warehouse import StarSchema
 from martkit.session import cut_lineage
 
@@ -50,17 +51,19 @@ def conform(warehouse: StarSchema) -> Conformed:
     """
     companies = _replaced_names(company_name_duplicates(warehouse.company), "company_id", "canonical_company_id")
     skills = _replaced_names(skill_name_variants(warehouse.skills), "skill_id", "canonical_skill_id")
-    fact = _with_survivors(warehouse.fact, "company_id", companies).select(*warehouse.fact.columns)
-    repeats = repost_groups(fact).where("NOT is_first")
+    narrow = warehouse.fact.select("job_id", "company_id", "job_posted_date", content_digest().alias("content"))
+    narrow = _with_survivors(narrow, "company_id", companies)
+    repeats = repeated_contents(narrow).where("NOT is_first")
     postings = cut_lineage(repeats.select(F.col("job_id").alias("id"), F.col("group_first_job_id").alias("surviving_id")))
 
-    bridge = _with_survivors(_with_survivors(warehouse.bridge, "job_id", postings), "skill_id", skills).distinct()
+    bridge = cut_lineage(_with_survivors(_with_survivors(warehouse.bridge, "job_id", postings), "skill_id", skills).distinct())
     without = lambda table, key, replaced: table.join(replaced.select(F.col("id").alias(key)), key, "left_anti").select(*table.columns)
+    fact = _with_survivors(without(warehouse.fact, "job_id", postings), "company_id", companies).select(*warehouse.fact.columns)
     tables = StarSchema(
-        without(warehouse.company, "company_id", companies), without(warehouse.skills, "skill_id", skills), without(fact, "job_id", postings), bridge
+        without(warehouse.company, "company_id", companies), without(warehouse.skills, "skill_id", skills), fact, bridge
     )
 
-    dates = _with_survivors(fact.select("job_id", "company_id", "job_posted_date"), "job_id", postings)
+    dates = _with_survivors(narrow.drop("content"), "job_id", postings)
     facts = dates.groupBy("job_id").agg(
         F.first("company_id").alias("company_id"),
         F.min("job_posted_date").alias("first_posted"),
